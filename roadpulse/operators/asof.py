@@ -107,7 +107,8 @@ def zone_status(
     is the newest in the window with a snapshot whose name matches; among its
     matching snapshots the pick has the fewest name tokens, then the smallest
     name, then the smallest ``msg_offset``. Output: ``request_id, req_ts,
-    phrase, conzoneName, event_ts`` and ``fields`` of the snapshot.
+    phrase, msg_offset, conzoneName, event_ts`` and the other ``fields`` of
+    the snapshot.
     """
     fields = fields or STATUS_FIELDS
     pairs = match_zone_phrase(phrase_requests.select("request_id", "req_ts", "phrase"), zone_names(snapshots))
@@ -130,7 +131,8 @@ def zone_status(
     best = hits.groupBy("request_id").agg(
         F.min_by(F.struct("req_ts", "phrase", "conzoneName", "event_ts", *fields), order_key).alias("_best")
     )
-    return best.select("request_id", *[f"_best.{f}" for f in ["req_ts", "phrase", "conzoneName", "event_ts", *fields]])
+    lead = ["req_ts", "phrase", "msg_offset", "conzoneName", "event_ts"]
+    return best.select("request_id", *[f"_best.{f}" for f in lead + [f for f in fields if f not in lead]])
 
 
 def latest_status(snapshots: DataFrame, fields: list[str]) -> DataFrame:
