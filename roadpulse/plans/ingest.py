@@ -194,33 +194,38 @@ def run_ingest(polls: DataFrame, out_root: str) -> dict[str, str]:
     ``audit/``: one row per poll, so unparsable and failed polls are counted.
     ``archive/``: the typed snapshots as JSON lines under ``dt``, ``hh`` of
     the event time and ``poll_id``. ``messages/``: one JSON message per
-    snapshot (the 13 feed fields as text plus ``poll_id`` and ``first_pos``),
-    under ``poll_id``. Outputs are overwritten per poll, so rerunning a poll
-    replaces its rows instead of adding copies.
+    merged snapshot (the 13 feed fields as text plus ``poll_id`` and
+    ``first_pos``), under ``poll_id``. Every output is overwritten per poll,
+    so rerunning a poll, or landing it again, replaces its rows instead of
+    adding copies.
     """
-    spark = polls.sparkSession
     paths = {k: f"{out_root}/{k}" for k in ("audit", "archive", "messages")}
-    poll_audit_of(polls).write.mode("overwrite").parquet(paths["audit"])
+    _write_by(poll_audit_of(polls), ["poll_id"]).parquet(paths["audit"])
+
+    merged = merge.merge_cameras(valid_readings(polls)).persist()
+    try:
+        typed = merge.type_measures(merged, as_type="int").withColumn(
+            "event_ts", event_time(F.col("stdDate"), F.col("stdHour"))
+        )
+        archived = typed.select(*SNAPSHOT_COLUMNS).withColumn("dt", date_key(F.col("event_ts"))).withColumn(
+            "hh", hour_key(F.col("event_ts"))
+        )
+        _write_by(archived, ["dt", "hh", "poll_id"]).json(paths["archive"])
+        messages = feed.encode_messages(merged, extra=["poll_id", "first_pos"]).select("poll_id", "value")
+        _write_by(messages, ["poll_id"]).text(paths["messages"])
+    finally:
+        merged.unpersist()
+    return paths
 
-    snaps = typed_snapshots(polls)
-    archived = snaps.withColumn("dt", date_key(F.col("event_ts"))).withColumn("hh", hour_key(F.col("event_ts")))
-    (
-        archived.repartition("dt", "hh", "poll_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt", "hh", "poll_id")
-        .json(paths["archive"])
-    )
-    stored = read_ingest_archive(spark, paths["archive"])
-    messages = feed.encode_messages(stored, extra=["poll_id", "first_pos"]).select("poll_id", "value")
-    (
-        messages.repartition("poll_id")
+
+def _write_by(df: DataFrame, parts: list[str]):
+    """A writer replacing exactly the ``parts`` partitions present in ``df``."""
+    return (
+        df.repartition(*[F.col(c) for c in parts])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("poll_id")
-        .text(paths["messages"])
+        .partitionBy(*parts)
     )
-    return paths
 
 
 def ingest_archive_schema():
