@@ -95,20 +95,16 @@ def match_zone_phrase(phrase_requests: DataFrame, names: DataFrame) -> DataFrame
 STATUS_FIELDS = ["msg_offset", "stdHour", "routeNo", "speed", "timeAvg", "trafficAmout", "shareRatio"]
 
 
-def zone_status(
+def phrase_hits(
     phrase_requests: DataFrame,
     snapshots: DataFrame,
     lookback: int = LOOKBACK_MINUTES,
     fields: list[str] | None = None,
 ) -> DataFrame:
-    """The newest status of the best matching zone for each phrase request.
+    """Every snapshot in a request's window whose zone name matches its phrase.
 
-    ``phrase_requests`` has ``request_id, req_ts, phrase``. The chosen minute
-    is the newest in the window with a snapshot whose name matches; among its
-    matching snapshots the pick has the fewest name tokens, then the smallest
-    name, then the smallest ``msg_offset``. Output: ``request_id, req_ts,
-    phrase, msg_offset, conzoneName, event_ts`` and the other ``fields`` of
-    the snapshot.
+    Output: ``request_id, req_ts, phrase, conzoneName, n_tokens, event_ts``
+    and ``fields`` of the snapshot.
     """
     fields = fields or STATUS_FIELDS
     pairs = match_zone_phrase(phrase_requests.select("request_id", "req_ts", "phrase"), zone_names(snapshots))
@@ -121,7 +117,26 @@ def zone_status(
         F.explode(lookback_minutes(F.col("req_ts"), lookback)).alias("event_ts"),
     )
     snaps = snapshots.where(F.col("conzoneName").isNotNull()).select("conzoneName", "event_ts", *fields)
-    hits = wanted.join(snaps, ["conzoneName", "event_ts"])
+    return wanted.join(snaps, ["conzoneName", "event_ts"])
+
+
+def zone_status(
+    phrase_requests: DataFrame,
+    snapshots: DataFrame,
+    lookback: int = LOOKBACK_MINUTES,
+    fields: list[str] | None = None,
+) -> DataFrame:
+    """The newest status of the best matching zone for each phrase request.
+
+    ``phrase_requests`` has ``request_id, req_ts, phrase``. The chosen minute
+    is the newest in the window with a snapshot whose name matches; among its
+    matching snapshots the pick has the fewest name tokens, then the smallest
+    name, then the smallest ``msg_offset``. Output: ``request_id, req_ts,
+    phrase, msg_offset, conzoneName, event_ts`` and the other ``fields`` of
+    the snapshot.
+    """
+    fields = fields or STATUS_FIELDS
+    hits = phrase_hits(phrase_requests, snapshots, lookback, fields)
     order_key = F.struct(
         (-F.unix_micros("event_ts")).alias("k0"),
         F.col("n_tokens").alias("k1"),

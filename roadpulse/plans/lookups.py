@@ -26,6 +26,7 @@ from roadpulse.functions.text import name_tokens
 from roadpulse.functions.times import lookback_minutes as lookback_expr
 from roadpulse.functions.times import minute_key, use_wall_clock
 from roadpulse.operators import asof
+from roadpulse.operators.relevance import relevance_ranked_status as ranked_status
 from roadpulse.sources import feed, tables
 
 # The moment the status board query reports on.
@@ -184,3 +185,9 @@ def zone_name_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, snaps = _inputs(spark, tables_dir)
     names = asof.zone_names(snaps)
     return names.select("conzoneName", "tokens", "n_tokens")
+
+
+def relevance_ranked_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone request, the hit a full-text engine would rank first (BM25)."""
+    reqs, snaps = _inputs(spark, tables_dir)
+    return ranked_status(reqs.select("request_id", "req_ts", "phrase"), snaps)
