@@ -29,6 +29,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Reading back: an unquoted empty field is null, a quoted one ("") an empty
+# string. The reader's null marker is a character CSV text never holds, so
+# that only the parser's unquoted-empty case maps to null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def _hour_writer(df: DataFrame, extra_partitions: list[str] | None = None):
@@ -117,7 +121,7 @@ def write_hour_csv(batch: DataFrame, root: str) -> None:
 
 def read_hour_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read the CSV export back with the batch schema (codes stay text)."""
-    return spark.read.schema(BATCH_SCHEMA).options(**CSV_OPTIONS).csv(root)
+    return spark.read.schema(BATCH_SCHEMA).options(**CSV_READ_OPTIONS).csv(root)
 
 
 # --- ledger of committed hours -------------------------------------------
