@@ -26,6 +26,17 @@ def _is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
 
 
+def _parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Adds column ``name`` holding ``parsed``, computed exactly once per row.
+
+    The parsed struct is produced by a one-element generator. A filter on
+    fields of a plain projected ``from_json`` would be pushed below the
+    projection with the parse copied into it once per reference, parsing
+    every value many times; a generator's output cannot be inlined that way.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """One row per ``poll_id``: a response landed twice is an identical copy."""
     return polls.dropDuplicates(["poll_id"])
@@ -40,7 +51,7 @@ def parse_envelopes(polls: DataFrame) -> DataFrame:
     """
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
     return (
-        polls.withColumn("_env", env)
+        _parse_once(polls, env, "_env")
         .withColumn("parsed", _is_object(F.col("_env")))
         .withColumn("code", F.when(F.col("parsed"), F.col("_env.code")))
         .withColumn("list", F.when(F.col("parsed"), F.col("_env.list")))
@@ -82,7 +93,7 @@ def readings_from_polls(polls: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse each message value; adds ``is_object`` and the 13 fields as text."""
     parsed = F.from_json(F.col("value"), MESSAGE_SCHEMA, _JSON_OPTIONS)
-    out = messages.withColumn("_m", parsed).withColumn("is_object", _is_object(F.col("_m")))
+    out = _parse_once(messages, parsed, "_m").withColumn("is_object", _is_object(F.col("_m")))
     return out.select(
         *messages.columns,
         "is_object",
