@@ -21,19 +21,10 @@ ZONE_LIST_CAP = 500
 
 
 def route_zone_minutes(snapshots: DataFrame) -> DataFrame:
-    """Distinct ``(routeNo, event_ts, conzoneName)`` of snapshots with a name."""
-    return (
-        snapshots.where(F.col("routeNo").isNotNull() & F.col("event_ts").isNotNull() & F.col("conzoneName").isNotNull())
-        .select("routeNo", "event_ts", "conzoneName")
-        .distinct()
-    )
-
-
-def route_minutes(snapshots: DataFrame) -> DataFrame:
-    """Distinct ``(routeNo, event_ts)`` minutes at which a route reported."""
+    """Distinct ``(routeNo, event_ts, conzoneName)``; the name may be null."""
     return (
         snapshots.where(F.col("routeNo").isNotNull() & F.col("event_ts").isNotNull())
-        .select("routeNo", "event_ts")
+        .select("routeNo", "event_ts", "conzoneName")
         .distinct()
     )
 
@@ -50,20 +41,29 @@ def zones_on_route(
     Output: ``request_id, conzoneName, event_ts`` with ``event_ts`` the chosen
     minute, at most ``cap`` names per request. Requests with no data in the
     window give no rows.
+
+    Every request answered from the same route and minute gets the same zone
+    list, so the cap is applied once per ``(routeNo, event_ts)`` on the
+    distinct zones, which are already partitioned that way, before the join.
     """
+    zones = route_zone_minutes(snapshots)
+    minutes = zones.select("routeNo", "event_ts").distinct()
+    by_name = Window.partitionBy("routeNo", "event_ts").orderBy("conzoneName")
+    capped = (
+        zones.where(F.col("conzoneName").isNotNull())
+        .withColumn("_n", F.row_number().over(by_name))
+        .where(F.col("_n") <= cap)
+        .drop("_n")
+    )
     wanted = route_requests.where(F.col("code").isNotNull()).select(
         "request_id", F.col("code").alias("routeNo"), F.explode(lookback_minutes(F.col("req_ts"), lookback)).alias("event_ts")
     )
     newest = (
-        wanted.join(route_minutes(snapshots), ["routeNo", "event_ts"])
+        wanted.join(minutes, ["routeNo", "event_ts"])
         .groupBy("request_id", "routeNo")
         .agg(F.max("event_ts").alias("event_ts"))
     )
-    zones = newest.join(route_zone_minutes(snapshots), ["routeNo", "event_ts"]).select(
-        "request_id", "conzoneName", "event_ts"
-    )
-    by_name = Window.partitionBy("request_id").orderBy("conzoneName")
-    return zones.withColumn("_n", F.row_number().over(by_name)).where(F.col("_n") <= cap).drop("_n")
+    return newest.join(capped, ["routeNo", "event_ts"]).select("request_id", "conzoneName", "event_ts")
 
 
 def zone_names(snapshots: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ snapshot counts, so the index-wide pass is one partially combined count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import name_tokens
@@ -49,8 +49,11 @@ def relevance_ranked_status(phrase_requests: DataFrame, snapshots: DataFrame) ->
     and the status fields of the snapshot.
     """
     hits = phrase_hits(phrase_requests, snapshots)
-    newest = hits.groupBy("request_id").agg(F.max("event_ts").alias("_m"))
-    at_newest = hits.join(newest, "request_id").where(F.col("event_ts") == F.col("_m")).drop("_m")
+    # A request's hits are its matching names over 11 minutes: a small group.
+    per_request = Window.partitionBy("request_id")
+    at_newest = (
+        hits.withColumn("_m", F.max("event_ts").over(per_request)).where(F.col("event_ts") == F.col("_m")).drop("_m")
+    )
 
     df_tokens, totals = term_statistics(snapshots)
     # One aggregate row: the index size and the average name length.

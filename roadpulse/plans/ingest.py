@@ -188,20 +188,19 @@ def fastest_routes_mean_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- the whole ingest job, with its outputs -------------------------------
 
 
-def run_ingest(polls: DataFrame, out_root: str) -> dict[str, str]:
+def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict[str, str]:
     """Run the ingest job over ``polls`` and write its three outputs.
 
-    ``audit/``: one row per poll, so unparsable and failed polls are counted.
     ``archive/``: the typed snapshots as JSON lines under ``dt``, ``hh`` of
-    the event time and ``poll_id``. ``messages/``: one JSON message per
-    merged snapshot (the 13 feed fields as text plus ``poll_id`` and
-    ``first_pos``), under ``poll_id``. Every output is overwritten per poll,
-    so rerunning a poll, or landing it again, replaces its rows instead of
-    adding copies.
+    the event time and ``poll_id`` (one file per poll in each hour folder).
+    ``messages/``: one JSON message per merged snapshot (the 13 feed fields
+    as text plus ``poll_id`` and ``first_pos``), under ``poll_id``. Both are
+    overwritten per poll, so rerunning a poll, or landing it again, replaces
+    its rows instead of adding copies. ``audit/``: a log with one file per
+    run under ``run=<run_id>`` and one row per poll, written last; rewriting
+    a run replaces its file, and ``read_audit`` keeps each poll's newest row.
     """
     paths = {k: f"{out_root}/{k}" for k in ("audit", "archive", "messages")}
-    _write_by(poll_audit_of(polls), ["poll_id"]).parquet(paths["audit"])
-
     merged = merge.merge_cameras(valid_readings(polls)).persist()
     try:
         typed = merge.type_measures(merged, as_type="int").withColumn(
@@ -215,9 +214,21 @@ def run_ingest(polls: DataFrame, out_root: str) -> dict[str, str]:
         _write_by(messages, ["poll_id"]).text(paths["messages"])
     finally:
         merged.unpersist()
+    audit = poll_audit_of(polls).withColumn("audited_at", F.current_timestamp()).withColumn("run", F.lit(run_id))
+    _write_by(audit.coalesce(1), ["run"]).parquet(paths["audit"])
     return paths
 
 
+def read_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The poll audit: each poll's row from its newest ingest run."""
+    log = spark.read.schema(
+        "poll_id bigint, polled_label string, status string, n_readings int, landings bigint, "
+        "audited_at timestamp, run string"
+    ).parquet(root)
+    newest = log.groupBy("poll_id").agg(F.max_by(F.struct(*[c for c in log.columns if c != "poll_id"]), F.col("audited_at")).alias("_a"))
+    return newest.select("poll_id", "_a.*")
+
+
 def _write_by(df: DataFrame, parts: list[str]):
     """A writer replacing exactly the ``parts`` partitions present in ``df``."""
     return (
@@ -257,7 +268,8 @@ def read_ingest_archive(spark: SparkSession, root: str) -> DataFrame:
 def ingest_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ingest job; returns the archived snapshots read back."""
     polls = _polls(spark, tables_dir)
-    paths = run_ingest(polls, run_dir(spark, "ingest"))
+    root = run_dir(spark, "ingest")
+    paths = run_ingest(polls, root, run_id=root.rsplit("/", 1)[-1])
     return read_ingest_archive(spark, paths["archive"]).select(*SNAPSHOT_COLUMNS)
 
 
