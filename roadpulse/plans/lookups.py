@@ -191,3 +191,17 @@ def relevance_ranked_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone request, the hit a full-text engine would rank first (BM25)."""
     reqs, snaps = _inputs(spark, tables_dir)
     return ranked_status(reqs.select("request_id", "req_ts", "phrase"), snaps)
+
+
+def clock_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display label of each distinct collection clock of the stored batch."""
+    use_wall_clock(spark)
+    hours = tables.hourly_batch(spark, tables_dir).where(F.col("stdHour").isNotNull()).select("stdHour").distinct()
+    return hours.select("stdHour", clock_label(F.col("stdHour")).alias("clock_label"))
+
+
+def duration_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-card duration label of each distinct travel time of the stored batch."""
+    use_wall_clock(spark)
+    times = tables.hourly_batch(spark, tables_dir).where(F.col("timeAvg").isNotNull()).select("timeAvg").distinct()
+    return times.select("timeAvg", duration_label(F.col("timeAvg")).alias("duration_label"))

@@ -13,8 +13,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(__file__))
 
-from compare import duck_connection  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     """A folder of tables under ``TEST_DATA_DIR`` (such as ``sf0.001``)."""
@@ -49,6 +47,8 @@ def scratch_dir():
 
 @pytest.fixture(scope="session")
 def duck():
+    from compare import duck_connection
+
     cache = {}
 
     def get(name: str):
