@@ -10,7 +10,7 @@ merge groups by ``(poll_id, conzoneName)`` on that same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import is_sentinel
@@ -188,7 +188,7 @@ def fastest_routes_mean_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- the whole ingest job, with its outputs -------------------------------
 
 
-def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict[str, str]:
+def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
     """Run the ingest job over ``polls`` and write its three outputs.
 
     ``archive/``: the typed snapshots as JSON lines under ``dt``, ``hh`` of
@@ -201,7 +201,11 @@ def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict[str, str]:
     a run replaces its file, and ``read_audit`` keeps each poll's newest row.
     """
     paths = {k: f"{out_root}/{k}" for k in ("audit", "archive", "messages")}
-    merged = merge.merge_cameras(valid_readings(polls)).persist()
+    # Step counts gathered while the merge runs, without extra jobs.
+    listed, kept = Observation("readings_listed"), Observation("readings_kept")
+    readings = feed.readings_from_polls(polls).observe(listed, F.count(F.lit(1)).alias("n"))
+    valid = merge.drop_sentinels(readings).observe(kept, F.count(F.lit(1)).alias("n"))
+    merged = merge.merge_cameras(valid).persist()
     try:
         typed = merge.type_measures(merged, as_type="int").withColumn(
             "event_ts", event_time(F.col("stdDate"), F.col("stdHour"))
@@ -216,6 +220,7 @@ def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict[str, str]:
         merged.unpersist()
     audit = poll_audit_of(polls).withColumn("audited_at", F.current_timestamp()).withColumn("run", F.lit(run_id))
     _write_by(audit.coalesce(1), ["run"]).parquet(paths["audit"])
+    paths["counts"] = {"readings_listed": listed.get.get("n", 0), "readings_kept": kept.get.get("n", 0)}
     return paths
 
 

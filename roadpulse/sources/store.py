@@ -35,15 +35,17 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
-def _hour_writer(df: DataFrame, extra_partitions: list[str] | None = None):
-    """A writer that puts each hour in one file and overwrites only its hours."""
+def _hour_writer(df: DataFrame, extra_partitions: list[str] | None = None, one_file: bool = True):
+    """A writer that overwrites only the hours present in ``df``.
+
+    With ``one_file`` each hour goes to one task and so one file, the layout
+    of the archive and the CSV export. Otherwise the rows are rebalanced on
+    the hour: adaptive execution keeps small hours together and splits a
+    large hour across tasks, so no single task writes an outsized hour.
+    """
     parts = [*HOUR_COLUMNS, *(extra_partitions or [])]
-    return (
-        df.repartition(*[F.col(c) for c in parts])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-    )
+    spread = df.repartition(*[F.col(c) for c in parts]) if one_file else df.hint("rebalance", *parts)
+    return spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
 
 
 # --- raw archive: JSON lines of snapshots, one file per event hour ---------
@@ -85,7 +87,7 @@ def write_speed_view(snapshots: DataFrame, root: str, batch_id: int) -> None:
     """
     cols = [f.name for f in SPEED_VIEW_SCHEMA.fields if f.name not in ("batch_id", "dt", "hh")]
     df = snapshots.select(*cols, F.lit(batch_id).cast("long").alias("batch_id"), *HOUR_COLUMNS)
-    _hour_writer(df, ["batch_id"]).parquet(root)
+    _hour_writer(df, ["batch_id"], one_file=False).parquet(root)
 
 
 def read_speed_view(spark: SparkSession, root: str) -> DataFrame:
@@ -110,8 +112,8 @@ def create_batch_table(spark: SparkSession, table: str, location: str) -> None:
 
 def write_hour_table(batch: DataFrame, table: str) -> None:
     """Overwrite the hours present in ``batch`` in the batch table."""
-    ordered = batch.select(*BATCH_COLUMNS, *HOUR_COLUMNS).repartition(*[F.col(c) for c in HOUR_COLUMNS])
-    ordered.write.insertInto(table, overwrite=True)
+    rows = batch.select(*BATCH_COLUMNS, *HOUR_COLUMNS).hint("rebalance", *HOUR_COLUMNS)
+    rows.write.insertInto(table, overwrite=True)
 
 
 def write_hour_csv(batch: DataFrame, root: str) -> None:
