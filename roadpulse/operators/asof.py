@@ -47,7 +47,9 @@ def zones_on_route(
     distinct zones, which are already partitioned that way, before the join.
     """
     zones = route_zone_minutes(snapshots)
-    minutes = zones.select("routeNo", "event_ts").distinct()
+    # A count keeps the distinct above as the shared input of both branches
+    # (a plain distinct of it would be planned as a second pass over the data).
+    minutes = zones.groupBy("routeNo", "event_ts").agg(F.count(F.lit(1)).alias("_zones")).drop("_zones")
     by_name = Window.partitionBy("routeNo", "event_ts").orderBy("conzoneName")
     capped = (
         zones.where(F.col("conzoneName").isNotNull())

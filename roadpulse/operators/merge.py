@@ -114,6 +114,25 @@ def mean_cameras(
     )
 
 
+def fold_and_mean(readings: DataFrame, measure: str, keys: list[str] | None = None) -> DataFrame:
+    """Both merge rules for one measure, from a single aggregation per group.
+
+    Output: keys, ``n_cameras``, ``fold`` (the halving fold as a double, one
+    camera's value as a number) and ``mean`` (the rounded plain mean).
+    """
+    keys = keys or ZONE_KEYS
+    v = decimal_exact(measure)
+    grouped = readings.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("pos"), F.col(measure)))).alias("_cams"),
+        F.bround(F.try_divide(F.sum(v), F.count(v)), 0).cast("double").alias("mean"),
+    )
+    values = F.transform(F.col("_cams"), lambda c: decimal_number(c[measure]))
+    folded = F.aggregate(
+        F.slice(values, 2, F.size("_cams") - 1), F.element_at(values, 1), lambda acc, x: rounded_midpoint(acc, x)
+    )
+    return grouped.select(*keys, F.size("_cams").cast("int").alias("n_cameras"), folded.alias("fold"), "mean")
+
+
 def type_measures(snapshots: DataFrame, measures: list[str] | None = None, as_type: str = "int") -> DataFrame:
     """Measures typed as the batch stores them: truncated integers, else null."""
     out = snapshots

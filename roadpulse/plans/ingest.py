@@ -117,17 +117,18 @@ def rounded_midpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_rule_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Halving fold against plain mean of speed for multi-camera snapshots."""
-    readings = valid_readings(_polls(spark, tables_dir))
-    folded = merge.merge_cameras(readings, measures=["speed"], attributes=[])
-    meaned = merge.mean_cameras(readings, measures=["speed"], attributes=[])
-    both = folded.where(F.col("n_cameras") >= 2).select(
-        "poll_id", "conzoneName", "n_cameras", F.col("speed").cast("double").alias("fold_speed")
-    ).join(meaned.select("poll_id", "conzoneName", F.col("speed").alias("mean_speed")), ["poll_id", "conzoneName"])
+    both = merge.fold_and_mean(valid_readings(_polls(spark, tables_dir)), "speed").where(F.col("n_cameras") >= 2)
     differs = F.coalesce(
-        F.col("fold_speed").isNotNull() & F.col("mean_speed").isNotNull() & (F.col("fold_speed") != F.col("mean_speed")),
-        F.lit(False),
+        F.col("fold").isNotNull() & F.col("mean").isNotNull() & (F.col("fold") != F.col("mean")), F.lit(False)
+    )
+    return both.select(
+        "poll_id",
+        "conzoneName",
+        "n_cameras",
+        F.col("fold").alias("fold_speed"),
+        F.col("mean").alias("mean_speed"),
+        differs.alias("differs"),
     )
-    return both.select("poll_id", "conzoneName", "n_cameras", "fold_speed", "mean_speed", differs.alias("differs"))
 
 
 def zone_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,15 +27,38 @@ from roadpulse.functions.times import lookback_minutes as lookback_expr
 from roadpulse.functions.times import minute_key, use_wall_clock
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status as ranked_status
+from roadpulse.session import run_dir
 from roadpulse.sources import feed, tables
 
 # The moment the status board query reports on.
 BOARD_AS_OF = "2026-03-03 18:00:00"
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+# Snapshot columns the lookups read.
+LOOKUP_COLUMNS = [
+    "msg_offset", "routeNo", "conzoneName", "event_ts", "stdHour", "speed", "timeAvg", "trafficAmout", "shareRatio",
+]
+
+
+def lookup_snapshots(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Decode the messages once into a columnar snapshot table for lookups.
+
+    Lookups join the snapshots several times (minutes with data, zone names,
+    statuses); reading a written Parquet table of the needed columns replaces
+    a JSON parse per join. This is the shape of the speed view lookups read
+    in production.
+    """
+    root = run_dir(spark, "lookup_snapshots")
+    feed.snapshots_from_messages(messages).select(*LOOKUP_COLUMNS).write.parquet(root)
+    return spark.read.parquet(root)
+
+
+def _inputs(spark: SparkSession, tables_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Requests and snapshots; jobs that join the snapshots three or more
+    times read them from a written snapshot table instead of the messages."""
     use_wall_clock(spark)
-    snaps = feed.snapshots_from_messages(tables.traffic_messages(spark, tables_dir))
+    messages = tables.traffic_messages(spark, tables_dir)
+    snaps = lookup_snapshots(spark, messages) if materialize else feed.snapshots_from_messages(messages)
     return tables.lookup_requests(spark, tables_dir), snaps
 
 
@@ -122,7 +145,7 @@ def zone_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sibling_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones of the status hit's route at the newest minute near the request."""
-    reqs, snaps = _inputs(spark, tables_dir)
+    reqs, snaps = _inputs(spark, tables_dir, materialize=True)
     status = zone_status_of(reqs, snaps)
     return asof.zones_on_route(status.select("request_id", "req_ts", F.col("routeNo").alias("code")), snaps)
 
@@ -163,7 +186,7 @@ def latest_status_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that get no zone list or no zone status, with the reason."""
-    reqs, snaps = _inputs(spark, tables_dir)
+    reqs, snaps = _inputs(spark, tables_dir, materialize=True)
     listed = asof.zones_on_route(route_requests_of(reqs), snaps).select("request_id").distinct()
     found = zone_status_of(reqs, snaps).select("request_id")
     marked = (
@@ -189,7 +212,7 @@ def zone_name_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relevance_ranked_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone request, the hit a full-text engine would rank first (BM25)."""
-    reqs, snaps = _inputs(spark, tables_dir)
+    reqs, snaps = _inputs(spark, tables_dir, materialize=True)
     return ranked_status(reqs.select("request_id", "req_ts", "phrase"), snaps)
 
 
