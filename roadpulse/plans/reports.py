@@ -79,3 +79,34 @@ def top_routes_by_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five route names with the highest mean speed, with ranks."""
     use_wall_clock(spark)
     return top_routes(tables.hourly_batch(spark, tables_dir))
+
+
+# Congestion grade the feed gives a jammed segment.
+CONGESTED_GRADE = "3"
+
+
+def route_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic volume per route name and hour of day over the stored batches.
+
+    The volume report broken down by route: which routes carry the traffic
+    at each hour. Days pool by hour of day; redelivered rows count again.
+    """
+    use_wall_clock(spark)
+    batch = tables.hourly_batch(spark, tables_dir)
+    return batch.groupBy(F.col("routeName").alias("routename"), F.col("hh").cast("int").alias("hour_time")).agg(
+        F.sum("trafficAmout").cast("long").alias("sum_trafficamout"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def zone_congestion_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone name and hour of day, the share of snapshots graded congested.
+
+    Uses the congestion grade the feed reports with every snapshot; rows
+    without a grade count in ``n_rows`` but never as congested.
+    """
+    use_wall_clock(spark)
+    batch = tables.hourly_batch(spark, tables_dir)
+    per_zone = batch.groupBy(F.col("conzoneName").alias("conzonename"), F.col("hh").cast("int").alias("hour_time")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("grade") == F.lit(CONGESTED_GRADE)).alias("n_congested")
+    )
+    return per_zone.withColumn("congested_share", F.col("n_congested") / F.col("n_rows"))
