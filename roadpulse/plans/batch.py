@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions import times
 from roadpulse.functions.times import hour_folder, hour_table_name, minute_key, use_wall_clock
 from roadpulse.operators import merge
 from roadpulse.operators.indexing import add_row_index
@@ -156,18 +157,12 @@ def read_raw_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the snapshots, then read back one event hour by partition."""
     root = run_dir(spark, "archive")
     store.write_raw_archive(snapshots(spark, tables_dir), root)
-    hour = store.read_raw_archive(spark, root, [RERUN_HOUR]).withColumn("event_ts", feed_event_ts())
+    hour = store.read_raw_archive(spark, root, [RERUN_HOUR]).withColumn("event_ts", times.event_time(F.col("stdDate"), F.col("stdHour")))
     return hour.select(
         "msg_offset", "stdHour", "routeNo", "routeName", "conzoneName", "trafficAmout", "shareRatio", "speed", "timeAvg", "event_ts"
     )
 
 
-def feed_event_ts():
-    from roadpulse.functions.times import event_time as _et
-
-    return _et(F.col("stdDate"), F.col("stdHour"))
-
-
 def write_speed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write decoded snapshots into the speed view (twice: a replay adds nothing)."""
     root = run_dir(spark, "speed_view")
