@@ -18,7 +18,7 @@ from roadpulse.functions.times import audit_timestamp, date_key, event_time, hou
 from roadpulse.operators import merge
 from roadpulse.operators.ranking import top_k_with_ties
 from roadpulse.session import run_dir
-from roadpulse.sources import feed, tables
+from roadpulse.sources import feed, store, tables
 from roadpulse.sources.schemas import MEASURES, SENTINEL_MEASURES
 
 SNAPSHOT_COLUMNS = [
@@ -238,7 +238,7 @@ def read_audit(spark: SparkSession, root: str) -> DataFrame:
 def _write_by(df: DataFrame, parts: list[str]):
     """A writer replacing exactly the ``parts`` partitions present in ``df``."""
     return (
-        df.repartition(*[F.col(c) for c in parts])
+        store.by_partition_value(df, parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -285,14 +285,7 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge.merge_cameras(valid_readings(polls))
     out = run_dir(spark, "messages")
     msgs = feed.encode_messages(merged, extra=["poll_id", "first_pos"])
-    (
-        msgs.select("poll_id", "value")
-        .repartition("poll_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("poll_id")
-        .text(out)
-    )
+    _write_by(msgs.select("poll_id", "value"), ["poll_id"]).text(out)
     back = spark.read.schema("value string, poll_id bigint").text(out)
     return back.select(
         "poll_id", F.get_json_object("value", "$.conzoneName").alias("conzoneName"), "value"

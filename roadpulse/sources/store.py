@@ -44,10 +44,24 @@ def _hour_writer(df: DataFrame, extra_partitions: list[str] | None = None, one_f
     large hour across tasks, so no single task writes an outsized hour.
     """
     parts = [*HOUR_COLUMNS, *(extra_partitions or [])]
-    spread = df.repartition(*[F.col(c) for c in parts]) if one_file else df.hint("rebalance", *parts)
+    spread = by_partition_value(df, parts) if one_file else df.hint("rebalance", *parts)
     return spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
 
 
+def by_partition_value(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of each value of ``cols`` in one task, values spread over tasks.
+
+    The explicit partition count (the session's shuffle partitions) keeps
+    adaptive execution from coalescing the shuffle into a few tasks, which
+    would then write every output folder one after another.
+    """
+    try:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 200
+    return df.repartition(n, *[F.col(c) for c in cols])
+
+
 # --- raw archive: JSON lines of snapshots, one file per event hour ---------
 
 
