@@ -24,7 +24,7 @@ from roadpulse.functions.labels import (
 from roadpulse.functions.measures import batch_int
 from roadpulse.functions.text import name_tokens
 from roadpulse.functions.times import lookback_minutes as lookback_expr
-from roadpulse.functions.times import minute_key, use_wall_clock
+from roadpulse.functions.times import LOOKBACK_MINUTES, minute_key, use_wall_clock
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status as ranked_status
 from roadpulse.session import run_dir
@@ -228,3 +228,48 @@ def duration_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_wall_clock(spark)
     times = tables.hourly_batch(spark, tables_dir).where(F.col("timeAvg").isNotNull()).select("timeAvg").distinct()
     return times.select("timeAvg", duration_label(F.col("timeAvg")).alias("duration_label"))
+
+
+def arrival_lag_minutes() -> F.Column:
+    """Minutes from a snapshot's event time to its arrival on the topic."""
+    return (F.unix_micros("arrived_at") - F.unix_micros("event_ts")) / F.lit(60_000_000.0)
+
+
+def freshness_of(snaps: DataFrame, lookback: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Per zone name, how late its snapshots reach the lookups.
+
+    A snapshot that arrives more than ``lookback`` minutes after its event
+    time is never the answer of a lookup made when it was taken, so such
+    zones look stale (or missing) to requests. Columns: the zone's snapshot
+    count, its newest snapshot (greatest event time, then offset) with that
+    snapshot's arrival and lag, the largest lag and the number of snapshots
+    arriving beyond the lookback. One aggregation, combined partially before
+    the shuffle, so a zone holding a large share of the rows stays cheap.
+    """
+    lag = arrival_lag_minutes()
+    per_zone = (
+        snaps.where(F.col("conzoneName").isNotNull())
+        .groupBy("conzoneName")
+        .agg(
+            F.count(F.lit(1)).alias("n_snapshots"),
+            F.max(F.struct("event_ts", "msg_offset", "arrived_at")).alias("_newest"),
+            F.max(lag).alias("max_lag_minutes"),
+            F.count(F.when(lag > F.lit(lookback), F.lit(1))).alias("n_beyond_lookback"),
+        )
+    )
+    newest_lag = (F.unix_micros("_newest.arrived_at") - F.unix_micros("_newest.event_ts")) / F.lit(60_000_000.0)
+    return per_zone.select(
+        "conzoneName",
+        "n_snapshots",
+        F.col("_newest.event_ts").alias("newest_event_ts"),
+        F.col("_newest.arrived_at").alias("newest_arrived_at"),
+        newest_lag.alias("newest_lag_minutes"),
+        "max_lag_minutes",
+        "n_beyond_lookback",
+    )
+
+
+def speed_view_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone, the arrival lag of its snapshots against the lookup window."""
+    _, snaps = _inputs(spark, tables_dir)
+    return freshness_of(snaps)

@@ -93,3 +93,29 @@ def test_zones_on_route_equals_brute_force(spark):
             m = max(minutes)
             want |= {(r["request_id"], x[2], m) for x in snap_rows if x[0] == r["code"] and x[1] == m and x[2] is not None}
     assert got == want
+
+
+def test_freshness_per_zone(spark):
+    from roadpulse.plans.lookups import freshness_of
+
+    t = datetime(2026, 3, 2, 14, 20)
+    rows = [
+        # X: two snapshots of the same minute; the greater offset is the newest.
+        (1, "X", t, t + timedelta(minutes=1)),
+        (2, "X", t, t + timedelta(minutes=10)),
+        # X: an older minute that arrived 25 minutes late.
+        (3, "X", t - timedelta(minutes=5), t + timedelta(minutes=20)),
+        # Y: exactly on the lookback edge, which still counts as in time.
+        (4, "Y", t, t + timedelta(minutes=10)),
+        # A snapshot without a zone name belongs to no zone.
+        (5, None, t, t + timedelta(hours=2)),
+    ]
+    df = spark.createDataFrame(rows, "msg_offset bigint, conzoneName string, event_ts timestamp, arrived_at timestamp")
+    got = {r["conzoneName"]: r.asDict() for r in freshness_of(df).collect()}
+    assert set(got) == {"X", "Y"}
+    assert got["X"]["n_snapshots"] == 3
+    assert got["X"]["newest_arrived_at"] == t + timedelta(minutes=10)
+    assert got["X"]["newest_lag_minutes"] == 10.0
+    assert got["X"]["max_lag_minutes"] == 25.0
+    assert got["X"]["n_beyond_lookback"] == 1
+    assert got["Y"]["n_beyond_lookback"] == 0
