@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import use_wall_clock
-from roadpulse.operators.ranking import top_k_with_ties
+from roadpulse.operators.ranking import top_k_per_group, top_k_with_ties
 from roadpulse.sources import tables
 
 TOP_K = 5
@@ -110,3 +110,28 @@ def zone_congestion_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("grade") == F.lit(CONGESTED_GRADE)).alias("n_congested")
     )
     return per_zone.withColumn("congested_share", F.col("n_congested") / F.col("n_rows"))
+
+
+# Zones listed per hour of day in the slowest-zones report.
+SLOWEST_PER_HOUR = 3
+
+
+def slowest_zones_by_hour_of(batch: DataFrame, k: int = SLOWEST_PER_HOUR) -> DataFrame:
+    """Per hour of day, the zone names with the lowest mean speed, ties included.
+
+    Zone names without a name or without any speed are left out. One
+    aggregation per (hour, zone), combined partially before its shuffle, then
+    a ranking per hour over one row per zone.
+    """
+    per_zone = (
+        batch.where(F.col("conzoneName").isNotNull())
+        .groupBy(F.col("hh").cast("int").alias("hour_time"), F.col("conzoneName").alias("conzonename"))
+        .agg(F.avg("speed").alias("avg_speed"), F.count(F.lit(1)).alias("n_rows"))
+    )
+    return top_k_per_group(per_zone, "hour_time", "avg_speed", "conzonename", k, ascending=True)
+
+
+def slowest_zones_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three slowest zones of each hour of day over the stored batches."""
+    use_wall_clock(spark)
+    return slowest_zones_by_hour_of(tables.hourly_batch(spark, tables_dir))

@@ -10,7 +10,7 @@ from roadpulse.functions.labels import clock_label, duration_label, route_code,
 from roadpulse.functions.measures import batch_int
 from roadpulse.functions.text import contains_phrase, name_tokens
 from roadpulse.functions.times import event_time, lookback_minutes, minute_key
-from roadpulse.operators.ranking import top_k_with_ties
+from roadpulse.operators.ranking import top_k_per_group, top_k_with_ties
 
 
 def one_column(spark, values, typ="string"):
@@ -73,3 +73,18 @@ def test_top_k_keeps_ties_and_puts_nulls_last(spark):
     df = spark.createDataFrame(rows, "name string, avg double")
     got = [(r["name"], r["ranking1"], r["ranking2"]) for r in top_k_with_ties(df, "avg", "name").orderBy("ranking2").collect()]
     assert got == [("a", 1, 1), ("b", 2, 2), ("c", 2, 3), ("d", 4, 4), ("e", 5, 5), ("f", 5, 6)]
+
+
+def test_top_k_per_group_ranks_each_group_apart(spark):
+    rows = [
+        (1, "a", 30.0), (1, "b", 40.0), (1, "c", 40.0), (1, "d", 50.0), (1, "e", None),
+        (2, "a", 90.0), (2, "z", 10.0),
+        # A group whose only metric is null gives no rows.
+        (3, "q", None),
+    ]
+    df = spark.createDataFrame(rows, "hour int, name string, avg double")
+    got = sorted(
+        (r["hour"], r["name"], r["ranking1"], r["ranking2"])
+        for r in top_k_per_group(df, "hour", "avg", "name", 2, ascending=True).collect()
+    )
+    assert got == [(1, "a", 1, 1), (1, "b", 2, 2), (1, "c", 2, 3), (2, "a", 2, 2), (2, "z", 1, 1)]
