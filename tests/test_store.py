@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.indexing import add_row_index
@@ -79,3 +81,41 @@ def test_row_index_is_gapless_and_matches_row_number(spark, scratch_dir):
 
     want = df.withColumn("idx", (F.row_number().over(Window.partitionBy("grp").orderBy("a", "b")) - 1).cast("long"))
     assert sorted(got.select("grp", "a", "b", "idx").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.001", "odd"])
+def test_every_snapshot_in_exactly_one_layer_after_eviction_and_backfill(spark, scratch_dir, tables_name):
+    from conftest import data_dir
+
+    from roadpulse.plans import batch as batch_plan
+    from roadpulse.plans import handoff
+    from roadpulse.sources import tables
+
+    folder = data_dir(tables_name)
+    snaps = batch_plan.snapshots(spark, folder)
+    ledger = tables.hour_ledger(spark, folder)
+    root = f"{scratch_dir}/layers-{uuid.uuid4().hex}"
+    bstore = batch_plan.BatchStore.at(spark, root, f"layers_{uuid.uuid4().hex}")
+
+    # The batch layer the ledger describes: each committed hour holds the rows
+    # that had arrived by its newest commit (a recommit is an earlier backfill).
+    newest = ledger.groupBy("dt", "hh").agg(F.max("committed_at").alias("newest_commit"))
+    seen = snaps.join(newest, ["dt", "hh"]).where(F.col("arrived_at") <= F.col("newest_commit"))
+    bstore.commit(batch_plan.batch_rows(seen.drop("newest_commit")))
+
+    late = handoff.late_rows_of(snaps, ledger)
+    handoff.rebuild_hours(snaps, late.select("dt", "hh"), bstore)
+    view = handoff.evict_committed(snaps, ledger)
+
+    key = ["dt", "hh", "stdDate", "stdHour", "conzoneName", "vdsId", "routeNo"]
+    batched = bstore.read(spark).select(*key).withColumn("layer", F.lit("batch"))
+    speed = view.select(*key).withColumn("layer", F.lit("speed"))
+    both = batched.unionByName(speed)
+
+    # No hour is in both layers.
+    assert both.groupBy("dt", "hh").agg(F.countDistinct("layer").alias("n")).where("n > 1").count() == 0
+    # Together the layers hold every snapshot, each exactly once.
+    def counted(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert counted(both.drop("layer")) == counted(snaps.select(*key))
