@@ -122,6 +122,27 @@ def phrase_hits(
     return wanted.join(snaps, ["conzoneName", "event_ts"])
 
 
+def first_snapshot_per_zone_minute(snapshots: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Per ``(conzoneName, event_ts)`` the snapshot with the smallest ``msg_offset``.
+
+    A status lookup that lands on a zone's minute always prefers its earliest
+    delivered snapshot (every other order key is the same within one zone and
+    minute), so this is all such a lookup can pick. Reducing before the join
+    keeps a zone-minute with very many copies from being paired copy by copy
+    with every request; the min over a struct led by ``msg_offset`` combines
+    partially before the shuffle. Output: ``conzoneName, event_ts`` and
+    ``fields``, which must include ``msg_offset``.
+    """
+    fields = fields or STATUS_FIELDS
+    rest = [f for f in fields if f != "msg_offset"]
+    first = (
+        snapshots.where(F.col("conzoneName").isNotNull() & F.col("event_ts").isNotNull())
+        .groupBy("conzoneName", "event_ts")
+        .agg(F.min(F.struct("msg_offset", *rest)).alias("_s"))
+    )
+    return first.select("conzoneName", "event_ts", "_s.msg_offset", *[f"_s.{f}" for f in rest])
+
+
 def zone_status(
     phrase_requests: DataFrame,
     snapshots: DataFrame,
@@ -138,7 +159,7 @@ def zone_status(
     the snapshot.
     """
     fields = fields or STATUS_FIELDS
-    hits = phrase_hits(phrase_requests, snapshots, lookback, fields)
+    hits = phrase_hits(phrase_requests, first_snapshot_per_zone_minute(snapshots, fields), lookback, fields)
     order_key = F.struct(
         (-F.unix_micros("event_ts")).alias("k0"),
         F.col("n_tokens").alias("k1"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import name_tokens
-from roadpulse.operators.asof import STATUS_FIELDS, phrase_hits
+from roadpulse.operators.asof import STATUS_FIELDS, first_snapshot_per_zone_minute, phrase_hits
 
 # BM25 parameters: term-frequency saturation and length normalization.
 K1 = 1.2
@@ -48,7 +48,9 @@ def relevance_ranked_status(phrase_requests: DataFrame, snapshots: DataFrame) ->
     ``request_id, req_ts, phrase, msg_offset, conzoneName, event_ts, score``
     and the status fields of the snapshot.
     """
-    hits = phrase_hits(phrase_requests, snapshots)
+    # Copies of one zone and minute score alike, and ties go to the smallest
+    # offset, so only each zone-minute's first snapshot can win.
+    hits = phrase_hits(phrase_requests, first_snapshot_per_zone_minute(snapshots))
     # A request's hits are its matching names over 11 minutes: a small group.
     per_request = Window.partitionBy("request_id")
     at_newest = (

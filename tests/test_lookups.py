@@ -75,6 +75,28 @@ def test_redelivered_snapshot_listed_once(spark):
     assert asof.zones_on_route(route_reqs(spark, [(1, t, "0010")]), s).count() == 1
 
 
+def test_hot_zone_minute_picks_its_first_copy(spark):
+    # One zone and minute redelivered many times, with offsets out of order,
+    # and an older minute and a longer name that must not win.
+    t = datetime(2026, 3, 2, 14, 20)
+    offsets = [907, 15, 388, 41, 15_000, 16, 500]
+    rows = [(o, "0010", "A IC", t, "1420", str(60 + i), "10", "5", "1") for i, o in enumerate(offsets)]
+    rows += [(3, "0010", "A IC", t - timedelta(minutes=4), "1416", "99", "10", "5", "1"),
+             (7, "0010", "A IC B IC", t, "1420", "98", "10", "5", "1")]
+    s = spark.createDataFrame(rows, SNAP_SCHEMA)
+    phrases = spark.createDataFrame(
+        [(r, t + timedelta(minutes=r), "a ic") for r in range(6)], "request_id bigint, req_ts timestamp, phrase string"
+    )
+    got = sorted((r["request_id"], r["msg_offset"], r["conzoneName"], r["speed"]) for r in asof.zone_status(phrases, s).collect())
+    # Brute force: every request within 10 minutes of t sees t as its newest
+    # minute; of the names there the shorter wins, then the smallest offset.
+    assert got == [(r, 15, "A IC", "61") for r in range(6)]
+    firsts = asof.first_snapshot_per_zone_minute(s).collect()
+    assert sorted((r["conzoneName"], r["event_ts"], r["msg_offset"]) for r in firsts) == [
+        ("A IC", t - timedelta(minutes=4), 3), ("A IC", t, 15), ("A IC B IC", t, 7)
+    ]
+
+
 def test_zones_on_route_equals_brute_force(spark):
     tables = data_dir("sf0.001")
     s = snapshots(spark, tables)
