@@ -6,7 +6,7 @@ All three read the batch table as stored, so redelivered snapshots (another
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import use_wall_clock
@@ -135,3 +135,73 @@ def slowest_zones_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three slowest zones of each hour of day over the stored batches."""
     use_wall_clock(spark)
     return slowest_zones_by_hour_of(tables.hourly_batch(spark, tables_dir))
+
+
+# Direction codes of the feed: the two carriageways of a zone.
+DIRECTIONS = ("S", "E")
+
+
+def direction_speed_gap_of(batch: DataFrame) -> DataFrame:
+    """Per zone name and hour of day, mean speed of each direction and their gap.
+
+    The two carriageways of one zone often congest at different hours (the
+    morning and evening commutes run opposite ways); the gap shows which side
+    is the slow one. One aggregation with a conditional mean per direction,
+    so it combines partially before its single shuffle. Rows of another or
+    no direction are left out, as are rows without a zone name.
+    ``speed_gap`` is the first direction's mean minus the second's, null
+    unless both have a speed.
+    """
+    first, second = DIRECTIONS
+    direction = F.col("updownTypeCode")
+    aggs = []
+    for code in DIRECTIONS:
+        speed = F.when(direction == F.lit(code), F.col("speed"))
+        aggs += [F.count(speed).alias(f"n_{code.lower()}"), F.avg(speed).alias(f"avg_speed_{code.lower()}")]
+    per_zone = (
+        batch.where(F.col("conzoneName").isNotNull() & direction.isin(*DIRECTIONS))
+        .groupBy(F.col("conzoneName").alias("conzonename"), F.col("hh").cast("int").alias("hour_time"))
+        .agg(*aggs)
+    )
+    return per_zone.withColumn(
+        "speed_gap", F.col(f"avg_speed_{first.lower()}") - F.col(f"avg_speed_{second.lower()}")
+    )
+
+
+def direction_speed_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed per direction of every zone and hour of day over the stored batches."""
+    use_wall_clock(spark)
+    return direction_speed_gap_of(tables.hourly_batch(spark, tables_dir))
+
+
+def zone_hourly_speed_change_of(batch: DataFrame) -> DataFrame:
+    """Per zone name and stored batch hour, mean speed and its change from the hour before.
+
+    ``prev_avg_speed`` is the zone's mean speed in the calendar hour right
+    before (null when the zone has no rows then) and ``speed_change`` the
+    difference, so a sudden slowdown shows as a large negative change. The
+    hours are aggregated first (partial aggregation absorbs a hot zone); the
+    window then runs over one row per zone and hour, a series whose length
+    is the number of stored hours.
+    """
+    hour_text = F.concat(F.col("dt"), F.col("hh"))
+    hour_start = F.when(hour_text.rlike(r"^[0-9]{10}$"), F.try_to_timestamp(hour_text, F.lit("yyyyMMddHH")))
+    per_hour = (
+        batch.where(F.col("conzoneName").isNotNull())
+        .withColumn("_hour", hour_start)
+        .where(F.col("_hour").isNotNull())
+        .groupBy(F.col("conzoneName").alias("conzonename"), "dt", "hh", "_hour")
+        .agg(F.avg("speed").alias("avg_speed"), F.count(F.lit(1)).alias("n_rows"))
+    )
+    by_zone = Window.partitionBy("conzonename").orderBy("_hour")
+    adjacent = F.lag("_hour").over(by_zone) == F.col("_hour") - F.expr("INTERVAL 1 HOUR")
+    prev = F.when(adjacent, F.lag("avg_speed").over(by_zone))
+    return per_hour.select(
+        "conzonename", "dt", "hh", "avg_speed", "n_rows", prev.alias("prev_avg_speed")
+    ).withColumn("speed_change", F.col("avg_speed") - F.col("prev_avg_speed"))
+
+
+def zone_hourly_speed_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-to-hour change of every zone's mean speed over the stored batches."""
+    use_wall_clock(spark)
+    return zone_hourly_speed_change_of(tables.hourly_batch(spark, tables_dir))
