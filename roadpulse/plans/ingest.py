@@ -10,7 +10,7 @@ merge groups by ``(poll_id, conzoneName)`` on that same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import is_sentinel
@@ -290,3 +290,46 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(
         "poll_id", F.get_json_object("value", "$.conzoneName").alias("conzoneName"), "value"
     )
+
+
+# Length of one feed slot: every poll reports the readings of a 5-minute slot.
+SLOT_SECONDS = 300
+
+
+def poll_slot(polled_at: Column) -> Column:
+    """The 5-minute slot a poll answers for: its time cut down to the slot."""
+    seconds = F.unix_seconds(polled_at)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SLOT_SECONDS)))
+
+
+def stale_camera_readings_of(polls: DataFrame) -> DataFrame:
+    """Per route code, how many readings of the distinct successful polls lag the poll's slot.
+
+    A camera that misses a slot answers with its previous one, so its reading
+    is filed under an older minute than the rest of the response. Every
+    reading is compared with the 5-minute slot of its poll: ``n_current`` carry
+    that slot, ``n_stale`` an older one, ``n_ahead`` a newer one and
+    ``n_unreadable`` no strict event time (those and readings of a poll
+    without a time count only in ``n_readings``). ``max_lag_minutes`` is the
+    largest lag of a stale reading. One aggregation per route code after the
+    poll dedup, combined partially before its shuffle.
+    """
+    readings = feed.explode_readings(feed.filter_success(feed.parse_envelopes(feed.distinct_polls(polls))), ["polled_at"])
+    ts = event_time(F.col("stdDate"), F.col("stdHour"))
+    slot = poll_slot(F.col("polled_at"))
+    lag = (F.unix_seconds(slot) - F.unix_seconds(ts)) / F.lit(60)
+    per_route = readings.groupBy("routeNo").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(ts == slot).alias("n_current"),
+        F.count_if(ts < slot).alias("n_stale"),
+        F.count_if(ts > slot).alias("n_ahead"),
+        F.count_if(ts.isNull()).alias("n_unreadable"),
+        F.max(F.when(ts < slot, lag)).cast("long").alias("max_lag_minutes"),
+    )
+    return per_route.withColumn("stale_share", F.col("n_stale") / F.col("n_readings"))
+
+
+def stale_camera_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per route code that report an older slot than their poll."""
+    use_wall_clock(spark)
+    return stale_camera_readings_of(_polls(spark, tables_dir))

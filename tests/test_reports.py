@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
+from roadpulse.plans.ingest import stale_camera_readings_of
 from roadpulse.plans.reports import direction_speed_gap_of, zone_hourly_speed_change_of
 
 COLUMNS = "conzoneName string, updownTypeCode string, speed bigint, dt string, hh string"
@@ -52,3 +56,36 @@ def test_speed_change_only_against_the_hour_right_before(spark):
         ("B IC", "20260303", "00"): (40.0, 1, None, None),
     }
     assert df.where(F.col("conzonename").isNull()).count() == 0
+
+
+def _body(code, readings):
+    return json.dumps({"code": code, "message": "", "count": len(readings), "list": readings})
+
+
+def _reading(route, date, hour):
+    return {"routeNo": route, "stdDate": date, "stdHour": hour, "conzoneName": "A IC", "speed": "80"}
+
+
+def test_stale_readings_compare_with_the_poll_slot(spark):
+    # Made-up poll responses: one landed twice, one failed, one cut off.
+    first = _body("SUCCESS", [_reading("0010", "20260302", "1405"), _reading("0010", "20260302", "1400"),
+                              _reading("0010", "20260302", "1350"), _reading("0020", "20260302", "1410"),
+                              _reading("0020", "20260302", "2400"), _reading("0020", "20260302", "")])
+    polls = [
+        (1, datetime(2026, 3, 2, 14, 9, 59), first),
+        (1, datetime(2026, 3, 2, 14, 9, 59), first),
+        (2, datetime(2026, 3, 2, 14, 10, 0), _body("ERROR", [_reading("0010", "20260302", "1400")])),
+        (3, datetime(2026, 3, 2, 14, 10, 0), first[:40]),
+        (4, datetime(2026, 3, 2, 14, 10, 1), _body("SUCCESS", [_reading("0010", "20260302", "1410")])),
+    ]
+    df = spark.createDataFrame(polls, "poll_id bigint, polled_at timestamp, body string")
+    got = {
+        r["routeNo"]: (r["n_readings"], r["n_current"], r["n_stale"], r["n_ahead"], r["n_unreadable"],
+                       r["max_lag_minutes"], r["stale_share"])
+        for r in stale_camera_readings_of(df).collect()
+    }
+    # Poll 1 answers for 14:05, poll 4 for 14:10.
+    assert got == {
+        "0010": (4, 2, 2, 0, 0, 15, 0.5),
+        "0020": (3, 0, 0, 1, 2, None, 0.0),
+    }
