@@ -273,3 +273,42 @@ def speed_view_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone, the arrival lag of its snapshots against the lookup window."""
     _, snaps = _inputs(spark, tables_dir)
     return freshness_of(snaps)
+
+
+# Minutes between two readings of a zone when the feed reports every slot.
+FEED_CADENCE_MINUTES = 5
+
+
+def feed_gaps_of(snaps: DataFrame, cadence: int = FEED_CADENCE_MINUTES) -> DataFrame:
+    """Per zone name, every stretch without snapshots longer than the feed's cadence.
+
+    A lookup in such a stretch falls back to an older minute or finds
+    nothing, so the gaps show where cameras or a region dropped out. Each gap
+    runs from the last minute with data (``gap_start``) to the next
+    (``gap_end``); ``missing_slots`` counts the 5-minute slots between them.
+    The distinct (zone, minute) pairs are found with a partially combined
+    aggregate, so copies of a hot zone collapse early; the window then runs
+    per zone over its distinct minutes, a series bounded by the time covered.
+    """
+    minutes = (
+        snaps.where(F.col("conzoneName").isNotNull() & F.col("event_ts").isNotNull())
+        .select("conzoneName", "event_ts")
+        .distinct()
+    )
+    by_zone = Window.partitionBy("conzoneName").orderBy("event_ts")
+    prev = F.lag("event_ts").over(by_zone)
+    gaps = minutes.select(
+        "conzoneName",
+        prev.alias("gap_start"),
+        F.col("event_ts").alias("gap_end"),
+        ((F.unix_seconds("event_ts") - F.unix_seconds(prev)) / F.lit(60)).cast("long").alias("gap_minutes"),
+    )
+    return gaps.where(F.col("gap_minutes") > F.lit(cadence)).withColumn(
+        "missing_slots", F.floor((F.col("gap_minutes") - F.lit(1)) / F.lit(cadence)).cast("long")
+    )
+
+
+def zone_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches longer than one feed slot in which a zone has no snapshot."""
+    _, snaps = _inputs(spark, tables_dir)
+    return feed_gaps_of(snaps)

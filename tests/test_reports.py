@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from roadpulse.plans.ingest import stale_camera_readings_of
+from roadpulse.plans.lookups import feed_gaps_of
 from roadpulse.plans.reports import direction_speed_gap_of, zone_hourly_speed_change_of
 
 COLUMNS = "conzoneName string, updownTypeCode string, speed bigint, dt string, hh string"
@@ -89,3 +90,18 @@ def test_stale_readings_compare_with_the_poll_slot(spark):
         "0010": (4, 2, 2, 0, 0, 15, 0.5),
         "0020": (3, 0, 0, 1, 2, None, 0.0),
     }
+
+
+def test_feed_gaps_skip_copies_and_regular_slots(spark):
+    t = datetime(2026, 3, 2, 23, 50)
+    minutes = [0, 0, 0, 5, 20, 25, 31]  # copies of 23:50; 23:55 -> 00:10 misses two slots; 00:15 -> 00:21
+    rows = [("A IC", t + timedelta(minutes=m)) for m in minutes]
+    rows += [("B IC", t), (None, t), ("A IC", None)]
+    got = sorted(
+        (r["conzoneName"], r["gap_start"], r["gap_end"], r["gap_minutes"], r["missing_slots"])
+        for r in feed_gaps_of(spark.createDataFrame(rows, "conzoneName string, event_ts timestamp")).collect()
+    )
+    assert got == [
+        ("A IC", datetime(2026, 3, 2, 23, 55), datetime(2026, 3, 3, 0, 10), 15, 2),
+        ("A IC", datetime(2026, 3, 3, 0, 15), datetime(2026, 3, 3, 0, 21), 6, 1),
+    ]
