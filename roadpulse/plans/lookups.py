@@ -312,3 +312,57 @@ def zone_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches longer than one feed slot in which a zone has no snapshot."""
     _, snaps = _inputs(spark, tables_dir)
     return feed_gaps_of(snaps)
+
+
+# Congestion grades of the feed: 1 free flow, 2 slow, 3 congested.
+GRADE_LEVELS = {"1": 1, "2": 2, "3": 3}
+SLOW_LEVEL = 2
+CONGESTED_LEVEL = 3
+
+
+def congestion_episodes_of(snaps: DataFrame, cadence: int = FEED_CADENCE_MINUTES) -> DataFrame:
+    """Per zone name, the runs of consecutive minutes with slow or congested flow.
+
+    A zone's minute is graded by the worst grade among its snapshots. An
+    episode is a maximal run of the zone's minutes with data that are all
+    graded slow or worse, each within one feed slot of the one before (a
+    missing slot ends the episode). Columns: the first and last minute of the
+    episode, its minutes with data, those graded congested, and the minutes
+    from first to last. Minutes are reduced per zone with a partially combined
+    aggregate; the running episode number is a window per zone over one row
+    per minute, and the episodes aggregate on that same partitioning.
+    """
+    level = F.lit(None).cast("int")
+    for grade, value in GRADE_LEVELS.items():
+        level = F.when(F.col("grade") == F.lit(grade), F.lit(value)).otherwise(level)
+    minutes = (
+        snaps.where(F.col("conzoneName").isNotNull() & F.col("event_ts").isNotNull())
+        .groupBy("conzoneName", "event_ts")
+        .agg(F.max(level).alias("_level"))
+    )
+    by_zone = Window.partitionBy("conzoneName").orderBy("event_ts")
+    degraded = F.coalesce(F.col("_level") >= F.lit(SLOW_LEVEL), F.lit(False))
+    prev_degraded = F.coalesce(F.lag(degraded).over(by_zone), F.lit(False))
+    within_slot = (F.unix_seconds("event_ts") - F.unix_seconds(F.lag("event_ts").over(by_zone))) <= F.lit(cadence * 60)
+    starts = degraded & ~(prev_degraded & F.coalesce(within_slot, F.lit(False)))
+    numbered = minutes.withColumn("_degraded", degraded).withColumn(
+        "_episode", F.sum(starts.cast("int")).over(by_zone.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    episodes = (
+        numbered.where("_degraded")
+        .groupBy("conzoneName", "_episode")
+        .agg(
+            F.min("event_ts").alias("episode_start"),
+            F.max("event_ts").alias("episode_end"),
+            F.count(F.lit(1)).alias("n_minutes"),
+            F.count_if(F.col("_level") == F.lit(CONGESTED_LEVEL)).alias("n_congested"),
+        )
+    )
+    span = ((F.unix_seconds("episode_end") - F.unix_seconds("episode_start")) / F.lit(60)).cast("long")
+    return episodes.select("conzoneName", "episode_start", "episode_end", "n_minutes", "n_congested", span.alias("span_minutes"))
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of slow or congested minutes of every zone over the decoded snapshots."""
+    _, snaps = _inputs(spark, tables_dir)
+    return congestion_episodes_of(snaps)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from roadpulse.plans.ingest import stale_camera_readings_of
-from roadpulse.plans.lookups import feed_gaps_of
+from roadpulse.plans.lookups import congestion_episodes_of, feed_gaps_of
 from roadpulse.plans.reports import direction_speed_gap_of, zone_hourly_speed_change_of
 
 COLUMNS = "conzoneName string, updownTypeCode string, speed bigint, dt string, hh string"
@@ -105,3 +105,29 @@ def test_feed_gaps_skip_copies_and_regular_slots(spark):
         ("A IC", datetime(2026, 3, 2, 23, 55), datetime(2026, 3, 3, 0, 10), 15, 2),
         ("A IC", datetime(2026, 3, 3, 0, 15), datetime(2026, 3, 3, 0, 21), 6, 1),
     ]
+
+
+def test_congestion_episodes_break_on_free_flow_and_missing_slots(spark):
+    t = datetime(2026, 3, 2, 8, 0)
+    graded = [
+        (0, "1"), (5, "2"), (10, "1"), (10, "3"),  # 08:10 takes its worst grade, 3
+        (15, "2"),
+        (25, "2"),  # 08:20 is missing: a new episode
+        (30, "1"),
+        (35, "3"), (40, None), (45, "x"),  # unknown grades end an episode
+        (50, "2"),
+    ]
+    rows = [("A IC", t + timedelta(minutes=m), g) for m, g in graded] + [("B IC", t, "3"), (None, t, "3")]
+    df = spark.createDataFrame(rows, "conzoneName string, event_ts timestamp, grade string")
+    got = sorted(
+        (r["conzoneName"], r["episode_start"].strftime("%H%M"), r["episode_end"].strftime("%H%M"),
+         r["n_minutes"], r["n_congested"], r["span_minutes"])
+        for r in congestion_episodes_of(df).collect()
+    )
+    assert got == [
+        ("A IC", "0805", "0815", 3, 1, 10),
+        ("A IC", "0825", "0825", 1, 0, 0),
+        ("A IC", "0835", "0835", 1, 1, 0),
+        ("A IC", "0850", "0850", 1, 0, 0),
+        ("B IC", "0800", "0800", 1, 1, 0),
+    ]
