@@ -205,3 +205,35 @@ def zone_hourly_speed_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour-to-hour change of every zone's mean speed over the stored batches."""
     use_wall_clock(spark)
     return zone_hourly_speed_change_of(tables.hourly_batch(spark, tables_dir))
+
+
+# Speed percentiles per zone: slow tail, median and the 85th percentile
+# (the operating speed traffic engineering reads speed limits from).
+SPEED_QUANTILES = (0.10, 0.50, 0.85)
+# Sketch accuracy: the rank error is at most 1/QUANTILE_ACCURACY of a zone's rows.
+QUANTILE_ACCURACY = 10_000
+
+
+def zone_speed_quantiles_of(batch: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per zone name, rows with a speed and the speed percentiles of ``SPEED_QUANTILES``.
+
+    Percentiles come from a mergeable quantile sketch whose size is bounded by
+    ``accuracy``, so a zone holding a large share of the rows is summarized
+    map-side and merged, never gathered whole in one task. Each value is an
+    observed speed whose rank is within ``rows / accuracy`` of the exact
+    percentile's rank. Rows without a zone name or a speed are left out.
+    """
+    names = [f"p{round(q * 100)}_speed" for q in SPEED_QUANTILES]
+    sketch = F.percentile_approx("speed", list(SPEED_QUANTILES), accuracy)
+    per_zone = (
+        batch.where(F.col("conzoneName").isNotNull() & F.col("speed").isNotNull())
+        .groupBy(F.col("conzoneName").alias("conzonename"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), sketch.alias("_q"))
+    )
+    return per_zone.select("conzonename", "n_rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def zone_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed percentiles of every zone over the stored batches."""
+    use_wall_clock(spark)
+    return zone_speed_quantiles_of(tables.hourly_batch(spark, tables_dir))
