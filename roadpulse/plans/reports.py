@@ -237,3 +237,37 @@ def zone_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed percentiles of every zone over the stored batches."""
     use_wall_clock(spark)
     return zone_speed_quantiles_of(tables.hourly_batch(spark, tables_dir))
+
+
+def route_travel_time_index_of(batch: DataFrame) -> DataFrame:
+    """Per route code and hour of day, mean travel time against the route's free flow.
+
+    The travel time index of traffic engineering: a route's mean travel time
+    at an hour divided by its free-flow travel time, taken here as the
+    lowest hourly mean the route shows. 1.0 is free flow; 1.5 means trips
+    take half again as long. Only rows with a travel time count (``-1``, the
+    feed's "no value", and nulls are left out), as do rows without a route
+    code. The hours are aggregated first, combining partially so a route
+    holding a large share of the rows is summed map-side; the window then
+    sees one row per route and hour of day. The index is null when the free
+    flow is zero.
+    """
+    per_hour = (
+        batch.where(F.col("routeNo").isNotNull() & (F.col("timeAvg") >= 0))
+        .groupBy(F.col("routeNo").alias("routeno"), F.col("hh").cast("int").alias("hour_time"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("timeAvg").alias("avg_timeavg"))
+    )
+    free_flow = F.min("avg_timeavg").over(Window.partitionBy("routeno"))
+    return (
+        per_hour.withColumn("free_flow_timeavg", free_flow)
+        .withColumn(
+            "travel_time_index",
+            F.when(F.col("free_flow_timeavg") > 0, F.col("avg_timeavg") / F.col("free_flow_timeavg")),
+        )
+    )
+
+
+def route_travel_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel time index of every route and hour of day over the stored batches."""
+    use_wall_clock(spark)
+    return route_travel_time_index_of(tables.hourly_batch(spark, tables_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.plans.ingest import stale_camera_readings_of
 from roadpulse.plans.lookups import congestion_episodes_of, feed_gaps_of
-from roadpulse.plans.reports import direction_speed_gap_of, zone_hourly_speed_change_of
+from roadpulse.plans.reports import direction_speed_gap_of, route_travel_time_index_of, zone_hourly_speed_change_of
 
 COLUMNS = "conzoneName string, updownTypeCode string, speed bigint, dt string, hh string"
 
@@ -59,6 +59,32 @@ def test_speed_change_only_against_the_hour_right_before(spark):
     assert df.where(F.col("conzonename").isNull()).count() == 0
 
 
+
+def test_travel_time_index_against_the_lowest_hourly_mean(spark):
+    columns = "routeNo string, timeAvg bigint, dt string, hh string"
+    rows = [
+        ("0010", 10, "20260302", "03"), ("0010", 12, "20260302", "03"),
+        # The same hour of the next day pools with the first.
+        ("0010", 8, "20260303", "03"),
+        ("0010", 20, "20260302", "08"), ("0010", 10, "20260302", "08"),
+        # No value (-1), a null and a missing route code are left out.
+        ("0010", -1, "20260302", "08"), ("0010", None, "20260302", "08"), (None, 5, "20260302", "08"),
+        # An hour holding only "no value" rows has no row at all.
+        ("0010", -1, "20260302", "12"),
+        # A free flow of zero leaves the index null.
+        ("0020", 0, "20260302", "01"), ("0020", 6, "20260302", "02"),
+    ]
+    got = {
+        (r["routeno"], r["hour_time"]): (r["n_rows"], r["avg_timeavg"], r["free_flow_timeavg"], r["travel_time_index"])
+        for r in route_travel_time_index_of(spark.createDataFrame(rows, columns)).collect()
+    }
+    assert got == {
+        ("0010", 3): (3, 10.0, 10.0, 1.0),
+        ("0010", 8): (2, 15.0, 10.0, 1.5),
+        ("0020", 1): (1, 0.0, 0.0, None),
+        ("0020", 2): (1, 6.0, 0.0, None),
+    }
+
 def _body(code, readings):
     return json.dumps({"code": code, "message": "", "count": len(readings), "list": readings})
 
