@@ -271,3 +271,31 @@ def route_travel_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel time index of every route and hour of day over the stored batches."""
     use_wall_clock(spark)
     return route_travel_time_index_of(tables.hourly_batch(spark, tables_dir))
+
+
+def zone_peak_hour_of(batch: DataFrame) -> DataFrame:
+    """Per zone name, the hour of day with the highest traffic volume, ties included.
+
+    ``peak_share`` is that hour's volume over the zone's volume in all hours
+    (the peak-hour ratio traffic engineering sizes roads by); null when the
+    zone's volume is zero. Rows without a zone name are left out, and hours
+    without any volume cannot be the peak. Volumes are summed per zone and
+    hour with partial aggregation; the zone total and the ranking then run
+    over at most 24 rows per zone.
+    """
+    per_hour = (
+        batch.where(F.col("conzoneName").isNotNull())
+        .groupBy(F.col("conzoneName").alias("conzonename"), F.col("hh").cast("int").alias("hour_time"))
+        .agg(F.sum("trafficAmout").cast("long").alias("hour_volume"), F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("zone_volume", F.sum("hour_volume").over(Window.partitionBy("conzonename")))
+    )
+    peak = top_k_per_group(per_hour, "conzonename", "hour_volume", "hour_time", 1)
+    return peak.withColumn(
+        "peak_share", F.when(F.col("zone_volume") > 0, F.col("hour_volume") / F.col("zone_volume"))
+    )
+
+
+def zone_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak hour of day of every zone over the stored batches."""
+    use_wall_clock(spark)
+    return zone_peak_hour_of(tables.hourly_batch(spark, tables_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.plans.ingest import stale_camera_readings_of
 from roadpulse.plans.lookups import congestion_episodes_of, feed_gaps_of
-from roadpulse.plans.reports import direction_speed_gap_of, route_travel_time_index_of, zone_hourly_speed_change_of
+from roadpulse.plans.reports import direction_speed_gap_of, route_travel_time_index_of, zone_hourly_speed_change_of, zone_peak_hour_of
 
 COLUMNS = "conzoneName string, updownTypeCode string, speed bigint, dt string, hh string"
 
@@ -85,6 +85,31 @@ def test_travel_time_index_against_the_lowest_hourly_mean(spark):
         ("0020", 2): (1, 6.0, 0.0, None),
     }
 
+
+def test_peak_hour_keeps_ties_and_shares_the_zone_total(spark):
+    columns = "conzoneName string, trafficAmout bigint, dt string, hh string"
+    rows = [
+        ("A IC", 30, "20260302", "07"), ("A IC", 10, "20260303", "07"),
+        ("A IC", 40, "20260302", "18"),
+        # A null volume adds a row but no volume.
+        ("A IC", None, "20260302", "18"), ("A IC", 20, "20260302", "03"),
+        # An hour with no volume at all cannot be the peak.
+        ("B IC", 0, "20260302", "01"), ("B IC", None, "20260302", "02"),
+        ("C IC", None, "20260302", "05"),
+        (None, 999, "20260302", "07"),
+    ]
+    got = {
+        (r["conzonename"], r["hour_time"]): (
+            r["hour_volume"], r["n_rows"], r["zone_volume"], r["ranking1"], r["ranking2"], r["peak_share"]
+        )
+        for r in zone_peak_hour_of(spark.createDataFrame(rows, columns)).collect()
+    }
+    assert got == {
+        ("A IC", 7): (40, 2, 100, 1, 1, 0.4),
+        ("A IC", 18): (40, 2, 100, 1, 2, 0.4),
+        ("B IC", 1): (0, 1, 0, 1, 1, None),
+    }
+
 def _body(code, readings):
     return json.dumps({"code": code, "message": "", "count": len(readings), "list": readings})
 
