@@ -299,3 +299,37 @@ def zone_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak hour of day of every zone over the stored batches."""
     use_wall_clock(spark)
     return zone_peak_hour_of(tables.hourly_batch(spark, tables_dir))
+
+
+def route_directional_split_of(batch: DataFrame) -> DataFrame:
+    """Per route code and hour of day, traffic volume of each direction and the split.
+
+    ``share_s`` is the first direction's share of the two directions' volume
+    (0.5 is balanced; commuter routes swing far from it between the morning
+    and the evening), null when their volume is zero or unknown. Rows of
+    another or no direction, or without a route code, are left out. One
+    aggregation with a conditional sum per direction, combined partially
+    before its single shuffle.
+    """
+    first, second = DIRECTIONS
+    direction = F.col("updownTypeCode")
+    aggs = [
+        F.sum(F.when(direction == F.lit(code), F.col("trafficAmout"))).cast("long").alias(f"volume_{code.lower()}")
+        for code in DIRECTIONS
+    ]
+    per_route = (
+        batch.where(F.col("routeNo").isNotNull() & direction.isin(*DIRECTIONS))
+        .groupBy(F.col("routeNo").alias("routeno"), F.col("hh").cast("int").alias("hour_time"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
+    )
+    both = F.coalesce(F.col(f"volume_{first.lower()}"), F.lit(0)) + F.coalesce(F.col(f"volume_{second.lower()}"), F.lit(0))
+    return per_route.withColumn(
+        f"share_{first.lower()}",
+        F.when(both > 0, F.coalesce(F.col(f"volume_{first.lower()}"), F.lit(0)) / both),
+    )
+
+
+def route_directional_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directional split of every route's volume per hour of day over the stored batches."""
+    use_wall_clock(spark)
+    return route_directional_split_of(tables.hourly_batch(spark, tables_dir))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.plans.ingest import stale_camera_readings_of
 from roadpulse.plans.lookups import congestion_episodes_of, feed_gaps_of
-from roadpulse.plans.reports import direction_speed_gap_of, route_travel_time_index_of, zone_hourly_speed_change_of, zone_peak_hour_of
+from roadpulse.plans.reports import (
+    direction_speed_gap_of,
+    route_directional_split_of,
+    route_travel_time_index_of,
+    zone_hourly_speed_change_of,
+    zone_peak_hour_of,
+)
 
 COLUMNS = "conzoneName string, updownTypeCode string, speed bigint, dt string, hh string"
 
@@ -110,6 +116,32 @@ def test_peak_hour_keeps_ties_and_shares_the_zone_total(spark):
         ("B IC", 1): (0, 1, 0, 1, 1, None),
     }
 
+
+def test_directional_split_shares_the_two_directions(spark):
+    columns = "routeNo string, updownTypeCode string, trafficAmout bigint, dt string, hh string"
+    rows = [
+        ("0010", "S", 30, "20260302", "08"), ("0010", "E", 10, "20260302", "08"),
+        # The next day's same hour pools; a null volume adds a row only.
+        ("0010", "S", 30, "20260303", "08"), ("0010", "E", None, "20260303", "08"),
+        # One direction alone: the whole share, or none of it.
+        ("0010", "E", 25, "20260302", "09"), ("0020", "S", 5, "20260302", "08"),
+        # No volume at all leaves the share null.
+        ("0020", "S", 0, "20260302", "10"), ("0020", "E", None, "20260302", "11"),
+        # Unknown direction and missing route code are left out.
+        ("0010", "X", 99, "20260302", "08"), ("0010", None, 99, "20260302", "08"), (None, "S", 99, "20260302", "08"),
+    ]
+    got = {
+        (r["routeno"], r["hour_time"]): (r["n_rows"], r["volume_s"], r["volume_e"], r["share_s"])
+        for r in route_directional_split_of(spark.createDataFrame(rows, columns)).collect()
+    }
+    assert got == {
+        ("0010", 8): (4, 60, 10, 60 / 70),
+        ("0010", 9): (1, None, 25, 0.0),
+        ("0020", 8): (1, 5, None, 1.0),
+        ("0020", 10): (1, 0, None, None),
+        ("0020", 11): (1, None, None, None),
+    }
+
 def _body(code, readings):
     return json.dumps({"code": code, "message": "", "count": len(readings), "list": readings})
 
