@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadpulse.llm import packing, quality
+from roadpulse.llm import contamination, packing, quality
 from roadpulse.llm.common import table
 
 #: Longest training sequence, in tokens.
@@ -18,6 +19,13 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the benchmark items whose passages it contains."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs, found = contamination.contaminated(docs, table(spark, tables_dir, "benchmark"))
+    return docs.select("doc_id", (F.size(found) > 0).alias("contaminated"), F.col(found).alias("passages"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the word, symbol and repetition counts and whether it is kept."""
     docs, verdict = quality.judged(table(spark, tables_dir, "documents").select("doc_id", "text"))
