@@ -9,7 +9,9 @@ the next best-fit round, in a tree of rounds, until none can be joined.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,47 +25,58 @@ from pyspark.sql import functions as F
 from roadpulse.llm.common import saved
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
-#: Words remembered with their ids, per Python worker.
-_REMEMBERED = 400_000
+#: Chunks of text remembered with their ids, per Python worker.
+_REMEMBERED = 1_000_000
+#: Letters whose lower and composed forms are single characters everywhere.
+_LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+_WORD = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
-class _WordIds(dict):
-    """Token ids of a blank-free chunk of text as little-endian 32-bit bytes."""
+class ChunkIds:
+    """Token ids of blank-free chunks of text, as little-endian 32-bit bytes.
+
+    Frequent chunks are met early and remembered. A new one that is a plain
+    word with punctuation after it takes the ids of both, since the vocabulary
+    splits there; any other goes through the whole tokenizer.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def learn(self, chunks: list[str]) -> None:
-        for chunk, found in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
-            self[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in _LETTERS if not c.isascii()})
+
+    def encoded(self, chunk: str) -> bytes:
+        word = _WORD.fullmatch(chunk.lower())
+        if not word:
+            return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        stem, tail = word.groups()
+        if tail:
+            return self.of(stem) + self.of(tail)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(stem.translate(self.bytes))]).tobytes()
+
+    def of(self, chunk: str) -> bytes:
+        if (ids := self.known.get(chunk)) is None:
+            ids = self.encoded(chunk)
+            if len(self.known) < _REMEMBERED:
+                self.known[chunk] = ids
+        return ids
+
+    def text(self, text: str) -> bytes:
+        chunks = text.replace("\n", " ").split(" ")
+        found = list(map(self.known.get, chunks))
+        if None in found:
+            found = [self.of(c) if ids is None else ids for c, ids in zip(chunks, found)]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> _WordIds:
-    return _WordIds(path)
-
-
-def token_ids(texts: list[str], path: str) -> Iterator[bytes]:
-    """Each text's token ids, little-endian 32 bits each.
-
-    The vocabulary never joins characters across white space, so a text's ids
-    are those of its chunks between blanks, and frequent chunks are encoded
-    only once per worker.
-    """
-    known = _word_ids(path)
-    for text in texts:
-        chunks = text.replace("\n", " ").split(" ")
-        if len(known) > _REMEMBERED:
-            known.clear()
-        if new := list({c for c in chunks if c not in known}):
-            known.learn(new)
-        yield b"".join(map(known.__getitem__, chunks))
+def chunk_ids(path: str) -> ChunkIds:
+    """The worker's own tokenizer and what it remembers."""
+    return ChunkIds(path)
 
 
 def pieces(text: Column, tokenizer: str, capacity: int, end_id: int = 0) -> Column:
@@ -76,9 +89,9 @@ def pieces(text: Column, tokenizer: str, capacity: int, end_id: int = 0) -> Colu
 
     @F.pandas_udf(f"array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>")
     def cut(texts: pd.Series) -> pd.Series:
-        out = []
-        for ids in token_ids([t or "" for t in texts], tokenizer):
-            ids += end_id.to_bytes(4, "little")
+        out, known = [], chunk_ids(tokenizer)
+        for text in texts:
+            ids = known.text(text or "") + end_id.to_bytes(4, "little")
             n = len(ids) // 4
             view = memoryview(ids)
             out.append([
