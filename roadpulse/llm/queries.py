@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, packing, quality
+from roadpulse.llm import contamination, near_duplicates, packing, quality
 from roadpulse.llm.common import table
 
 #: Longest training sequence, in tokens.
@@ -36,3 +36,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document its place in a training sequence."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return packing.packed_documents(docs, tokenizer_file(), SEQUENCE_LENGTH)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its class of near duplicates and its number of links."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"))
