@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, near_duplicates, packing, quality
+from roadpulse.llm import contamination, near_duplicates, packing, quality, surrogates
 from roadpulse.llm.common import table
 
+#: Key of the surrogates where the session sets none; set your own to keep them unpredictable.
+SURROGATE_KEY = "change-me"
 #: Longest training sequence, in tokens.
 SEQUENCE_LENGTH = 2048
 
@@ -41,3 +43,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its class of near duplicates and its number of links."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are drawn with, from the session's ``roadpulse.surrogate.key``."""
+    return spark.conf.get("roadpulse.surrogate.key", None) or SURROGATE_KEY
+
+
+def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced, and the count of each kind."""
+    docs, counts = surrogates.replaced(table(spark, tables_dir, "documents"), surrogate_key(spark))
+    return docs.withColumn("n_chars", F.length("text").cast("long")).withColumnRenamed(counts, "replaced")
