@@ -31,6 +31,11 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, of a few short columns, marked for broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def free_name(df: DataFrame, stem: str) -> str:
     """``stem``, with underscores added until ``df`` has no column of that name."""
     taken = {c.lower() for c in df.columns}

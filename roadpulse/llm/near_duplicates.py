@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import saved, text_key
+from roadpulse.llm.common import broadcast_if_small, saved, text_key
 from roadpulse.llm.components import components
 
 
@@ -198,11 +198,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", rule
     """
     rows = saved(df.select(F.col(key).alias("id"), text_key(F.col(text)).alias("key")).withColumn("row", F.monotonically_increasing_id()), "text_keys")
     texts = df.select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
-    bands = texts.mapInPandas(_bands(rule), "band long, key binary").distinct()
-    bands = saved(bands, "bands")
-    heads = bands.groupBy("band").agg(F.min("key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = bands.join(heads, "band").select(F.col("key").alias("b"), "a").where("a != b")
-    groups = components(edges)
+    bands = saved(texts.mapInPandas(_bands(rule), "band long, key binary"), "bands")
+    heads = bands.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("z")).where("a != z").select("band", "a")
+    edges = bands.join(broadcast_if_small(saved(heads, "shared_bands")), "band").select(F.col("key").alias("b"), "a").where("a != b")
+    groups = saved(components(edges), "groups")
 
     # Number the texts of each group, and let each pair of blocks meet once.
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
@@ -214,7 +213,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", rule
         "key", "copies", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         (F.col("own") > F.col("other")).cast("int").alias("half"),
     )
-    once = texts.join(groups.select(F.col("node").alias("key")), "key", "left_semi").dropDuplicates(["key"])
+    once = texts.join(broadcast_if_small(groups.select(F.col("node").alias("key"))), "key", "left_semi").dropDuplicates(["key"])
     work = members.join(once, "key")
     found = saved(
         work.groupBy("component", "low", "high").applyInPandas(_compare(rule), "key binary, links long, root binary"), "similar_texts"
