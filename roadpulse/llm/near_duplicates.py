@@ -186,16 +186,8 @@ def _bands(rule: Similarity):
     return bands
 
 
-def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", rule: Similarity = Similarity()) -> DataFrame:
-    """Per row of ``df``: ``key``, ``class_id``, ``n_links``, ``n_copies`` and ``is_first``.
-
-    Rows of one class are linked by chains of pairs that reach the threshold;
-    ``class_id`` is the class's least key, null if all its keys are. ``n_links``
-    counts the other rows whose text differs and is similar, ``n_copies`` the
-    rows with the same text, this one included. ``is_first`` marks one row of
-    each class: the least key, nulls last; among rows that repeat that key, one
-    of them. Null and empty texts are one text, similar to no other.
-    """
+def _classed(df: DataFrame, key: str, text: str, rule: Similarity) -> DataFrame:
+    """Per row of ``df`` its ``id``, text ``key``, ``class``, ``n_links`` and ``copies``."""
     rows = saved(df.select(F.col(key).alias("id"), text_key(F.col(text)).alias("key")).withColumn("row", F.monotonically_increasing_id()), "text_keys")
     texts = df.select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
     bands = saved(texts.mapInPandas(_bands(rule), "band long, key binary"), "bands")
@@ -222,10 +214,38 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", rule
     classes = components(found.where("key != root").select(F.col("key").alias("a"), F.col("root").alias("b")))
 
     rows = rows.join(copies, "key").join(links, "key", "left").join(classes.withColumnRenamed("node", "key"), "key", "left")
-    rows = saved(rows.withColumn("class", F.coalesce("component", "key")), "classes")
-    order = F.struct(F.col("id").isNull().alias("none"), "id", "row")
-    first = rows.groupBy("class").agg(F.min(order).alias("first"))
+    return saved(rows.withColumn("class", F.coalesce("component", "key")), "classes")
+
+
+def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", rule: Similarity = Similarity()) -> DataFrame:
+    """Per row of ``df``: ``key``, ``class_id``, ``n_links``, ``n_copies`` and ``is_first``.
+
+    Rows of one class are linked by chains of pairs that reach the threshold;
+    ``class_id`` is the class's least key, null if all its keys are. ``n_links``
+    counts the other rows whose text differs and is similar, ``n_copies`` the
+    rows with the same text, this one included. ``is_first`` marks one row of
+    each class: the least key, nulls last; among rows that repeat that key, one
+    of them. Null and empty texts are one text, similar to no other.
+    """
+    rows = _classed(df, key, text, rule)
+    first = rows.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key", "row")).alias("first"))
     return rows.join(first, "class").select(
         F.col("id").alias(key), F.col("first.id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.col("copies").alias("n_copies"), (F.col("row") == F.col("first.row")).alias("is_first"),
     )
+
+
+def deduplicated(df: DataFrame, key: str = "doc_id", text: str = "text", rule: Similarity = Similarity()) -> DataFrame:
+    """One row of each class of ``near_duplicates``, with the columns of ``df``.
+
+    It has the class's least key. Of rows that agree in key and text but differ
+    elsewhere, any one stays.
+    """
+    rows = _classed(df, key, text, rule)
+    same = rows.groupBy("class", "id", "key").agg(F.count("*").alias("rows"))
+    first = same.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key", "rows")).alias("first"))
+    kept = broadcast_if_small(saved(first.select("first.id", "first.key", "first.rows"), "kept"))
+    own = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("own"), F.col(key).alias("own_id"), text_key(F.col(text)).alias("own_key"))
+    left = own.join(kept, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key")))
+    repeated = left.where("rows > 1").dropDuplicates(["id", "key"])
+    return left.where("rows = 1").unionAll(repeated).select("own.*")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, near_duplicates, packing, quality, surrogates
-from roadpulse.llm.common import table
+from roadpulse.llm import contamination, language, near_duplicates, packing, quality, surrogates
+from roadpulse.llm.common import held_out, table
 
 #: Key of the surrogates where the session sets none; set your own to keep them unpredictable.
 SURROGATE_KEY = "change-me"
@@ -54,3 +54,10 @@ def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced, and the count of each kind."""
     docs, counts = surrogates.replaced(table(spark, tables_dir, "documents"), surrogate_key(spark))
     return docs.withColumn("n_chars", F.length("text").cast("long")).withColumnRenamed(counts, "replaced")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out(F.col("doc_id")))
+    model = spark.sparkContext.broadcast(language.learned(docs.where("NOT held_out")))
+    return docs.select("doc_id", "held_out", language.predicted(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
