@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, language, near_duplicates, packing, quality, surrogates
+from roadpulse.llm import contamination, language, near_duplicates, packing, quality, surrogates, toxicity
 from roadpulse.llm.common import held_out, table
 
 #: Key of the surrogates where the session sets none; set your own to keep them unpredictable.
@@ -61,3 +61,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out(F.col("doc_id")))
     model = spark.sparkContext.broadcast(language.learned(docs.where("NOT held_out")))
     return docs.select("doc_id", "held_out", language.predicted(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from three quarters of the labelled ones."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(F.col("doc_id")))
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    index = spark.sparkContext.broadcast(toxicity.learned(docs.where("NOT held_out").join(labels, "doc_id")))
+    found = docs.select("doc_id", "held_out", toxicity.scored(F.col("text"), index).alias("s"))
+    return found.select("doc_id", "held_out", "s.score", (F.col("s.score") >= 0.3).cast("int").alias("predicted"), "s.evidence")
