@@ -26,7 +26,7 @@ from roadpulse.llm.common import saved
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
 #: Chunks of text remembered with their ids, per Python worker.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 #: Letters whose lower and composed forms are single characters everywhere.
 _LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
 _WORD = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
