@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, language, near_duplicates, packing, quality, surrogates, toxicity
+from roadpulse.llm import contamination, extraction, language, near_duplicates, packing, quality, repeated_sentences, surrogates, toxicity
 from roadpulse.llm.common import held_out, table
 
 #: Key of the surrogates where the session sets none; set your own to keep them unpredictable.
@@ -70,3 +70,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = spark.sparkContext.broadcast(toxicity.learned(docs.where("NOT held_out").join(labels, "doc_id")))
     found = docs.select("doc_id", "held_out", toxicity.scored(F.col("text"), index).alias("s"))
     return found.select("doc_id", "held_out", "s.score", (F.col("s.score") >= 0.3).cast("int").alias("predicted"), "s.evidence")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages, found = extraction.extracted(table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", F.col(found).alias("text"), F.length(found).cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the sentences that repeat a passage of an earlier one."""
+    return repeated_sentences.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
