@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, extraction, language, near_duplicates, packing, quality, repeated_sentences, surrogates, toxicity
+from roadpulse.llm import contamination, extraction, language, near_duplicates, packing, quality, repeated_sentences, repeated_strings, surrogates, toxicity
 from roadpulse.llm.common import held_out, table
 
 #: Key of the surrogates where the session sets none; set your own to keep them unpredictable.
@@ -81,3 +81,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the sentences that repeat a passage of an earlier one."""
     return repeated_sentences.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document what stays without the 200-byte strings that occur more than once."""
+    return repeated_strings.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("kept")
