@@ -91,10 +91,9 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", leng
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k, t in zip(batch["key"], batch["text"]):
-                gram, first, last, cover = anchors((t or "").encode("utf-8", "surrogatepass"), length)
-                if len(gram):
-                    yield pd.DataFrame({"key": k, "gram": gram, "first": first, "last": last, "cover": cover})
+            found = [anchors((t or "").encode("utf-8", "surrogatepass"), length) for t in batch["text"]]
+            columns = {name: np.concatenate(own) for name, own in zip(("gram", "first", "last", "cover"), zip(*found))}
+            yield pd.DataFrame({"key": np.repeat(batch["key"].to_numpy(), [len(own[0]) for own in found])} | columns)
 
     once = rows.select("key", "text")
     once = once.join(copied, "key", "left_anti").unionAll(once.join(copied, "key", "left_semi").dropDuplicates(["key"]))
