@@ -63,14 +63,18 @@ def repeated_starts(parts: list[bytes], length: int) -> list[np.ndarray]:
     bytes at place i. Sorting places on the buckets at i and at a later offset
     identifies longer strings; buckets of one place are done and drop out.
     """
-    data = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
-    sizes = np.array([len(p) for p in parts])
-    start = np.concatenate([np.arange(a, a + max(0, n - length + 1)) for a, n in zip(np.cumsum(sizes) - sizes, sizes)])
-    bucket, size = data, 1
+    data = np.frombuffer(b"".join(parts) + bytes(7), np.uint8).astype(np.uint64)
+    n, sizes = len(data) - 7, np.array([len(p) for p in parts])
+    start = np.concatenate([np.arange(a, a + max(0, k - length + 1)) for a, k in zip(np.cumsum(sizes) - sizes, sizes)])
+    grams = sum(data[j : j + n] << np.uint64(8 * j) for j in range(8))
+    bucket, size, open_ = np.unique(grams, return_inverse=True)[1], 8, np.arange(n)
     while size < length:
         step = min(size, length - size)
-        pair = bucket[: len(bucket) - step] * (bucket.max() + 1) + bucket[step:]
-        bucket, size = np.unique(pair, return_inverse=True)[1], size + step
+        shared = (np.bincount(bucket[open_])[bucket[open_]] > 1) & (open_ + step < n)
+        bucket[open_[~shared]] = n + open_[~shared]
+        open_ = open_[shared]
+        pair = bucket[open_] * (2 * n) + bucket[open_ + step]
+        bucket[open_], size = np.unique(pair, return_inverse=True)[1], size + step
     count = np.bincount(bucket[start], minlength=1)
     twice = count[bucket[start]] > 1
     return np.split(twice, np.cumsum(np.maximum(0, sizes - length + 1))[:-1])
