@@ -51,9 +51,8 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
 
     A span is ``run`` consecutive sentences or more, of ``words`` words
     together at least. Its first place is in the row with the least key, nulls
-    last, and there the first sentence. Rows that agree in key and text count
-    as copies of one row, and all but one of them lose every repeated span.
-    Null and empty texts have no sentences and give an empty text.
+    last, and there the first sentence. Rows that agree in key and text are one
+    row read twice: they get the same result and don't repeat each other. Null and empty texts have no sentences and give an empty text.
     """
     rows = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     rows = rows.withColumn("key", text_key(F.col("text")))
@@ -70,7 +69,7 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
     first = found.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = found.join(broadcast_if_small(saved(first, "first_spans")), "span").where(place != F.col("first"))
     covered = later.groupBy("id", "key").agg(F.collect_set(F.struct("begin", "end")).alias("repeats"))
-    covered = broadcast_if_small(saved(covered.withColumnsRenamed({"id": "own_id", "key": "own_key"}), "repeats"), 20_000)
+    covered = covered.withColumnsRenamed({"id": "own_id", "key": "own_key"})
 
     @F.pandas_udf("n_sentences long, n_removed long, kept_text string")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
