@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions.text import contains_phrase, name_tokens
 from roadpulse.functions.times import LOOKBACK_MINUTES, lookback_minutes
 
-# A zone list answers with at most this many zone names per request.
-ZONE_LIST_CAP = 500
-
-
 def route_zone_minutes(snapshots: DataFrame) -> DataFrame:
     """Distinct ``(routeNo, event_ts, conzoneName)``; the name may be null."""
     return (
@@ -33,13 +29,13 @@ def zones_on_route(
     route_requests: DataFrame,
     snapshots: DataFrame,
     lookback: int = LOOKBACK_MINUTES,
-    cap: int = ZONE_LIST_CAP,
+    cap: int | None = None,
 ) -> DataFrame:
     """The zones of each request's route at the newest minute with data.
 
     ``route_requests`` has ``request_id, req_ts, code`` (the route code).
     Output: ``request_id, conzoneName, event_ts`` with ``event_ts`` the chosen
-    minute, at most ``cap`` names per request. Requests with no data in the
+    minute, at most ``cap`` names per request if given. Requests with no data in the
     window give no rows.
 
     Every request answered from the same route and minute gets the same zone
@@ -50,13 +46,10 @@ def zones_on_route(
     # A count keeps the distinct above as the shared input of both branches
     # (a plain distinct of it would be planned as a second pass over the data).
     minutes = zones.groupBy("routeNo", "event_ts").agg(F.count(F.lit(1)).alias("_zones")).drop("_zones")
-    by_name = Window.partitionBy("routeNo", "event_ts").orderBy("conzoneName")
-    capped = (
-        zones.where(F.col("conzoneName").isNotNull())
-        .withColumn("_n", F.row_number().over(by_name))
-        .where(F.col("_n") <= cap)
-        .drop("_n")
-    )
+    capped = zones.where(F.col("conzoneName").isNotNull())
+    if cap is not None:
+        by_name = Window.partitionBy("routeNo", "event_ts").orderBy("conzoneName")
+        capped = capped.withColumn("_n", F.row_number().over(by_name)).where(F.col("_n") <= cap).drop("_n")
     wanted = route_requests.where(F.col("code").isNotNull()).select(
         "request_id", F.col("code").alias("routeNo"), F.explode(lookback_minutes(F.col("req_ts"), lookback)).alias("event_ts")
     )

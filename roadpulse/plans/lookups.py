@@ -40,6 +40,10 @@ LOOKUP_COLUMNS = [
 ]
 
 
+#: The lookup pages list at most this many zones of a route.
+ZONE_LIST_CAP = 500
+
+
 def lookup_snapshots(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Decode the messages once into a columnar snapshot table for lookups.
 
@@ -130,7 +134,7 @@ def match_zone_phrase(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zones_on_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones of each route request at the newest minute with data."""
     reqs, snaps = _inputs(spark, tables_dir)
-    return asof.zones_on_route(route_requests_of(reqs), snaps)
+    return asof.zones_on_route(route_requests_of(reqs), snaps, cap=ZONE_LIST_CAP)
 
 
 def zone_status_of(reqs: DataFrame, snaps: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ def sibling_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones of the status hit's route at the newest minute near the request."""
     reqs, snaps = _inputs(spark, tables_dir, materialize=True)
     status = zone_status_of(reqs, snaps)
-    return asof.zones_on_route(status.select("request_id", "req_ts", F.col("routeNo").alias("code")), snaps)
+    return asof.zones_on_route(status.select("request_id", "req_ts", F.col("routeNo").alias("code")), snaps, cap=ZONE_LIST_CAP)
 
 
 def status_card_of(status: DataFrame) -> DataFrame:

@@ -79,15 +79,15 @@ def write_raw_archive(snapshots: DataFrame, root: str) -> None:
 def read_raw_archive(spark: SparkSession, root: str, hours: list[tuple[str, str]] | None = None) -> DataFrame:
     """Read the archive with its explicit schema, pruned to ``hours`` if given."""
     df = spark.read.schema(ARCHIVE_SCHEMA).json(root)
-    return df.where(hour_filter(hours)) if hours else df
+    return df if hours is None else df.where(hour_filter(hours))
 
 
 def hour_filter(hours: list[tuple[str, str]]):
-    """A predicate on ``dt, hh`` that the scan turns into partition pruning."""
-    cond = F.lit(False)
-    for dt, hh in hours:
-        cond = cond | ((F.col("dt") == F.lit(dt)) & (F.col("hh") == F.lit(hh)))
-    return cond
+    """A predicate on ``dt, hh`` that the scan turns into partition pruning; false for no hours.
+
+    One test of the joined keys, so thousands of hours stay a flat predicate.
+    """
+    return F.concat("dt", "hh").isin([dt + hh for dt, hh in hours]) if hours else F.lit(False)
 
 
 # --- speed view: stream-fed snapshots not yet batched ----------------------
