@@ -6,6 +6,8 @@ least hash), so only places around q-grams that occur again can repeat. Their
 surroundings are gathered in buckets by q-gram, and each bucket's suffixes are
 refined: places are sorted on the bucket identifiers of the place itself and of
 a later offset, and the new identifiers serve the next, twice as long, step.
+Strings around a q-gram with more surroundings than one task should hold are
+compared by their hashes instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -133,9 +135,20 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", leng
             out += [(gram, cover, int(a), int(b) - 1 + length) for a, b in zip(edge[::2], edge[1::2])]
         return pd.DataFrame(out, columns=["gram", "cover", "begin", "end"])
 
-    parts = max(1, cut.agg(F.sum(F.length("bytes"))).first()[0] or 0) // _BUCKET_BYTES + 1
-    buckets = different.withColumn("part", F.pmod(F.xxhash64("gram"), F.lit(parts)))
-    found = saved(buckets.groupBy("part").applyInPandas(refine, "gram long, cover long, begin long, end long"), "refined")
+    sizes = saved(cut.groupBy("gram").agg(F.sum(F.length("bytes")).alias("size")), "gram_sizes")
+    crowded = broadcast_if_small(sizes.where(F.col("size") > _BUCKET_BYTES).select("gram"))
+    starts = F.sequence(F.lit(1), F.length("bytes") - length + 1)
+    strings = F.transform(starts, lambda at: F.unhex(F.md5(F.substring("bytes", at, length))))
+    strings = different.join(crowded, "gram", "left_semi").select("gram", "cover", F.posexplode(strings).alias("begin", "string"))
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    # The strings of one run all hold its q-gram, so those that repeat cover one stretch.
+    hashed = strings.join(twice, "string", "left_semi").groupBy("gram", "cover")
+    hashed = hashed.agg(F.min("begin").cast("long").alias("begin"), (F.max("begin") + length).cast("long").alias("end"))
+
+    parts = (sizes.agg(F.sum("size")).first()[0] or 0) // _BUCKET_BYTES + 1
+    buckets = different.join(crowded, "gram", "left_anti").withColumn("part", F.pmod(F.xxhash64("gram"), F.lit(parts)))
+    refined = buckets.groupBy("part").applyInPandas(refine, "gram long, cover long, begin long, end long")
+    found = saved(refined.unionAll(hashed), "refined")
     within = cut.select("key", "gram", "cover", "first").join(found, ["gram", "cover"])
     covered = covered.unionAll(within.select("key", F.col("first") + F.col("begin"), F.col("first") + F.col("end")))
     removed = saved(covered.groupBy(F.col("key").alias("own")).agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "removed")

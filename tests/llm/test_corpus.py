@@ -217,7 +217,9 @@ def test_repeated_sentences_lose_all_but_the_first(spark):
         assert "".join(repeated_sentences.sentences(text)) == (text or "")
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("bucket_bytes", [4_000_000, 300])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(repeated_strings, "_BUCKET_BYTES", bucket_bytes)  # the small one compares nearly all strings by hash
     shared, tail = prose(70, 60), prose(71, 12)
     rows = [(50, prose(72, 50) + shared), (51, shared[40:] + tail), (52, f"é{prose(73, 40)}{shared[:230]}ß{tail}"), (53, prose(74, 80)), (54, "ab" * 300)]
     rows += [(1, None), (2, ""), (4, prose(1, 100)), (4, prose(1, 100)), (5, "x" * 199), (6, "x" * 199)]
