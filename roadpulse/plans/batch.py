@@ -81,6 +81,11 @@ class BatchStore:
         store.write_hour_csv(rows, self.csv_root)
         store.append_ledger(spark, rows.select(*HOUR_COLUMNS), self.ledger_root)
 
+    def commit_empty(self, spark: SparkSession, dt: str, hh: str) -> None:
+        """Commit an hour that has no rows: its old rows go, the ledger lists it."""
+        store.empty_hour(spark, self.table, self.csv_root, dt, hh)
+        store.append_ledger(spark, spark.createDataFrame([(dt, hh)], "dt string, hh string"), self.ledger_root)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.table)
 
@@ -149,7 +154,7 @@ def add_row_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive decoded snapshots as JSON lines per event hour; read them back."""
     root = run_dir(spark, "archive")
-    store.write_raw_archive(snapshots(spark, tables_dir), root)
+    store.write_raw_archive(snapshots(spark, tables_dir), root, one_file=True)
     return store.read_raw_archive(spark, root).select("msg_offset", "conzoneName", "stdHour", "dt", "hh")
 
 
@@ -279,7 +284,7 @@ def write_hour_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the stored batch as one headerless CSV per hour; read it back."""
     use_wall_clock(spark)
     root = run_dir(spark, "csv")
-    store.write_hour_csv(tables.hourly_batch(spark, tables_dir), root)
+    store.write_hour_csv(tables.hourly_batch(spark, tables_dir), root, one_file=True)
     return store.read_hour_csv(spark, root).select(
         "idx", "conzoneName", "routeNo", "stdHour", "speed", "timeAvg", "dt", "hh"
     )

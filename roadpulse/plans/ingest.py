@@ -18,7 +18,7 @@ from roadpulse.functions.times import audit_timestamp, date_key, event_time, hou
 from roadpulse.operators import merge
 from roadpulse.operators.ranking import top_k_with_ties
 from roadpulse.session import run_dir
-from roadpulse.sources import feed, store, tables
+from roadpulse.sources import feed, tables
 from roadpulse.sources.schemas import MEASURES, SENTINEL_MEASURES
 
 SNAPSHOT_COLUMNS = [
@@ -193,13 +193,12 @@ def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
     """Run the ingest job over ``polls`` and write its three outputs.
 
     ``archive/``: the typed snapshots as JSON lines under ``dt``, ``hh`` of
-    the event time and ``poll_id`` (one file per poll in each hour folder).
-    ``messages/``: one JSON message per merged snapshot (the 13 feed fields
-    as text plus ``poll_id`` and ``first_pos``), under ``poll_id``. Both are
-    overwritten per poll, so rerunning a poll, or landing it again, replaces
-    its rows instead of adding copies. ``audit/``: a log with one file per
-    run under ``run=<run_id>`` and one row per poll, written last; rewriting
-    a run replaces its file, and ``read_audit`` keeps each poll's newest row.
+    the event time and the run. ``messages/``: one JSON message per merged
+    snapshot (the 13 feed fields as text plus ``poll_id`` and ``first_pos``)
+    under the run. ``audit/``: one row per poll under the run, written last.
+    Rewriting a run replaces its files. The readers below keep each poll's
+    newest run in the audit, so rerunning a poll, or landing it again, replaces
+    its rows instead of adding copies.
     """
     paths = {k: f"{out_root}/{k}" for k in ("audit", "archive", "messages")}
     # Step counts gathered while the merge runs, without extra jobs.
@@ -214,13 +213,13 @@ def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
         archived = typed.select(*SNAPSHOT_COLUMNS).withColumn("dt", date_key(F.col("event_ts"))).withColumn(
             "hh", hour_key(F.col("event_ts"))
         )
-        _write_by(archived, ["dt", "hh", "poll_id"]).json(paths["archive"])
-        messages = feed.encode_messages(merged, extra=["poll_id", "first_pos"]).select("poll_id", "value")
-        _write_by(messages, ["poll_id"]).text(paths["messages"])
+        _write_by(archived.withColumn("run", F.lit(run_id)), ["dt", "hh", "run"]).json(paths["archive"])
+        messages = feed.encode_messages(merged, extra=["poll_id", "first_pos"]).select("value", F.lit(run_id).alias("run"))
+        _write_by(messages, ["run"]).text(paths["messages"])
     finally:
         merged.unpersist()
     audit = poll_audit_of(polls).withColumn("audited_at", F.current_timestamp()).withColumn("run", F.lit(run_id))
-    _write_by(audit.coalesce(1), ["run"]).parquet(paths["audit"])
+    _write_by(audit, ["run"]).parquet(paths["audit"])
     paths["counts"] = {"readings_listed": listed.get.get("n", 0), "readings_kept": kept.get.get("n", 0)}
     return paths
 
@@ -238,7 +237,7 @@ def read_audit(spark: SparkSession, root: str) -> DataFrame:
 def _write_by(df: DataFrame, parts: list[str]):
     """A writer replacing exactly the ``parts`` partitions present in ``df``."""
     return (
-        store.by_partition_value(df, parts)
+        df.hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -251,8 +250,8 @@ def ingest_archive_schema():
     fields = []
     for c in SNAPSHOT_COLUMNS:
         if c == "poll_id":
-            continue
-        if c in MEASURES or c == "first_pos":
+            fields.append(T.StructField(c, T.LongType()))
+        elif c in MEASURES or c == "first_pos":
             fields.append(T.StructField(c, T.IntegerType()))
         elif c == "event_ts":
             fields.append(T.StructField(c, T.TimestampType()))
@@ -261,22 +260,35 @@ def ingest_archive_schema():
     fields += [
         T.StructField("dt", T.StringType()),
         T.StructField("hh", T.StringType()),
-        T.StructField("poll_id", T.LongType()),
+        T.StructField("run", T.StringType()),
     ]
     return T.StructType(fields)
 
 
-def read_ingest_archive(spark: SparkSession, root: str) -> DataFrame:
+def _of_newest_run(rows: DataFrame, out_root: str) -> DataFrame:
+    """The rows that each poll's newest run wrote."""
+    newest = read_audit(rows.sparkSession, f"{out_root}/audit").select("poll_id", "run")
+    return rows.join(newest, ["poll_id", "run"], "left_semi")
+
+
+def read_ingest_archive(spark: SparkSession, out_root: str) -> DataFrame:
     """Typed snapshots back from the ingest archive, with their explicit schema."""
-    return spark.read.schema(ingest_archive_schema()).json(root)
+    return _of_newest_run(spark.read.schema(ingest_archive_schema()).json(f"{out_root}/archive"), out_root)
+
+
+def read_ingest_messages(spark: SparkSession, out_root: str) -> DataFrame:
+    """The published messages back: ``poll_id`` and the JSON ``value``."""
+    rows = spark.read.schema("value string, run string").text(f"{out_root}/messages")
+    rows = rows.withColumn("poll_id", F.get_json_object("value", "$.poll_id").cast("long"))
+    return _of_newest_run(rows, out_root).select("poll_id", "value")
 
 
 def ingest_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ingest job; returns the archived snapshots read back."""
     polls = _polls(spark, tables_dir)
     root = run_dir(spark, "ingest")
-    paths = run_ingest(polls, root, run_id=root.rsplit("/", 1)[-1])
-    return read_ingest_archive(spark, paths["archive"]).select(*SNAPSHOT_COLUMNS)
+    run_ingest(polls, root, run_id=root.rsplit("/", 1)[-1])
+    return read_ingest_archive(spark, root).select(*SNAPSHOT_COLUMNS)
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,10 +297,10 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge.merge_cameras(valid_readings(polls))
     out = run_dir(spark, "messages")
     msgs = feed.encode_messages(merged, extra=["poll_id", "first_pos"])
-    _write_by(msgs.select("poll_id", "value"), ["poll_id"]).text(out)
-    back = spark.read.schema("value string, poll_id bigint").text(out)
-    return back.select(
-        "poll_id", F.get_json_object("value", "$.conzoneName").alias("conzoneName"), "value"
+    msgs.select("value").write.text(out)
+    return spark.read.text(out).select(
+        F.get_json_object("value", "$.poll_id").cast("long").alias("poll_id"),
+        F.get_json_object("value", "$.conzoneName").alias("conzoneName"), "value"
     )
 
 

@@ -1,29 +1,34 @@
 """Decoding of landed poll responses and of snapshot messages.
 
-Both arrive as JSON text. They are parsed once with an explicit schema; a
-``_corrupt_record`` field tells a body Spark could not read as a JSON object
-apart from a valid object whose fields are null.
+Both arrive as JSON text. They are parsed once with an explicit schema, as the
+only element of an array: text that is not exactly one JSON object gives no
+array, or one of another length.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions.times import date_key, event_time, hour_key
 from roadpulse.sources.schemas import (
-    CORRUPT_FIELD,
     ENVELOPE_SCHEMA,
     FEED_FIELDS,
     MESSAGE_SCHEMA,
 )
 
 SUCCESS = "SUCCESS"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+def _objects(text: Column, schema: T.StructType) -> Column:
+    """The JSON objects that ``text`` lists; exactly one if it is a valid object."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+
+
+def _is_object(objects: Column) -> Column:
+    return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False))
 
 
 def _parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -49,12 +54,12 @@ def parse_envelopes(polls: DataFrame) -> DataFrame:
     length; 0 when absent or empty, null when the body is not valid JSON).
     Other columns of ``polls`` are kept.
     """
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    env = _objects(F.col("body"), ENVELOPE_SCHEMA)
     return (
         _parse_once(polls, env, "_env")
         .withColumn("parsed", _is_object(F.col("_env")))
-        .withColumn("code", F.when(F.col("parsed"), F.col("_env.code")))
-        .withColumn("list", F.when(F.col("parsed"), F.col("_env.list")))
+        .withColumn("code", F.when(F.col("parsed"), F.col("_env")[0]["code"]))
+        .withColumn("list", F.when(F.col("parsed"), F.col("_env")[0]["list"]))
         .withColumn(
             "n_readings",
             F.when(F.col("parsed"), F.coalesce(F.size("list"), F.lit(0))).cast("int"),
@@ -86,18 +91,22 @@ def explode_readings(envelopes: DataFrame, keep: list[str] | None = None) -> Dat
 
 
 def readings_from_polls(polls: DataFrame) -> DataFrame:
-    """Camera readings of the distinct, successful, parsable polls."""
-    return explode_readings(filter_success(parse_envelopes(distinct_polls(polls))))
+    """Camera readings of the distinct, successful, parsable polls.
+
+    Copies of a poll are removed after parsing, so no body is shuffled.
+    """
+    successful = filter_success(parse_envelopes(polls)).select("poll_id", "list")
+    return explode_readings(distinct_polls(successful))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse each message value; adds ``is_object`` and the 13 fields as text."""
-    parsed = F.from_json(F.col("value"), MESSAGE_SCHEMA, _JSON_OPTIONS)
+    parsed = _objects(F.col("value"), MESSAGE_SCHEMA)
     out = _parse_once(messages, parsed, "_m").withColumn("is_object", _is_object(F.col("_m")))
     return out.select(
         *messages.columns,
         "is_object",
-        *[F.when(F.col("is_object"), F.col("_m")[f]).alias(f) for f in FEED_FIELDS],
+        *[F.when(F.col("is_object"), F.col("_m")[0][f]).alias(f) for f in FEED_FIELDS],
     )
 
 

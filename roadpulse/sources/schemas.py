@@ -56,9 +56,6 @@ BATCH_FIELDS = [
 BATCH_COLUMNS = ["idx", *BATCH_FIELDS]
 HOUR_COLUMNS = ["dt", "hh"]
 
-# Name of the field that receives a body Spark could not parse as JSON.
-CORRUPT_FIELD = "_corrupt_record"
-
 READING_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
 
 # A landed poll response: status code plus the list of camera readings.
@@ -66,12 +63,11 @@ ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("code", T.StringType()),
         T.StructField("list", T.ArrayType(READING_SCHEMA)),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 
 # One topic message: a merged zone snapshot with the 13 fields as text.
-MESSAGE_SCHEMA = T.StructType([*READING_SCHEMA.fields, T.StructField(CORRUPT_FIELD, T.StringType())])
+MESSAGE_SCHEMA = READING_SCHEMA
 
 BATCH_SCHEMA = T.StructType(
     [T.StructField("idx", T.LongType())]

@@ -35,11 +35,11 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
-def _hour_writer(df: DataFrame, extra_partitions: list[str] | None = None, one_file: bool = True):
+def _hour_writer(df: DataFrame, extra_partitions: list[str] | None = None, one_file: bool = False):
     """A writer that overwrites only the hours present in ``df``.
 
-    With ``one_file`` each hour goes to one task and so one file, the layout
-    of the archive and the CSV export. Otherwise the rows are rebalanced on
+    With ``one_file`` each hour goes to one task and so one file, for readers
+    that expect just one. Otherwise the rows are rebalanced on
     the hour: adaptive execution keeps small hours together and splits a
     large hour across tasks, so no single task writes an outsized hour.
     """
@@ -62,18 +62,18 @@ def by_partition_value(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.repartition(n, *[F.col(c) for c in cols])
 
 
-# --- raw archive: JSON lines of snapshots, one file per event hour ---------
+# --- raw archive: JSON lines of snapshots per event hour -------------------
 
 
-def write_raw_archive(snapshots: DataFrame, root: str) -> None:
+def write_raw_archive(snapshots: DataFrame, root: str, one_file: bool = False) -> None:
     """Store snapshots as JSON lines under ``dt=…/hh=…`` folders.
 
     Keeps ``msg_offset`` and the 13 feed fields. Each hour written is
     replaced as a whole, so writing the same input twice leaves the archive
-    unchanged.
+    unchanged. A large hour is spread over several files unless ``one_file``.
     """
     cols = ["msg_offset", *FEED_FIELDS, *HOUR_COLUMNS]
-    _hour_writer(snapshots.select(*cols)).json(root)
+    _hour_writer(snapshots.select(*cols), one_file=one_file).json(root)
 
 
 def read_raw_archive(spark: SparkSession, root: str, hours: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def write_speed_view(snapshots: DataFrame, root: str, batch_id: int) -> None:
     """
     cols = [f.name for f in SPEED_VIEW_SCHEMA.fields if f.name not in ("batch_id", "dt", "hh")]
     df = snapshots.select(*cols, F.lit(batch_id).cast("long").alias("batch_id"), *HOUR_COLUMNS)
-    _hour_writer(df, ["batch_id"], one_file=False).parquet(root)
+    _hour_writer(df, ["batch_id"]).parquet(root)
 
 
 def read_speed_view(spark: SparkSession, root: str) -> DataFrame:
@@ -130,14 +130,38 @@ def write_hour_table(batch: DataFrame, table: str) -> None:
     rows.write.insertInto(table, overwrite=True)
 
 
-def write_hour_csv(batch: DataFrame, root: str) -> None:
-    """Export each batch hour as one headerless UTF-8 CSV file under its folders."""
-    _hour_writer(batch.select(*BATCH_COLUMNS, *HOUR_COLUMNS)).options(**CSV_OPTIONS).csv(root)
+# Line breaks inside a text are written as these codes, and the percent sign
+# that starts a code as its own, so that every line of the export is one row.
+_LINE_CODES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
+def _recoded(df: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
+    texts = {f.name: F.col(f.name) for f in BATCH_SCHEMA.fields if f.dataType.simpleString() == "string" and f.name not in HOUR_COLUMNS}
+    for old, new in codes:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return df.withColumns(texts)
+
+
+def write_hour_csv(batch: DataFrame, root: str, one_file: bool = False) -> None:
+    """Export each batch hour as headerless UTF-8 CSV under its folders.
+
+    A large hour is spread over several files unless ``one_file``.
+    """
+    rows = _recoded(batch.select(*BATCH_COLUMNS, *HOUR_COLUMNS), _LINE_CODES)
+    _hour_writer(rows, one_file=one_file).options(**CSV_OPTIONS).csv(root)
+
+
+def empty_hour(spark: SparkSession, table: str, csv_root: str, dt: str, hh: str) -> None:
+    """Replace one hour of the batch table and of its CSV export by no rows."""
+    none = spark.createDataFrame([], BATCH_SCHEMA).drop(*HOUR_COLUMNS)
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION (dt='{dt}', hh='{hh}') SELECT * FROM {{none}}", none=none)
+    none.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{csv_root}/dt={dt}/hh={hh}")
 
 
 def read_hour_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read the CSV export back with the batch schema (codes stay text)."""
-    return spark.read.schema(BATCH_SCHEMA).options(**CSV_READ_OPTIONS).csv(root)
+    rows = spark.read.schema(BATCH_SCHEMA).options(**CSV_READ_OPTIONS).csv(root)
+    return _recoded(rows, [(code, text) for text, code in reversed(_LINE_CODES)])
 
 
 # --- ledger of committed hours -------------------------------------------

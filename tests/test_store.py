@@ -25,6 +25,7 @@ def batch_frame(spark, rows):
 ROWS = [
     ("A, \"quoted\" IC", "0010", "20260302", "14"),
     ("trailing blank ", "0100", "20260302", "14"),
+    ("two\nlines\r\n100%0A", "0100", "20260302", "14"),
     ("", "0010", "20260302", "15"),
     (None, None, "20260302", "15"),
     ("솔빛IC-달누리IC", "0500", "20260303", "09"),
@@ -34,7 +35,7 @@ ROWS = [
 def test_csv_round_trip_and_one_file_per_hour(spark, scratch_dir):
     root = f"{scratch_dir}/csv-{uuid.uuid4().hex}"
     df = batch_frame(spark, ROWS)
-    store.write_hour_csv(df, root)
+    store.write_hour_csv(df, root, one_file=True)
     back = store.read_hour_csv(spark, root)
     assert sorted(back.collect()) == sorted(df.collect())
     for dt, hh in [("20260302", "14"), ("20260302", "15"), ("20260303", "09")]:
@@ -54,7 +55,21 @@ def test_table_overwrites_one_hour_only(spark, scratch_dir):
     store.write_hour_table(df, name)
     store.write_hour_table(df.where(F.col("hh") == "14"), name)
     got = spark.table(name).groupBy("dt", "hh").count().collect()
-    assert sorted((r["dt"], r["hh"], r["count"]) for r in got) == [("20260302", "14", 2), ("20260302", "15", 2), ("20260303", "09", 1)]
+    assert sorted((r["dt"], r["hh"], r["count"]) for r in got) == [("20260302", "14", 3), ("20260302", "15", 2), ("20260303", "09", 1)]
+
+
+def test_rerun_of_an_hour_without_snapshots_empties_it(spark, scratch_dir):
+    from roadpulse.plans import handoff
+    from roadpulse.plans.batch import BatchStore
+
+    root = f"{scratch_dir}/rerun-{uuid.uuid4().hex}"
+    bstore = BatchStore.at(spark, root, f"rerun_{uuid.uuid4().hex}")
+    bstore.commit(batch_frame(spark, ROWS))
+    none = spark.createDataFrame([], "dt string, hh string, stdDate string")
+    left = handoff.rerun_hour(none, bstore, "20260302", "14").collect()
+    assert sorted(tuple(r) for r in left) == [("20260302", "15", 2), ("20260303", "09", 1)]
+    assert store.read_hour_csv(spark, bstore.csv_root).count() == 3
+    assert store.read_ledger(spark, bstore.ledger_root).where("hh = '14'").count() == 2
 
 
 def test_archive_rewrite_is_idempotent(spark, scratch_dir):
