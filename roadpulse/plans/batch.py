@@ -41,18 +41,19 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.snapshots_from_messages(_messages(spark, tables_dir))
 
 
-def batch_rows(snaps: DataFrame, work_dir: str | None = None) -> DataFrame:
+def batch_rows(snaps: DataFrame, work_dir: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Snapshots as batch rows: measures as BIGINT and ``idx`` per hour.
 
     ``idx`` runs 0..n-1 within each ``(dt, hh)`` in the order of
     ``stdDate, stdHour, conzoneName`` and then the remaining batch columns,
-    nulls first.
+    nulls first. Columns named in ``keep`` stay.
     """
-    typed = merge.type_measures(snaps.select(*FEED_FIELDS, *HOUR_COLUMNS), as_type="long")
+    keep = keep or []
+    typed = merge.type_measures(snaps.select(*keep, *FEED_FIELDS, *HOUR_COLUMNS), as_type="long")
     rest = [c for c in BATCH_FIELDS if c not in INDEX_LEAD]
     order = [F.col(c).asc_nulls_first() for c in INDEX_LEAD + rest]
     indexed = add_row_index(typed, HOUR_COLUMNS, order, work_dir=work_dir)
-    return indexed.select(*BATCH_COLUMNS, *HOUR_COLUMNS)
+    return indexed.select(*BATCH_COLUMNS, *keep, *HOUR_COLUMNS)
 
 
 @dataclass
@@ -65,9 +66,9 @@ class BatchStore:
     ledger_root: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, table: str) -> BatchStore:
+    def at(cls, spark: SparkSession, root: str, table: str, extra: str = "") -> BatchStore:
         s = cls(table, f"{root}/table", f"{root}/csv", f"{root}/ledger")
-        store.create_batch_table(spark, s.table, s.table_path)
+        store.create_batch_table(spark, s.table, s.table_path, extra)
         return s
 
     def commit(self, rows: DataFrame) -> None:
@@ -169,11 +170,9 @@ def read_raw_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_speed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write decoded snapshots into the speed view (twice: a replay adds nothing)."""
+    """Write decoded snapshots into the speed view and read it back."""
     root = run_dir(spark, "speed_view")
-    snaps = snapshots(spark, tables_dir)
-    store.write_speed_view(snaps, root, batch_id=0)
-    store.write_speed_view(snaps, root, batch_id=0)
+    store.write_speed_view(snapshots(spark, tables_dir), root, batch_id=0)
     return store.read_speed_view(spark, root).select("msg_offset", "conzoneName", "routeNo", "event_ts", "dt", "hh")
 
 
@@ -280,6 +279,31 @@ def consolidate_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repaired(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch with each snapshot once, in the hour it was measured, and the snapshots without a valid time.
+
+    Rows that agree in all but ``idx, dt, hh`` are one snapshot, redelivered or
+    filed by arrival.
+    """
+    snaps = batch.select(*BATCH_FIELDS).distinct().withColumn("_ts", times.event_time(F.col("stdDate"), F.col("stdHour")))
+    timed = snaps.where(F.col("_ts").isNotNull())
+    timed = timed.select(*BATCH_FIELDS, times.date_key(F.col("_ts")).alias("dt"), times.hour_key(F.col("_ts")).alias("hh"))
+    order = [F.col(c).asc_nulls_first() for c in INDEX_LEAD + [c for c in BATCH_FIELDS if c not in INDEX_LEAD]]
+    return add_row_index(timed, HOUR_COLUMNS, order), snaps.where(F.col("_ts").isNull()).drop("_ts")
+
+
+def repair_batch_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the repaired batches to a new table, rows without a time beside it."""
+    use_wall_clock(spark)
+    root = run_dir(spark, "repaired")
+    name = f"batch_repaired_{root.rsplit('/', 1)[-1]}"
+    store.create_batch_table(spark, name, f"{root}/table")
+    rows, untimed = repaired(tables.hourly_batch(spark, tables_dir))
+    store.write_hour_table(rows, name)
+    untimed.write.parquet(f"{root}/untimed")
+    return spark.table(name)
+
+
 def write_hour_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the stored batch as one headerless CSV per hour; read it back."""
     use_wall_clock(spark)

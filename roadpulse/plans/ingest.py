@@ -55,18 +55,24 @@ def typed_snapshots(polls: DataFrame) -> DataFrame:
     return typed.withColumn("event_ts", event_time(F.col("stdDate"), F.col("stdHour"))).select(*SNAPSHOT_COLUMNS)
 
 
+def polls_with_outcome(polls: DataFrame) -> DataFrame:
+    """Each landing's ``poll_id, polled_at, n_readings`` and whether it succeeded (``ok``)."""
+    env = feed.parse_envelopes(polls)
+    ok = F.coalesce(F.col("parsed") & (F.col("code") == F.lit(feed.SUCCESS)), F.lit(False))
+    return env.select("poll_id", "polled_at", "n_readings", ok.alias("ok"))
+
+
 def poll_audit_of(polls: DataFrame) -> DataFrame:
     """SUCCESS or ERROR per distinct poll, with its clock label and counts."""
-    landings = polls.groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("landings"), F.first("polled_at").alias("polled_at"), F.first("body").alias("body")
+    # Bodies are parsed first, so that only their counts are shuffled.
+    landings = polls_with_outcome(polls).groupBy("poll_id").agg(
+        F.count(F.lit(1)).alias("landings"), *[F.first(c).alias(c) for c in ("polled_at", "ok", "n_readings")]
     )
-    env = feed.parse_envelopes(landings)
-    ok = env["parsed"] & (env["code"] == F.lit(feed.SUCCESS))
-    return env.select(
+    return landings.select(
         "poll_id",
         audit_timestamp(F.col("polled_at")).alias("polled_label"),
-        F.when(ok, F.lit("SUCCESS")).otherwise(F.lit("ERROR")).alias("status"),
-        F.when(ok, F.col("n_readings")).otherwise(F.lit(0)).cast("int").alias("n_readings"),
+        F.when(F.col("ok"), F.lit("SUCCESS")).otherwise(F.lit("ERROR")).alias("status"),
+        F.when(F.col("ok"), F.col("n_readings")).otherwise(F.lit(0)).cast("int").alias("n_readings"),
         F.col("landings").cast("long"),
     )
 
@@ -76,14 +82,14 @@ def poll_audit_of(polls: DataFrame) -> DataFrame:
 
 def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status code, reading count and JSON validity of each distinct poll."""
-    env = feed.parse_envelopes(feed.distinct_polls(_polls(spark, tables_dir)))
-    return env.select("poll_id", "polled_at", "code", "n_readings", "parsed")
+    env = feed.parse_envelopes(_polls(spark, tables_dir))
+    return feed.distinct_polls(env.select("poll_id", "polled_at", "code", "n_readings", "parsed"))
 
 
 def filter_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct polls whose body parsed with code exactly SUCCESS."""
-    env = feed.parse_envelopes(feed.distinct_polls(_polls(spark, tables_dir)))
-    return feed.filter_success(env).select("poll_id", "polled_at", "n_readings")
+    env = feed.parse_envelopes(_polls(spark, tables_dir))
+    return feed.distinct_polls(feed.filter_success(env).select("poll_id", "polled_at", "n_readings"))
 
 
 def explode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +159,7 @@ def ingest_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Computed on each poll's reading array in place, without exploding it or
     shuffling readings.
     """
-    env = feed.filter_success(feed.parse_envelopes(feed.distinct_polls(_polls(spark, tables_dir))))
+    env = feed.filter_success(feed.parse_envelopes(_polls(spark, tables_dir)))
 
     def _valid(r):
         cond = F.lit(True)
@@ -162,12 +168,13 @@ def ingest_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return cond
 
     valid = F.filter(F.coalesce(F.col("list"), F.array()), _valid)
-    return env.select(
+    counts = env.select(
         "poll_id",
         F.col("n_readings").cast("int").alias("n_listed"),
         F.size(valid).cast("int").alias("n_valid"),
         F.size(F.array_distinct(F.transform(valid, lambda r: r["conzoneName"]))).cast("int").alias("n_zones"),
     )
+    return feed.distinct_polls(counts)
 
 
 def _fastest(snapshots: DataFrame) -> DataFrame:
@@ -326,7 +333,7 @@ def stale_camera_readings_of(polls: DataFrame) -> DataFrame:
     largest lag of a stale reading. One aggregation per route code after the
     poll dedup, combined partially before its shuffle.
     """
-    readings = feed.explode_readings(feed.filter_success(feed.parse_envelopes(feed.distinct_polls(polls))), ["polled_at"])
+    readings = feed.readings_from_polls(polls, ["polled_at"])
     ts = event_time(F.col("stdDate"), F.col("stdHour"))
     slot = poll_slot(F.col("polled_at"))
     lag = (F.unix_seconds(slot) - F.unix_seconds(ts)) / F.lit(60)
@@ -341,6 +348,39 @@ def stale_camera_readings_of(polls: DataFrame) -> DataFrame:
     return per_route.withColumn("stale_share", F.col("n_stale") / F.col("n_readings"))
 
 
+def cadence_of(polls: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per endpoint and polled hour, the 5-minute slots with and without a successful poll.
+
+    ``endpoints`` names each poll's endpoint. Every endpoint has a row for every
+    hour in which the feed was polled at all, so a silent endpoint shows up.
+    """
+    hour, slot = F.date_trunc("hour", "polled_at"), poll_slot(F.col("polled_at"))
+    outcomes = feed.distinct_polls(polls_with_outcome(polls)).select("poll_id", hour.alias("hour"), slot.alias("slot"), "ok")
+    counts = outcomes.join(endpoints, "poll_id").groupBy("endpoint_id", "hour").agg(
+        F.count(F.lit(1)).alias("n_polls"),
+        F.count_if("ok").alias("n_success"),
+        F.collect_set(F.when(F.col("ok"), F.col("slot"))).alias("_covered"),  # at most 12
+    )
+    # The report is this grid; the hours are as many as the time covered has.
+    hours = polls.select(hour.alias("hour")).distinct()
+    grid = endpoints.select("endpoint_id").distinct().crossJoin(F.broadcast(hours))
+    slots = F.sequence("hour", F.col("hour") + F.expr("INTERVAL 55 MINUTES"), F.expr("INTERVAL 5 MINUTES"))
+    covered = F.coalesce("_covered", F.array().cast("array<timestamp>"))
+    return grid.join(counts, ["endpoint_id", "hour"], "left").select(
+        "endpoint_id",
+        "hour",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_polls", "n_success")],
+        F.size(covered).cast("long").alias("n_covered"),
+        (F.size(slots) - F.size(covered)).cast("long").alias("n_missed"),
+        F.array_except(slots, covered).alias("missed_slots"),
+    )
+
+
+def poll_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each regional endpoint kept to the 5-minute schedule, hour by hour."""
+    return cadence_of(_polls(spark, tables_dir), tables.poll_endpoints(spark, tables_dir))
+
+
 def stale_camera_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per route code that report an older slot than their poll."""
     use_wall_clock(spark)

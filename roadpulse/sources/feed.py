@@ -90,13 +90,14 @@ def explode_readings(envelopes: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
-def readings_from_polls(polls: DataFrame) -> DataFrame:
+def readings_from_polls(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Camera readings of the distinct, successful, parsable polls.
 
-    Copies of a poll are removed after parsing, so no body is shuffled.
+    Copies of a poll are removed after parsing, so no body is shuffled. The
+    polls' columns named in ``keep`` stay.
     """
-    successful = filter_success(parse_envelopes(polls)).select("poll_id", "list")
-    return explode_readings(distinct_polls(successful))
+    successful = filter_success(parse_envelopes(polls)).select("poll_id", *(keep or []), "list")
+    return explode_readings(distinct_polls(successful), keep)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

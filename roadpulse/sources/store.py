@@ -8,8 +8,10 @@ replayed write changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.sources.schemas import (
     ARCHIVE_SCHEMA,
@@ -111,22 +113,39 @@ def read_speed_view(spark: SparkSession, root: str) -> DataFrame:
 # --- hourly batch: a partitioned catalog table plus a CSV export ----------
 
 
-def create_batch_table(spark: SparkSession, table: str, location: str) -> None:
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet rows under ``path``; none if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def create_batch_table(spark: SparkSession, table: str, location: str, extra: str = "") -> None:
     """Create the partitioned batch table once, set up for per-hour overwrite.
 
+    ``extra`` declares columns beyond the batch's own (``"poll_id bigint"``).
+    Hours that an earlier session wrote to ``location`` are found again.
+
     The overwrite mode is a table option: ``insertInto`` ignores the writer
     option and would otherwise replace every hour of the table.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BATCH_SCHEMA.fields)
+    if spark.catalog.tableExists(table):
+        return
+    cols = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in BATCH_SCHEMA.fields] + ([extra] if extra else []))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
         f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (dt, hh) LOCATION '{location}'"
     )
+    if not read_or_empty(spark, location, BATCH_SCHEMA).isEmpty():
+        spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
 def write_hour_table(batch: DataFrame, table: str) -> None:
     """Overwrite the hours present in ``batch`` in the batch table."""
-    rows = batch.select(*BATCH_COLUMNS, *HOUR_COLUMNS).hint("rebalance", *HOUR_COLUMNS)
+    rows = batch.select(*batch.sparkSession.table(table).columns).hint("rebalance", *HOUR_COLUMNS)
     rows.write.insertInto(table, overwrite=True)
 
 
@@ -174,4 +193,4 @@ def append_ledger(spark: SparkSession, hours: DataFrame, root: str) -> None:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).parquet(root)
+    return read_or_empty(spark, root, LEDGER_SCHEMA)

@@ -15,6 +15,11 @@ def feed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_polls")
 
 
+def poll_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional endpoint that answered each poll: ``poll_id, endpoint_id``."""
+    return read_table(spark, tables_dir, "poll_endpoints")
+
+
 def traffic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot topic: ``msg_offset, topic_partition, arrived_at, value``."""
     return read_table(spark, tables_dir, "traffic_messages")
