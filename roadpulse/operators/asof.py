@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.text import contains_phrase, name_tokens
 from roadpulse.functions.times import LOOKBACK_MINUTES, lookback_minutes
 
+
 def route_zone_minutes(snapshots: DataFrame) -> DataFrame:
     """Distinct ``(routeNo, event_ts, conzoneName)``; the name may be null."""
     return (
@@ -150,9 +151,18 @@ def zone_status(
     name, then the smallest ``msg_offset``. Output: ``request_id, req_ts,
     phrase, msg_offset, conzoneName, event_ts`` and the other ``fields`` of
     the snapshot.
+
+    Requests for the same phrase in the same minute have the same answer, so
+    each such question is looked up once, however often it is asked.
     """
     fields = fields or STATUS_FIELDS
-    hits = phrase_hits(phrase_requests, first_snapshot_per_zone_minute(snapshots, fields), lookback, fields)
+    asked = phrase_requests.select("request_id", "req_ts", "phrase", F.date_trunc("minute", "req_ts").alias("_minute"))
+    questions = asked.where(F.col("phrase").isNotNull() & F.col("_minute").isNotNull()).select("phrase", "_minute").distinct()
+    # Snapshots of minutes that no request may be answered from are left out early.
+    minutes = questions.select(F.explode(lookback_minutes(F.col("_minute"), lookback)).alias("event_ts")).distinct()
+    snapshots = snapshots.join(minutes, "event_ts", "left_semi")
+    questions = questions.select(F.struct("phrase", "_minute").alias("request_id"), F.col("_minute").alias("req_ts"), "phrase")
+    hits = phrase_hits(questions, first_snapshot_per_zone_minute(snapshots, fields), lookback, fields)
     order_key = F.struct(
         (-F.unix_micros("event_ts")).alias("k0"),
         F.col("n_tokens").alias("k1"),
@@ -160,10 +170,11 @@ def zone_status(
         F.col("msg_offset").alias("k3"),
     )
     best = hits.groupBy("request_id").agg(
-        F.min_by(F.struct("req_ts", "phrase", "conzoneName", "event_ts", *fields), order_key).alias("_best")
+        F.min_by(F.struct("conzoneName", "event_ts", *fields), order_key).alias("_best")
     )
-    lead = ["req_ts", "phrase", "msg_offset", "conzoneName", "event_ts"]
-    return best.select("request_id", *[f"_best.{f}" for f in lead + [f for f in fields if f not in lead]])
+    lead = ["msg_offset", "conzoneName", "event_ts"]
+    answers = best.select("request_id.*", *[f"_best.{f}" for f in lead + [f for f in fields if f not in lead]])
+    return asked.join(answers, ["phrase", "_minute"]).select("request_id", "req_ts", *[c for c in answers.columns if c != "_minute"])
 
 
 def latest_status(snapshots: DataFrame, fields: list[str]) -> DataFrame:

@@ -33,8 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs.
 
     Taken from ``spark.checkpoint.dir``. Where the session names none, the
-    catalog's warehouse folder (shared storage on a cluster) is used and
-    registered as the checkpoint folder.
+    catalog's warehouse folder is used and registered as the checkpoint folder,
+    unless it is a folder of one machine of a cluster.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
             folder = None
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {warehouse} is local to each machine")
         folder = warehouse.rstrip("/") + "/_roadpulse_shared"
         try:
             spark.sparkContext.setCheckpointDir(folder)

@@ -141,3 +141,11 @@ def test_freshness_per_zone(spark):
     assert got["X"]["max_lag_minutes"] == 25.0
     assert got["X"]["n_beyond_lookback"] == 1
     assert got["Y"]["n_beyond_lookback"] == 0
+
+
+def test_a_question_asked_often_is_answered_for_each_request(spark):
+    s = snaps(spark, [("0010", "X", datetime(2026, 3, 2, 14, 20)), ("0010", "Y", datetime(2026, 3, 2, 14, 25))])
+    at = datetime(2026, 3, 2, 14, 26)
+    asked = [(i, at + timedelta(seconds=i), "x") for i in range(50)] + [(50, at, None), (51, at, "z"), (52, at, "y"), (53, None, "x")]
+    status = asof.zone_status(spark.createDataFrame(asked, "request_id bigint, req_ts timestamp, phrase string"), s).collect()
+    assert sorted((r["request_id"], r["req_ts"], r["conzoneName"]) for r in status) == [(i, at + timedelta(seconds=i), "X") for i in range(50)] + [(52, at, "Y")]
