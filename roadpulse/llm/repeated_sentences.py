@@ -1,8 +1,8 @@
 """Sentences that repeat earlier ones, across all texts.
 
-Every run of several consecutive sentences is hashed. Runs are joined on their
-hashes; of each run, only the first place in the corpus stays, and sentences
-covered by any later one are removed.
+The shortest passages that start or end at each sentence are hashed; long
+sentences count in parts. Passages are joined on their hashes; of each, only
+the first place in the corpus stays, and what any later one covers is removed.
 """
 
 from __future__ import annotations
@@ -27,22 +27,44 @@ def sentences(text: str | None) -> list[str]:
     return [s for s in _SENTENCE.findall(text or "") if s]
 
 
-def spans(parts: list[str], run: int, words: int) -> list[tuple[int, int, bytes]]:
-    """First and last sentence and hash of each run of consecutive sentences.
+def pieces(text: str | None, words: int) -> list[tuple[int, str]]:
+    """The sentences of a text with their numbers, those of more than ``words`` words in parts of that many.
 
-    A run starts at each sentence and has ``run`` sentences or more, until it
-    holds ``words`` words; runs cut short by the text's end are left out.
-    White space does not count.
+    Parts are counted from the sentence's start, so that equal beginnings have equal parts.
     """
-    split = [s.split() for s in parts]
+    part = re.compile(rf"\s*(?:\S+\s*){{1,{words}}}")
+    return [(i, p) for i, s in enumerate(sentences(text)) for p in (len(s) > 2 * words and part.findall(s) or [s])]
+
+
+def _ends(sizes: np.ndarray, owner: np.ndarray, run: int, words: int) -> np.ndarray:
+    """Per piece the end of the shortest passage that starts there; past the last piece if there is none."""
+    total, n = np.concatenate([[0], np.cumsum(sizes)]), len(sizes)
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    nth = np.searchsorted(starts, np.arange(n), "right") + run - 2  # the run's last sentence
+    reached = np.append(starts + 1, n + 1)[np.minimum(nth, len(starts))]
+    several = np.maximum(np.searchsorted(total, total[:-1] + words, "left"), reached)
+    return np.minimum(several, np.searchsorted(total, total[:-1] + run * words, "left"))
+
+
+def spans(parts: list[tuple[int, str]], run: int, words: int) -> list[tuple[int, int, bytes]]:
+    """First and last piece and hash of the shortest passages that start or end at each piece.
+
+    A passage is of ``run`` sentences or more and holds ``words`` words, or
+    holds ``run * words`` words of fewer sentences. Any longer passage is
+    covered by these: what follows the last start is in the one that ends with
+    it. White space does not count.
+    """
+    split = [s.split() for _, s in parts]
     filled = [i for i, own in enumerate(split) if own]
-    sizes = np.cumsum([0] + [len(split[i]) for i in filled])
-    enough = np.maximum(np.searchsorted(sizes, sizes[:-1] + words, "left"), np.arange(len(filled)) + run)
+    sizes, owner = np.array([len(split[i]) for i in filled], int), np.array([parts[i][0] for i in filled], int)
+    n, joined = len(filled), [" ".join(split[i]) for i in filled]
+    found = {(k, end) for k, end in enumerate(_ends(sizes, owner, run, words).tolist()) if end <= n}
+    backward = _ends(sizes[::-1], owner[-1:] - owner[::-1], run, words)
+    found |= {(n - end, n - k) for k, end in enumerate(backward.tolist()) if end <= n}
     out = []
-    for k, end in enumerate(enough.tolist()):
-        if end <= len(filled):
-            joined = " ".join([" ".join(split[i]) for i in filled[k:end]])
-            out.append((filled[k], filled[end - 1], hashlib.blake2b(joined.encode("utf-8", "surrogatepass"), digest_size=12).digest()))
+    for begin, end in sorted(found):
+        text = " ".join(joined[begin:end]).encode("utf-8", "surrogatepass")
+        out.append((filled[begin], filled[end - 1], hashlib.blake2b(text, digest_size=12).digest()))
     return out
 
 
@@ -50,16 +72,20 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
     """Per row of ``df``: ``key``, ``n_sentences``, ``n_removed`` and the ``kept_text``.
 
     A span is ``run`` consecutive sentences or more, of ``words`` words
-    together at least. Its first place is in the row with the least key, nulls
-    last, and there the first sentence. Rows that agree in key and text are one
-    row read twice: they get the same result and don't repeat each other. Null and empty texts have no sentences and give an empty text.
+    together at least, or ``run * words`` words of fewer sentences. Its first
+    place is in the row with the least key, nulls last, and there the first
+    one. Of sentences with more than ``words`` words, parts of that many can be
+    removed; ``n_removed`` counts sentences removed wholly or in part. Rows that
+    agree in key and text are one row read twice: they get the same result and
+    don't repeat each other. Null and empty texts have no sentences and give an
+    empty text.
     """
     rows = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     rows = rows.withColumn("key", text_key(F.col("text")))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(i, k, *span) for i, k, t in zip(batch["id"], batch["key"], batch["text"]) for span in spans(sentences(t), run, words)]
+            out = [(i, k, *span) for i, k, t in zip(batch["id"], batch["key"], batch["text"]) for span in spans(pieces(t, words), run, words)]
             for at in range(0, len(out), 100_000):
                 yield pd.DataFrame(out[at : at + 100_000], columns=["id", "key", "begin", "end", "span"])
 
@@ -75,13 +101,14 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         out = []
         for t, own in zip(texts, repeats):
-            parts = sentences(t)
+            parts = pieces(t, words)
             gone = np.zeros(len(parts) + 1, int)
             for span in own if own is not None else ():
                 gone[span["begin"]] += 1
                 gone[span["end"] + 1] -= 1
             gone = np.cumsum(gone)[:-1] > 0
-            out.append((len(parts), int(gone.sum()), "".join(p for p, g in zip(parts, gone) if not g)))
+            count = parts[-1][0] + 1 if parts else 0
+            out.append((count, len({i for (i, _), g in zip(parts, gone) if g}), "".join(p for (_, p), g in zip(parts, gone) if not g)))
         return pd.DataFrame(out, columns=["n_sentences", "n_removed", "kept_text"])
 
     joined = rows.join(covered, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("key") == F.col("own_key")), "left")

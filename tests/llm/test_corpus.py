@@ -217,6 +217,20 @@ def test_repeated_sentences_lose_all_but_the_first(spark):
         assert "".join(repeated_sentences.sentences(text)) == (text or "")
 
 
+def test_repeated_passages_are_covered_to_their_last_word(spark):
+    sized = lambda seed, n: prose(seed, n).replace(".", "") + ". "
+    ending, long = sized(62, 12) + sized(63, 10) + sized(64, 8), sized(65, 57)
+    lone = sized(66, 30)  # one sentence of this length is no passage
+    rows = [(44, ending + long), (45, "Own start. " + ending), (46, f"Before it. {long}After it."), (47, lone + "One."), (48, lone + "Two.")]
+    rows += [(49, long[:-2] + " kan mopel ridor. Other end.")]
+    got = {r.doc_id: r for r in repeated_sentences.without_repeats(docs(spark, rows)).collect()}
+    assert got[44].kept_text == rows[0][1]
+    assert got[45].kept_text == "Own start. " and got[45].n_removed == 3
+    assert got[46].kept_text == "Before it. After it." and (got[46].n_sentences, got[46].n_removed) == (3, 1)
+    assert got[47].n_removed == got[48].n_removed == 0
+    assert got[49].kept_text == " ".join(long[:-2].split()[40:]) + " kan mopel ridor. Other end."
+
+
 @pytest.mark.parametrize("bucket_bytes", [4_000_000, 300])
 def test_repeated_strings_equal_brute_force(spark, monkeypatch, bucket_bytes):
     monkeypatch.setattr(repeated_strings, "_BUCKET_BYTES", bucket_bytes)  # the small one compares nearly all strings by hash
