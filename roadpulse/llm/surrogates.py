@@ -38,7 +38,7 @@ _ALL_TITLES = "|".join(" ".join(TITLES.values()).split())
 _GIVEN = "|".join(" ".join(v for (kind, _), v in NAMES.items() if kind != "family").split())
 _WORD = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
 
-_LABEL = r"\b(?:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?"
+_LABEL = r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?"
 _LOCAL = r"[\p{L}\p{N}._%+-]"
 
 #: Patterns by kind; at one place the first that matches counts. Each can only
@@ -46,7 +46,7 @@ _LOCAL = r"[\p{L}\p{N}._%+-]"
 PATTERNS = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
     "secret": rf"{_LABEL}[^\s\"'=:]{{6,}}|\bAKIA[0-9A-Z]{{16}}\b|\b(?:ghp|gho|sk|pk|xox[bp])[_-][0-9A-Za-z_-]{{16,}}"
-    r"|\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,}+\b",
+    r"|\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,}+\b|\b(?=[0-9]*[A-F])(?=[A-F]*[0-9])[0-9A-F]{16,}+\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
@@ -167,7 +167,7 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
     label = F.regexp_extract(entity, f"^(?:{_LABEL}|AKIA)", 0)  # a secret keeps what announces it
     value = F.substring(entity, F.length(label) + 1, F.length(entity))
     digest = _digest(key, kind, F.when(kind == "secret", value).otherwise(entity), attempt.cast("string"))
-    secret = F.concat(label, F.when(value.rlike("^[0-9a-f]+$"), _same_shape(value, digest, "abcdef")).otherwise(_same_shape(value, digest)))
+    secret = F.concat(label, F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), _same_shape(value, digest, "abcdef")).otherwise(_same_shape(value, digest)))
     return (
         F.when(kind == "email", _email(entity, digest, key)).when(kind == "ip", _ip(digest)).when(kind == "card", _card(entity, digest))
         .when(kind == "phone", _phone(entity, digest)).when(kind == "ssn", _same_shape(entity, digest))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -134,6 +135,17 @@ def test_surrogates_keep_kind_distinctness_and_coreference(spark):
     assert got[1].text is None and got[2].text == "" and got[4].text == prose(1, 400)
 
 
+def test_secrets_are_replaced_in_any_case(spark):
+    # All secrets are made up for the test.
+    rows = [(34, 'TOKEN = "9233A8EC01B7D4F6"'), (35, "Password: hunter22x"), (36, "API_KEY=Zq8kfm3Lw"), (37, "Key 77AB01CD23EF4590 here")]
+    df, name = surrogates.replaced(docs(spark, rows), "test key")
+    got = {r.doc_id: r for r in df.collect()}
+    shapes = {34: r'TOKEN = "[0-9]{4}[A-F][0-9][A-F]{2}[0-9]{2}[A-F][0-9][A-F][0-9][A-F][0-9]"', 35: "Password: [a-z]{6}[0-9]{2}[a-z]"}
+    shapes |= {36: "API_KEY=[A-Z][a-z][0-9][a-z]{3}[0-9][A-Z][a-z]", 37: "Key [0-9]{2}[A-F]{2}[0-9]{2}[A-F]{2}[0-9]{2}[A-F]{2}[0-9]{4} here"}
+    for key, text in rows:
+        assert got[key][name] == {"secret": 1} and got[key].text != text and re.fullmatch(shapes[key], got[key].text)
+
+
 def test_surrogates_that_collide_are_drawn_again(spark):
     entities = spark.createDataFrame([(f"{a}@b.org",) for a in "abcdefghijkl"], "entity string")
     got = surrogates.distinct_surrogates(entities, "k").toPandas()
