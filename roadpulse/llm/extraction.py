@@ -32,11 +32,14 @@ MARKED = frozenset(
     "disqus footer menu nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Class words that tell how a page is laid out or what is open on it, not what an element holds.
+_STATE = re.compile(r"(?:has|with|no)[_-].*|.*[_-](?:open|closed)")
 #: Elements that end the block of text before them.
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre "
     "section summary table tbody tfoot thead tr ul".split()
 ) | FURNITURE
+_COMMENTS = re.compile(r"comment|disqus", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SPACED = frozenset("br td th".split())
 #: Elements that an opening tag of the same kind closes.
@@ -50,6 +53,7 @@ class Node:
     name: str
     tag: str
     skipped: bool = False
+    marked: bool = False  # skipped for its attributes only
     parts: list = field(default_factory=list)  # text blocks and nodes in page order
 
     @property
@@ -67,10 +71,27 @@ class Node:
 
 
 def _furniture(tag: str, marks: list[str], within_article: bool) -> bool:
-    words = {w for mark in marks for w in re.split(r"[\s_-]+", mark.lower())}
+    names = [n for mark in marks for n in mark.lower().split() if not _STATE.fullmatch(n)]
+    words = {w for n in names for w in re.split(r"[_-]+", n)}
     return tag in FURNITURE or (tag == "header" and not within_article) or bool(words & MARKED and tag not in ("html", "body", "article", "main"))
 
 
+def _articles(node: Node, marked: bool) -> bool:
+    """Whether an article or main element lies below ``node``, also inside of marked nodes if ``marked``."""
+    inner = [n for n in node.nodes if not n.skipped or (marked and n.marked)]
+    return any(n.tag in ("article", "main") or _articles(n, marked) for n in inner)
+
+
+def _open_wrappers(root: Node) -> None:
+    """Read marked nodes around the page's only articles: they are its layout, not furniture."""
+    open_ = [] if _articles(root, False) else [root]
+    while open_:
+        for node in open_.pop().nodes:
+            if (node.marked or not node.skipped) and _articles(node, True):
+                node.skipped = node.marked = False
+                open_.append(node)
+
+
 def parse(page: str | None) -> Node:
     """The tree of a page's block elements; unclosed and stray tags are borne as browsers do."""
     page = page or ""
@@ -111,11 +132,13 @@ def parse(page: str | None) -> Node:
         marks = ["".join(m[1:]) for m in _NAMED.findall(rest)] if "=" in rest else []
         inside = any(n.tag in ("article", "main") for n in stack)
         node = Node(".".join([tag, *sorted(set(" ".join(marks).split()))]), tag, _furniture(tag, marks, inside))
+        node.marked = node.skipped and not _furniture(tag, [], inside)
         stack[-1].parts.append(node)
         if tag not in _EMPTY:
             stack.append(node)
     text.append(page[at:])
     flush()
+    _open_wrappers(root)
     return root
 
 
@@ -155,6 +178,16 @@ def article_path(pages: list[str]) -> str:
         own = 0 if others and same[id(node)] == len(others) else len(node.own_text())
         return own + sum(map(varying, node.nodes))
 
+    # A marked node with most of the varying text is a wrapper too, unless readers wrote that text.
+    closed = [first] if others else []
+    while closed:
+        for node in closed.pop().nodes:
+            if node.marked and not _COMMENTS.search(node.name):
+                before, node.skipped = varying(first), False
+                node.skipped = varying(node) <= before
+            if not node.skipped:
+                closed.append(node)
+
     node, path, total = first, [first.name], varying(first)
     while total:
         inner = max(node.nodes, key=varying, default=None)
@@ -183,6 +216,8 @@ def main_text(page: str | None, path: str | None) -> str:
                 found.append(node)
             else:
                 open_ = ([] if node.skipped else node.nodes) + open_
+    for node in found:
+        node.skipped = False
     return "\n\n".join(t for node in found or [root] for t in node.texts())
 
 

@@ -218,6 +218,16 @@ def test_extraction_learns_where_articles_are(spark):
     assert {r[name] for r in out.where("page_id = 92").collect()} == {"Only this", "plain text"}
 
 
+@pytest.mark.parametrize("wrapper", ["page has-sidebar", "post comments-open", "sidebar-layout"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_extraction_reads_articles_inside_layout_wrappers(wrapper, inner):
+    page = '<body><div class="{w}"><{i} class="text"><p>{b}</p></{i}><div class="share">Tell</div></div><div class="comments">Reader</div></body>'
+    pages = [page.format(w=wrapper, i=inner, b=prose(i, 30)) for i in range(4)]
+    assert extraction.main_text(pages[0], extraction.article_path(pages)) == prose(0, 30)
+    if inner == "article":
+        assert extraction.main_text(pages[0], None) == prose(0, 30)
+
+
 def test_repeated_sentences_lose_all_but_the_first(spark):
     passage = prose(60, 63)
     rows = [(41, f"Own start here. {passage} Own end."), (40, f"{passage} Something else."), (42, prose(61, 90)), (43, passage)] + ODD
