@@ -2,7 +2,7 @@
 
 A few pages of each host are parsed and aligned by simple tree matching. Nodes
 with the same text everywhere belong to the host's template; the smallest node
-around most of the text that varies is where its articles are. Each page's text
+around the text that varies is where its articles are. Each page's text
 is then read from that node, without menus, notices and the like.
 """
 
@@ -40,6 +40,7 @@ BLOCKS = frozenset(
     "section summary table tbody tfoot thead tr ul".split()
 ) | FURNITURE
 _COMMENTS = re.compile(r"comment|disqus", re.I)
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SPACED = frozenset("br td th".split())
 #: Elements that an opening tag of the same kind closes.
@@ -161,6 +162,11 @@ def matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return size + 1, pairs
 
 
+def _telling(text: str) -> bool:
+    """Whether a text block says more than a date, a name or a place in the menu."""
+    return len(text.split()) >= 5 and not re.search(r"\s[>»›/|]\s", text)
+
+
 def article_path(pages: list[str]) -> str:
     """Names from the root to the node that holds a host's articles; empty if there is no telling.
 
@@ -188,10 +194,24 @@ def article_path(pages: list[str]) -> str:
             if not node.skipped:
                 closed.append(node)
 
+    def telling(node: Node) -> bool:
+        """Whether ``node`` holds varying text that belongs to an article: a heading, a paragraph or a longer block."""
+        if node.skipped:
+            return False
+        own = varying(node) > sum(map(varying, node.nodes))
+        return own and (node.tag in _PROSE or _telling(node.own_text())) or any(map(telling, node.nodes))
+
+    def leaves_out(node: Node, inner: Node) -> bool:
+        own = varying(node) > sum(map(varying, node.nodes))
+        return own and _telling(node.own_text()) or any(telling(n) for n in node.nodes if n is not inner)
+
     node, path, total = first, [first.name], varying(first)
-    while total:
+    while total and node.tag not in ("article", "main"):
         inner = max(node.nodes, key=varying, default=None)
-        if inner is None or varying(inner) < 0.8 * total or inner.tag in ("p", "li", "tr", "table", "ul", "ol", "blockquote"):
+        if inner is None or inner.tag in ("p", "li", "tr", "table", "ul", "ol", "blockquote"):
+            break
+        marked_up = varying(inner) >= 0.8 * total and (inner.tag in ("article", "main") or _articles(inner, False))
+        if not marked_up and leaves_out(node, inner):
             break
         node = inner
         path.append(node.name)

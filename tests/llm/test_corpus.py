@@ -228,6 +228,13 @@ def test_extraction_reads_articles_inside_layout_wrappers(wrapper, inner):
         assert extraction.main_text(pages[0], None) == prose(0, 30)
 
 
+@pytest.mark.parametrize("outer", ["main", "div"])
+def test_extraction_keeps_titles_and_leads(outer):
+    page = "<body><header>Site</header><{o}><h1>Title {n}</h1><div>{lead}</div><div class=text><p>{b}</p></div></{o}></body>"
+    pages = [page.format(o=outer, n=i, lead=prose(i + 50, 8), b=prose(i, 90)) for i in range(4)]
+    assert extraction.main_text(pages[1], extraction.article_path(pages)) == f"Title 1\n\n{prose(51, 8)}\n\n{prose(1, 90)}"
+
+
 def test_repeated_sentences_lose_all_but_the_first(spark):
     passage = prose(60, 63)
     rows = [(41, f"Own start here. {passage} Own end."), (40, f"{passage} Something else."), (42, prose(61, 90)), (43, passage)] + ODD
