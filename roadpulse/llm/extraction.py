@@ -3,14 +3,17 @@
 A few pages of each host are parsed and aligned by simple tree matching. Nodes
 with the same text everywhere belong to the host's template; the smallest node
 around the text that varies is where its articles are. Each page's text
-is then read from that node, without menus, notices and the like.
+is then read from that node, without menus, notices and the like, and without
+the text blocks that all aligned pages hold there.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -64,10 +67,11 @@ class Node:
     def own_text(self) -> str:
         return " ".join(x for x in self.parts if isinstance(x, str))
 
-    def texts(self) -> list[str]:
-        out: list[str] = []
+    def blocks(self, path: str = "") -> list[tuple[str, str]]:
+        """The text blocks inside, without furniture, each behind the names of the nodes around it."""
+        out: list[tuple[str, str]] = []
         for part in [] if self.skipped else self.parts:
-            out += [part] if isinstance(part, str) else part.texts()
+            out += [(path, part)] if isinstance(part, str) else part.blocks(f"{path} {part.name}")
         return out
 
 
@@ -218,13 +222,33 @@ def article_path(pages: list[str]) -> str:
     return " ".join(path) if len(path) > 2 else ""
 
 
-def main_text(page: str | None, path: str | None) -> str:
-    """Text blocks of the page's article, joined by empty lines.
+def _digest(block: tuple[str, str]) -> int:
+    data = "\n".join(block).encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "big", signed=True)
+
+
+def constant_blocks(pages: list[str], path: str) -> list[int]:
+    """Digests of the text blocks, with their places, that the articles of all pages share.
+
+    Fewer than three pages tell nothing. Where the shared blocks are most of
+    an article, the pages are copies of each other and nothing is template.
+    """
+    if len(pages) < 3:
+        return []
+    found = [[b for node in _article(parse(p), path) for b in node.blocks()] for p in pages]
+    shared = set.intersection(*map(set, found))
+    size = lambda blocks: sum(len(text) for _, text in blocks)
+    if any(2 * size(b for b in own if b in shared) > size(own) for own in found):
+        return []
+    return sorted(map(_digest, shared))
+
+
+def _article(root: Node, path: str | None) -> list[Node]:
+    """The nodes of a page that hold its article.
 
     Without a node at ``path``, all of the page's article and main elements
     count, or else its whole body.
     """
-    root = parse(page)
     found = [root] if path else []
     for name in (path or "").split(" ")[1:]:
         found = [n for x in found for n in x.nodes if n.name == name]
@@ -238,7 +262,13 @@ def main_text(page: str | None, path: str | None) -> str:
                 open_ = ([] if node.skipped else node.nodes) + open_
     for node in found:
         node.skipped = False
-    return "\n\n".join(t for node in found or [root] for t in node.texts())
+    return found or [root]
+
+
+def main_text(page: str | None, path: str | None, constant: Iterable[int] = ()) -> str:
+    """Text blocks of the page's article but the ``constant`` ones, joined by empty lines."""
+    blocks, left_out = [b for node in _article(parse(page), path) for b in node.blocks()], set(constant)
+    return "\n\n".join(b[1] for b in blocks if not left_out or _digest(b) not in left_out)
 
 
 def host_of(url: Column) -> Column:
@@ -247,7 +277,7 @@ def host_of(url: Column) -> Column:
 
 
 def wrappers(df: DataFrame, url: str = "url", page: str = "html", samples: int = 5, page_chars: int = 200_000) -> DataFrame:
-    """``host`` and ``path``: where each host keeps its articles.
+    """``host``, ``path`` and ``constant``: where each host keeps its articles, and what all of them repeat.
 
     Learned from at most ``samples`` pages a host, drawn by hash, of which the
     first ``page_chars`` characters count; pages without a host are not used.
@@ -258,9 +288,11 @@ def wrappers(df: DataFrame, url: str = "url", page: str = "html", samples: int =
     pages = own.join(broadcast_if_small(saved(drawn, "sampled_pages")), ["host", "h"]).dropDuplicates(["host", "h"])
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [group["host"].iat[0]], "path": [article_path(group.sort_values("h")["page"].tolist())]})
+        sampled = group.sort_values("h")["page"].tolist()
+        path = article_path(sampled)
+        return pd.DataFrame({"host": [group["host"].iat[0]], "path": [path], "constant": [constant_blocks(sampled, path)]})
 
-    return saved(pages.groupBy("host").applyInPandas(learn, "host string, path string"), "wrappers")
+    return saved(pages.groupBy("host").applyInPandas(learn, "host string, path string, constant array<long>"), "wrappers")
 
 
 def extracted(df: DataFrame, url: str = "url", page: str = "html", into: str = "main_text") -> tuple[DataFrame, str]:
@@ -271,12 +303,12 @@ def extracted(df: DataFrame, url: str = "url", page: str = "html", into: str = "
     empty text. Pages without a host, or of another form than the host's
     others, are read by their article elements or whole body.
     """
-    name, host, path = free_name(df, into), free_name(df, "page_host"), free_name(df, "article_path")
-    known = wrappers(df, url, page).select(F.col("host").alias(host), F.col("path").alias(path))
+    name, host, path, constant = free_name(df, into), free_name(df, "page_host"), free_name(df, "article_path"), free_name(df, "constant_blocks")
+    known = wrappers(df, url, page).select(F.col("host").alias(host), F.col("path").alias(path), F.col("constant").alias(constant))
 
     @F.pandas_udf("string")
-    def read(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, q) for p, q in zip(pages, paths)], dtype=object)
+    def read(pages: pd.Series, paths: pd.Series, constants: pd.Series) -> pd.Series:
+        return pd.Series([main_text(p, q, () if c is None else c) for p, q, c in zip(pages, paths, constants)], dtype=object)
 
     joined = df.withColumn(host, host_of(F.col(url))).join(broadcast_if_small(known), host, "left")
-    return joined.withColumn(name, read(F.col(page), F.col(path))).drop(host, path), name
+    return joined.withColumn(name, read(F.col(page), F.col(path), F.col(constant))).drop(host, path, constant), name

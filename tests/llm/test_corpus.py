@@ -235,6 +235,16 @@ def test_extraction_keeps_titles_and_leads(outer):
     assert extraction.main_text(pages[1], extraction.article_path(pages)) == f"Title 1\n\n{prose(51, 8)}\n\n{prose(1, 90)}"
 
 
+def test_extraction_leaves_out_what_all_pages_repeat(spark):
+    page = "<body><article><h1>Title {n}</h1><p>{b}</p><p>Get our letter every morning.</p></article></body>"
+    rows = [(i, f"http://letters.example/{i}", page.format(n=i, b=prose(i, 30))) for i in range(6)]
+    rows += [(i, f"http://copies.example/{i}", page.format(n=i, b=prose(9, 30))) for i in range(10, 14)]  # one article under several titles
+    out, name = extraction.extracted(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r[name] for r in out.collect()}
+    assert all(got[i] == f"Title {i}\n\n{prose(i, 30)}" for i in range(6))
+    assert all(prose(9, 30) in got[i] for i in range(10, 14))
+
+
 def test_repeated_sentences_lose_all_but_the_first(spark):
     passage = prose(60, 63)
     rows = [(41, f"Own start here. {passage} Own end."), (40, f"{passage} Something else."), (42, prose(61, 90)), (43, passage)] + ODD
