@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, extraction, language, near_duplicates, packing, quality, repeated_sentences, repeated_strings, surrogates, toxicity
-from roadpulse.llm.common import held_out, table
+from roadpulse.llm import (
+    byte_pairs, centroids, contamination, extraction, language, manifest, near_duplicates, packing, quality, repeated_sentences, repeated_strings,
+    surrogates, toxicity,
+)
+from roadpulse.llm.common import held_out, saved, table
 
 #: Key of the surrogates where the session sets none; set your own to keep them unpredictable.
 SURROGATE_KEY = "change-me"
@@ -86,3 +90,33 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document what stays without the 200-byte strings that occur more than once."""
     return repeated_strings.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("kept")
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number and hash of its byte pair tokens, and the hash of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = table(spark, tables_dir, "documents").select("doc_id", byte_pairs.tokens(F.col("text"), path).alias("t"))
+    found = found.select("doc_id", "t.ids", byte_pairs.decoded(F.col("t"), path).alias("decoded"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding its cluster, its distance from the centroid and the sums of distances."""
+    found = centroids.clustered(table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the proof that the manifest holds it; in a third, capitals are lowered to show that this breaks the proof."""
+    docs = table(spark, tables_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("key"), manifest.row_digest(*about, F.col("text")).alias("leaf"),
+        F.when(tampered, manifest.row_digest(*about, lowered)).alias("changed"),
+    )
+    return manifest.manifest(saved(leaves, "leaves")).withColumnRenamed("key", "doc_id")
