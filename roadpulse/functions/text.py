@@ -7,6 +7,9 @@ so a decomposed Hangul name gives other tokens than its composed form.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +35,16 @@ def contains_phrase(name_tokens_col: Column, phrase_tokens_col: Column) -> Colum
     return (F.size(phrase_tokens_col) > 0) & F.contains(
         padded_token_text(name_tokens_col), padded_token_text(phrase_tokens_col)
     )
+
+
+def composed(text: Column | str) -> Column:
+    """``text`` in composed Unicode form (NFC), for which there is no built-in function.
+
+    It runs in Python: apply it to distinct names, not to every row.
+    """
+
+    @F.pandas_udf("string")
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+    return compose(text)

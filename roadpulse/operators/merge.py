@@ -84,6 +84,13 @@ def merge_cameras(
     )
 
 
+def _rounded_mean(measure: str) -> Column:
+    """Mean of a measure's numbers, rounded half to even: exact, or in floating point if one is too large for that."""
+    exact, number = decimal_exact(measure), decimal_number(measure)
+    mean = F.bround(F.try_divide(F.try_sum(exact), F.count(exact)), 0).cast("double")
+    return F.when((F.count(exact) == F.count(number)) & mean.isNotNull(), mean).otherwise(F.rint(F.avg(number)))
+
+
 def mean_cameras(
     readings: DataFrame,
     keys: list[str] | None = None,
@@ -106,8 +113,7 @@ def mean_cameras(
     if attributes:
         aggs.append(F.min_by(F.struct(*[F.col(a) for a in attributes]), F.col("pos")).alias("_first"))
     for m in measures:
-        v = decimal_exact(m)
-        aggs.append(F.bround(F.try_divide(F.sum(v), F.count(v)), 0).cast("double").alias(m))
+        aggs.append(_rounded_mean(m).alias(m))
     out = readings.groupBy(*keys).agg(*aggs)
     return out.select(
         *keys, "first_pos", "n_cameras", *[F.col("_first")[a].alias(a) for a in attributes], *measures
@@ -121,10 +127,9 @@ def fold_and_mean(readings: DataFrame, measure: str, keys: list[str] | None = No
     camera's value as a number) and ``mean`` (the rounded plain mean).
     """
     keys = keys or ZONE_KEYS
-    v = decimal_exact(measure)
     grouped = readings.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("pos"), F.col(measure)))).alias("_cams"),
-        F.bround(F.try_divide(F.sum(v), F.count(v)), 0).cast("double").alias("mean"),
+        _rounded_mean(measure).alias("mean"),
     )
     values = F.transform(F.col("_cams"), lambda c: decimal_number(c[measure]))
     folded = F.aggregate(

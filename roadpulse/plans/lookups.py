@@ -21,7 +21,6 @@ from roadpulse.functions.labels import (
     speed_label,
     time_label,
 )
-from roadpulse.functions.measures import batch_int
 from roadpulse.functions.text import name_tokens
 from roadpulse.functions.times import lookback_minutes as lookback_expr
 from roadpulse.functions.times import LOOKBACK_MINUTES, minute_key, use_wall_clock
@@ -156,7 +155,7 @@ def sibling_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_card_of(status: DataFrame) -> DataFrame:
     """The seven display strings of the status card of each status row."""
-    minutes = batch_int(F.col("timeAvg"))
+    minutes = F.trim(F.col("timeAvg")).try_cast("long")
     whole = F.trim(F.col("timeAvg")).rlike(r"^[+-]?[0-9]+$")
     return status.select(
         "request_id",

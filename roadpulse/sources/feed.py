@@ -2,7 +2,8 @@
 
 Both arrive as JSON text. They are parsed once with an explicit schema, as the
 only element of an array: text that is not exactly one JSON object gives no
-array, or one of another length.
+array, or one of another length. Bare numbers are put in quotes before, since a
+parsed number would lose its own text (``12.70``, ``1e2``).
 """
 
 from __future__ import annotations
@@ -16,15 +17,33 @@ from roadpulse.sources.schemas import (
     ENVELOPE_SCHEMA,
     FEED_FIELDS,
     MESSAGE_SCHEMA,
+    READING_SCHEMA,
 )
 
 SUCCESS = "SUCCESS"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+#: From where the last number ended: anything but numbers, strings as a whole, then a number by JSON's rules.
+_UP_TO_NUMBER = rf"(?s)\G((?:[^\"0-9-]++|{_STRING})*+)({_NUMBER})(?![0-9A-Za-z.+-])"
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON ``text`` with its numbers in quotes, each as written; strings stay as they are."""
+    return F.when(text.rlike(r":\s*+-?[0-9]"), F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def _objects(text: Column, schema: T.StructType) -> Column:
     """The JSON objects that ``text`` lists; exactly one if it is a valid object."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), numbers_as_text(text), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+
+
+def _mixed_list(body: Column) -> Column:
+    """The readings of a ``list`` with elements that are no objects; those give readings without fields."""
+    texts = _objects(body, T.StructType([T.StructField("list", T.ArrayType(T.StringType()))]))[0]["list"]
+    return F.transform(texts, lambda t: F.coalesce(F.from_json(t, READING_SCHEMA, _JSON_OPTIONS), F.from_json(F.lit("{}"), READING_SCHEMA)))
 
 
 def _is_object(objects: Column) -> Column:
@@ -59,7 +78,8 @@ def parse_envelopes(polls: DataFrame) -> DataFrame:
         _parse_once(polls, env, "_env")
         .withColumn("parsed", _is_object(F.col("_env")))
         .withColumn("code", F.when(F.col("parsed"), F.col("_env")[0]["code"]))
-        .withColumn("list", F.when(F.col("parsed"), F.col("_env")[0]["list"]))
+        # A list whose elements are not all objects is null after the first parse.
+        .withColumn("list", F.when(F.col("parsed"), F.coalesce(F.col("_env")[0]["list"], _mixed_list(F.col("body")))))
         .withColumn(
             "n_readings",
             F.when(F.col("parsed"), F.coalesce(F.size("list"), F.lit(0))).cast("int"),
