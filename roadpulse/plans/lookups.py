@@ -26,6 +26,7 @@ from roadpulse.functions.times import lookback_minutes as lookback_expr
 from roadpulse.functions.times import LOOKBACK_MINUTES, minute_key, use_wall_clock
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status as ranked_status
+from roadpulse.operators.spelling import closest_names
 from roadpulse.session import run_dir
 from roadpulse.sources import feed, tables
 
@@ -369,3 +370,13 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of slow or congested minutes of every zone over the decoded snapshots."""
     _, snaps = _inputs(spark, tables_dir)
     return congestion_episodes_of(snaps)
+
+
+def zone_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each request whose phrase matches no zone, the zone names closest in spelling."""
+    reqs, snaps = _inputs(spark, tables_dir)
+    names = asof.zone_names(snaps)
+    phrases = reqs.where(F.size(name_tokens(F.col("phrase"))) > 0).select("phrase").distinct()
+    matched = asof.match_zone_phrase(phrases, names).select("phrase").distinct()
+    found = closest_names(phrases.join(matched, "phrase", "left_anti"), names)
+    return reqs.select("request_id", "phrase").join(found, "phrase").select("request_id", "conzoneName", "distance")

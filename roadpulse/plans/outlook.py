@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import batch_int
@@ -77,3 +77,40 @@ def travel_time_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     if start is None:
         return spark.createDataFrame([], "start string, interchange string, minutes double")
     return network.quickest_times(links, start).select(F.lit(start).alias("start"), "interchange", "minutes")
+
+
+def _of_other_days(batch: DataFrame, keys: list[str], level: int) -> DataFrame:
+    """Per ``keys`` and day, mean minutes times speed and mean minutes of all other days."""
+    timed = F.col("timeAvg") >= 0
+    moving = timed & (F.col("speed") > 0)
+    days = batch.groupBy(*keys, "dt").agg(
+        F.coalesce(F.sum(F.when(moving, F.col("timeAvg") * F.col("speed"))), F.lit(0)).alias("length"), F.count_if(moving).alias("n_length"),
+        F.coalesce(F.sum(F.when(timed, F.col("timeAvg"))), F.lit(0)).alias("minutes"), F.count_if(timed).alias("n_minutes"),
+    )
+    rest = {c: F.sum(c).over(Window.partitionBy(*keys)) - F.col(c) for c in ("length", "n_length", "minutes", "n_minutes")}
+    means = [F.try_divide(rest[c], rest[f"n_{c}"]).alias(f"_{c}{level}") for c in ("length", "minutes")]
+    return days.select(*keys, "dt", *means)
+
+
+def estimate_times(batch: DataFrame) -> DataFrame:
+    """Adds ``estimated_minutes`` to every row, learned from the travel times of other days.
+
+    Minutes times speed give a segment's length, which hardly changes. The
+    estimate is the mean length on all other days over the row's own speed, or
+    the mean minutes where the row has no speed. A zone without travel times on
+    another day takes the values of its name, then of its route, then of all
+    rows; with no other day at all the estimate is one minute. Travel times of
+    the row's own day are never used.
+    """
+    rows, estimates = batch, []
+    for level, keys in enumerate((["conzoneId", "conzoneName", "routeNo"], ["conzoneName"], ["routeNo"], [])):
+        rows = rows.join(_of_other_days(batch, keys, level), [*keys, "dt"], "left")
+        estimates += [F.when(F.col("speed") > 0, F.col(f"_length{level}") / F.col("speed")), F.col(f"_minutes{level}")]
+    return rows.select(*batch.columns, F.coalesce(*[F.when(e > 0, e) for e in estimates], F.lit(1.0)).alias("estimated_minutes"))
+
+
+def estimate_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimated travel time for every stored row, also where the feed gave none."""
+    use_wall_clock(spark)
+    batch = tables.hourly_batch(spark, tables_dir).select("dt", "hh", "idx", "conzoneId", "conzoneName", "routeNo", "speed", "timeAvg")
+    return estimate_times(batch).select("dt", "hh", "idx", "timeAvg", "estimated_minutes")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadpulse.plans import batch, handoff, ingest, lookups, outlook, reports, streams
+from roadpulse.plans import batch, handoff, ingest, lookups, outlook, reports, streams, upkeep
 
 _RENAMED = {"add_row_index": batch.add_row_index_query}
 
@@ -10,7 +10,7 @@ _RENAMED = {"add_row_index": batch.add_row_index_query}
 def job(name: str):
     if name in _RENAMED:
         return _RENAMED[name]
-    for module in (ingest, batch, handoff, reports, lookups, outlook, streams):
+    for module in (ingest, batch, handoff, reports, lookups, outlook, streams, upkeep):
         fn = getattr(module, name, None)
         if callable(fn) and fn.__module__ == module.__name__:
             return fn
