@@ -199,8 +199,8 @@ def fastest_routes_mean_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
     """Run the ingest job over ``polls`` and write its three outputs.
 
-    ``archive/``: the typed snapshots as JSON lines under ``dt``, ``hh`` of
-    the event time and the run. ``messages/``: one JSON message per merged
+    ``archive/``: the typed snapshots as JSON lines under the run and ``dt``,
+    ``hh`` of the event time. ``messages/``: one JSON message per merged
     snapshot (the 13 feed fields as text plus ``poll_id`` and ``first_pos``)
     under the run. ``audit/``: one row per poll under the run, written last.
     Rewriting a run replaces its files. The readers below keep each poll's
@@ -220,7 +220,7 @@ def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
         archived = typed.select(*SNAPSHOT_COLUMNS).withColumn("dt", date_key(F.col("event_ts"))).withColumn(
             "hh", hour_key(F.col("event_ts"))
         )
-        _write_by(archived.withColumn("run", F.lit(run_id)), ["dt", "hh", "run"]).json(paths["archive"])
+        _write_by(archived.withColumn("run", F.lit(run_id)), ["run", "dt", "hh"]).json(paths["archive"])
         messages = feed.encode_messages(merged, extra=["poll_id", "first_pos"]).select("value", F.lit(run_id).alias("run"))
         _write_by(messages, ["run"]).text(paths["messages"])
     finally:

@@ -39,7 +39,7 @@ class ReportStore:
         shares = rows.select(*HOUR_COLUMNS, F.explode(F.array(*parts)).alias("p")).groupBy("p.report", "p.name", *HOUR_COLUMNS)
         shares = shares.agg(F.sum("p.value").alias("total"), F.count("p.value").alias("n_values"))
         # A row without a report in each hour: an hour that has no rows any more is replaced too.
-        marks = rows.sparkSession.createDataFrame(hours, "dt string, hh string")
+        marks = rows.sparkSession.range(1).select(F.explode(F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(hh).alias("hh")) for dt, hh in hours])).alias("h")).select("h.*")
         found = shares.unionByName(marks, allowMissingColumns=True).coalesce(1)
         found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR_COLUMNS).parquet(f"{self.root}/shares")
 

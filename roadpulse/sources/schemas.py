@@ -121,3 +121,12 @@ MESSAGES_SCHEMA = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
+
+REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("req_ts", T.TimestampType()),
+        T.StructField("route_label", T.StringType()),
+        T.StructField("phrase", T.StringType()),
+    ]
+)

@@ -113,10 +113,10 @@ def read_speed_view(spark: SparkSession, root: str) -> DataFrame:
 # --- hourly batch: a partitioned catalog table plus a CSV export ----------
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """The Parquet rows under ``path``; none if nothing was written there yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType, form: str = "parquet") -> DataFrame:
+    """The rows under ``path``; none if nothing was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(form).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

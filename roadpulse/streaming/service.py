@@ -2,7 +2,7 @@
 
 Every micro-batch of landed polls is ingested (archive, messages, audit) and
 its snapshots enter the speed view. Then every hour in the view that is over is
-written from the archive to the batch table and export, entered in the ledger,
+written to the batch table and export, entered in the ledger and the reports,
 and only then evicted. Late snapshots take the same way: they enter the view,
 so their hour is written anew. Each step replaces what it wrote before, so a
 micro-batch repeated after a crash changes nothing.
@@ -11,6 +11,7 @@ micro-batch repeated after a crash changes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ from roadpulse.functions.times import event_time
 from roadpulse.operators.merge import ZONE_KEYS
 from roadpulse.plans.batch import BatchStore, batch_rows
 from roadpulse.plans.ingest import ingest_archive_schema, run_ingest
+from roadpulse.plans.upkeep import ReportStore
 from roadpulse.sources import store
 from roadpulse.sources.schemas import FEED_FIELDS, HOUR_COLUMNS, MEASURES
 from roadpulse.streaming import jobs
 
 #: Bits of ``msg_offset`` that hold a snapshot's place within its poll.
 _PLACE_BITS = 20
+#: What both layers keep of a snapshot's poll.
+_POLL_COLUMNS = ["poll_id", "polled_at"]
 
 
 @dataclass
@@ -44,8 +48,9 @@ class TrafficService:
     @classmethod
     def at(cls, spark: SparkSession, root: str, name: str = "traffic") -> TrafficService:
         view = f"{name}_speed_view"
-        jobs.create_view_table(spark, view, "poll_id bigint")
-        return cls(root, view, BatchStore.at(spark, f"{root}/batch", f"{name}_batch", "poll_id bigint"))
+        poll = "poll_id bigint, polled_at timestamp"
+        jobs.create_view_table(spark, view, poll)
+        return cls(root, view, BatchStore.at(spark, f"{root}/batch", f"{name}_batch", poll))
 
     def start(self, polls: DataFrame, trigger_once: bool = True) -> StreamingQuery:
         """Run over the stream ``polls``: what has landed, or on until stopped."""
@@ -53,11 +58,15 @@ class TrafficService:
         return jobs.run_stream(writer, trigger_once)
 
     def step(self, polls: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch, then move the hours that are over to the batch layer."""
+        """Take in one micro-batch, then move the hours that are over to the batch layer.
+
+        What a step reads doesn't grow with the number of earlier ones: its own
+        ingest run, the hours still in the view and the stored hours it rewrites.
+        """
         spark, run = polls.sparkSession, f"live-{batch_id}"
         paths = run_ingest(polls, f"{self.root}/ingest", run)
-        archive = spark.read.schema(ingest_archive_schema()).json(paths["archive"]).where(F.col("dt").isNotNull())
-        fresh = archive.where(F.col("run") == run).withColumns(
+        ingested = store.read_or_empty(spark, f"{paths['archive']}/run={run}", ingest_archive_schema(), "json").where(F.col("dt").isNotNull())
+        fresh = ingested.join(polls.groupBy("poll_id").agg(F.min("polled_at").alias("polled_at")), "poll_id").withColumns(
             {
                 "msg_offset": F.shiftleft("poll_id", _PLACE_BITS) + F.col("first_pos"),
                 "arrived_at": F.current_timestamp(),
@@ -67,25 +76,41 @@ class TrafficService:
         )
         fresh.select(*spark.table(self.view).columns).write.insertInto(self.view, overwrite=True)
 
-        clock = polls.agg(F.max("polled_at").alias("polled_at")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        seen = f"{self.root}/clock"
-        clock.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen)
-        now = spark.read.schema("polled_at timestamp, batch_id bigint").parquet(seen).agg(F.max("polled_at").alias("now"))
-
         end = F.to_timestamp(F.concat("dt", "hh"), "yyyyMMddHH") + F.expr(f"INTERVAL {60 + self.lookback_minutes} MINUTES")
         present = jobs.view_partitions(spark, self.view).select(*HOUR_COLUMNS).distinct()
-        over = [(r["dt"], r["hh"]) for r in present.where(end <= F.lit(now.first()["now"])).collect()]
+        over = [(r["dt"], r["hh"]) for r in present.where(end <= F.lit(self.advance(polls, batch_id))).collect()]
         if over:
-            # A poll that landed again in another micro-batch is archived twice.
-            rows = archive.where(store.hour_filter(over)).dropDuplicates(ZONE_KEYS)
-            self.batch.commit(batch_rows(rows, keep=["poll_id"]))
+            # Late snapshots join those their hour was stored with; a poll that landed again counts once.
+            columns = [*FEED_FIELDS, *_POLL_COLUMNS, *HOUR_COLUMNS]
+            live, stored = (rows.where(store.hour_filter(over)).select(*columns) for rows in (spark.table(self.view), self.batch.read(spark)))
+            texts = stored.withColumns({m: F.col(m).cast("string") for m in MEASURES})
+            self.batch.commit(batch_rows(live.unionByName(texts).dropDuplicates(ZONE_KEYS), keep=_POLL_COLUMNS))
+            self.reports.replace_hours(self.batch.read(spark).where(store.hour_filter(over)), over)
+            self.reports.refresh(spark, datetime.now(timezone.utc))
             jobs.drop_hours(self.view, spark.createDataFrame(over, "dt string, hh string"))
 
+    def advance(self, polls: DataFrame, batch_id: int) -> datetime | None:
+        """The latest poll time up to this micro-batch, kept in two places that take turns."""
+        spark, path = polls.sparkSession, f"{self.root}/clock"
+        before = self.now(spark)
+        now = polls.agg(F.max("polled_at").alias("polled_at")).select(F.greatest("polled_at", F.lit(before)).alias("polled_at"))
+        now.coalesce(1).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
+        return self.now(spark)
+
+    def now(self, spark: SparkSession) -> datetime | None:
+        """The latest poll time taken in."""
+        return store.read_or_empty(spark, f"{self.root}/clock", "polled_at timestamp").agg(F.max("polled_at")).first()[0]
+
+    @property
+    def reports(self) -> ReportStore:
+        """The reports over all hours stored so far."""
+        return ReportStore(f"{self.root}/reports")
+
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """Every snapshot with the ``layer`` that holds it, ``batch`` or ``speed``."""
         stored = self.batch.read(spark).withColumn("event_ts", event_time(F.col("stdDate"), F.col("stdHour")))
         live = spark.table(self.view).dropDuplicates(ZONE_KEYS)
         live = live.withColumns({m: batch_int(m).cast("long") for m in MEASURES})
-        columns = ["poll_id", *FEED_FIELDS, "event_ts", *HOUR_COLUMNS]
+        columns = [*_POLL_COLUMNS, *FEED_FIELDS, "event_ts", *HOUR_COLUMNS]
         layers = [rows.select(*columns, F.lit(layer).alias("layer")) for rows, layer in ((stored, "batch"), (live, "speed"))]
         return layers[0].unionByName(layers[1])

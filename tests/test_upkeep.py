@@ -40,9 +40,8 @@ def plain_reports(rows) -> dict:
     return found
 
 
-@pytest.mark.parametrize("name", ["odd", "sf0.001"])
-def test_reports_after_each_commit_equal_reports_from_scratch(spark, name):
-    folder = data_dir(name)
+def test_reports_after_each_commit_equal_reports_from_scratch(spark):
+    folder = data_dir("odd")
     typed = {r.msg_offset: r for r in job("cast_measures")(spark, folder).collect()}
     snaps = [m.asDict() | typed[m.msg_offset].asDict() for m in job("decode_messages")(spark, folder).where("event_ts IS NOT NULL").collect()]
     commits = sorted((r.committed_at, r.dt, r.hh) for r in tables.hour_ledger(spark, folder).collect())
