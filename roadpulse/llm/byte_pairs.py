@@ -76,32 +76,50 @@ def _automaton() -> tuple[np.ndarray, np.ndarray]:
 _AFTER, _STARTS = _automaton()
 
 
+def _compositions() -> tuple[np.ndarray, np.ndarray]:
+    """Every function of states that classes in a row can make, and the number of each one followed by a class.
+
+    The first function changes nothing; there are few, so that a number stands for each.
+    """
+    known = {tuple(range(8)): 0}
+    functions, followed = list(known), []
+    for f in functions:  # grows while new ones turn up
+        followed.append([])
+        for kind in range(8):
+            g = tuple(_AFTER[kind, list(f)].tolist())
+            if g not in known:
+                known[g] = len(functions)
+                functions.append(g)
+            followed[-1].append(known[g])
+    return np.array(functions, np.uint8), np.array(followed, np.uint16)
+
+
+_FUNCTIONS, _FOLLOWED = _compositions()
+
+
 def states_before(classes: np.ndarray, first: int) -> tuple[np.ndarray, int]:
     """The state before each character and after the last, ``first`` being the one before them.
 
-    Characters are laid out in rows. Each row's transitions are composed to one
-    function of states, an associative scan composes those of all rows before
-    it, and with its first state known each row is followed once more.
+    Characters are laid out in rows, and the transitions up to each one are
+    composed to one function of states, in all rows at once. A scan composes
+    the functions of whole rows, which gives each row its first state.
     """
-    n, width = len(classes), max(16, int(len(classes) ** 0.5) // 4)
+    n, width = len(classes), max(16, int(len(classes) ** 0.5) // 2)
     rows = -(-n // width)
     grid = np.full(rows * width, BREAK, np.uint8)
     grid[:n] = classes
     columns = np.ascontiguousarray(grid.reshape(rows, width).T)
-    whole = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
-    for column in columns:
-        whole = _AFTER[column[:, None], whole]
-    step = 1
+    made, now, table = np.empty((width, rows), np.uint16), np.zeros(rows, np.uint16), _FOLLOWED.ravel()
+    for t, column in enumerate(columns):
+        made[t] = now
+        now = table.take(now.astype(np.intp) * 8 + column)
+    whole, step = _FUNCTIONS[now], 1
     while step < rows:
         whole[step:] = np.take_along_axis(whole[step:], whole[:-step].astype(np.intp), 1)
         step *= 2
     state = np.concatenate([[first], whole[:-1, first]]).astype(np.uint8)
-    before = np.empty((width, rows), np.uint8)
-    for t, column in enumerate(columns):
-        before[t] = state
-        state = _AFTER[column, state]
-    flat = before.T.ravel()[:n]
-    return flat, int(_AFTER[classes[-1], flat[-1]])
+    before = _FUNCTIONS.ravel().take(made.astype(np.intp) * 8 + state).T.ravel()[:n]
+    return before, int(_AFTER[classes[-1], before[-1]])
 
 
 def slice_starts(text: str, breaks: np.ndarray) -> Iterator[np.ndarray]:
