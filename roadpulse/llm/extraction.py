@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.common import broadcast_if_small, free_name, saved
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+#: Comments, declarations and tags. A quote opens a value only behind an equals sign, as browsers read it.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)",
+    re.S,
+)
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements whose content is never text of the page.
-RAW = frozenset("script style noscript template iframe object svg math textarea select title head".split())
+RAW = frozenset("script style noscript template iframe object svg annotation annotation-xml textarea select title head".split())
 #: Elements that hold menus, forms and other page furniture.
 FURNITURE = frozenset("nav footer aside form button dialog menu".split())
 #: Words in class, id and role attributes that mark such furniture.
@@ -49,6 +54,11 @@ _SPACED = frozenset("br td th".split())
 #: Elements that an opening tag of the same kind closes.
 _CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
+#: Levels of a tree; what is nested deeper is put beside the last one, as browsers do at some depth.
+_DEEPEST = 200
+#: Siblings that are aligned at each end of a longer row of them. Template stands around an article, not amid its paragraphs.
+_ALIGNED = 200
+
 
 @dataclass
 class Node:
@@ -75,6 +85,12 @@ class Node:
         return out
 
 
+def _marks(tag: str, attributes: str) -> list[str]:
+    """Values of class, id and role; the ids of headings and paragraphs are names of their text, not of their part in the page."""
+    found = _NAMED.findall(attributes) if "=" in attributes else []
+    return ["".join(values) for name, *values in found if not (tag in _PROSE and name.lower() == "id")]
+
+
 def _furniture(tag: str, marks: list[str], within_article: bool) -> bool:
     names = [n for mark in marks for n in mark.lower().split() if not _STATE.fullmatch(n)]
     words = {w for n in names for w in re.split(r"[_-]+", n)}
@@ -102,6 +118,7 @@ def parse(page: str | None) -> Node:
     page = page or ""
     root = Node("page", "page")
     stack, text, at = [root], [], 0
+    beside: Counter = Counter()  # elements still open around others that stand beside them
 
     def flush() -> None:
         if joined := " ".join(html.unescape("".join(text)).split()):
@@ -121,23 +138,29 @@ def parse(page: str | None) -> Node:
         elif tag in _SPACED:
             text.append(" ")
         if tag not in BLOCKS:
-            marks = [] if closing or tag in _EMPTY or "=" not in rest else ["".join(m[1:]) for m in _NAMED.findall(rest)]
+            marks = [] if closing or tag in _EMPTY else _marks(tag, rest)
             if not (marks and _furniture(tag, marks, False)):
                 if not (closing and stack[-1].tag == tag):
                     continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             flush()
-            if depth:
+            if beside[tag] and (depth < len(stack) - 1 or len(stack) < _DEEPEST):
+                beside[tag] -= 1
+            elif depth:
                 del stack[depth:]
             continue
         flush()
         while tag in _CLOSED_BY.get(stack[-1].tag, ()):
             stack.pop()
-        marks = ["".join(m[1:]) for m in _NAMED.findall(rest)] if "=" in rest else []
+        marks = _marks(tag, rest)
         inside = any(n.tag in ("article", "main") for n in stack)
         node = Node(".".join([tag, *sorted(set(" ".join(marks).split()))]), tag, _furniture(tag, marks, inside))
         node.marked = node.skipped and not _furniture(tag, [], inside)
+        if len(stack) >= _DEEPEST:
+            around = stack.pop()
+            beside[around.tag] += 1
+            node.skipped |= around.skipped
         stack[-1].parts.append(node)
         if tag not in _EMPTY:
             stack.append(node)
@@ -151,7 +174,7 @@ def matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Simple tree matching: the most nodes that two trees share in order, and these pairs."""
     if a.name != b.name:
         return 0, []
-    left, right = a.nodes, b.nodes
+    left, right = (n if len(n) <= 2 * _ALIGNED else n[:_ALIGNED] + n[-_ALIGNED:] for n in (a.nodes, b.nodes))
     best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, x in enumerate(left):
         for j, y in enumerate(right):
@@ -276,13 +299,13 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
-def wrappers(df: DataFrame, url: str = "url", page: str = "html", samples: int = 5, page_chars: int = 200_000) -> DataFrame:
+def wrappers(df: DataFrame, url: str = "url", page: str = "html", samples: int = 5) -> DataFrame:
     """``host``, ``path`` and ``constant``: where each host keeps its articles, and what all of them repeat.
 
-    Learned from at most ``samples`` pages a host, drawn by hash, of which the
-    first ``page_chars`` characters count; pages without a host are not used.
+    Learned from at most ``samples`` whole pages a host, drawn by hash; pages
+    without a host are not used.
     """
-    own = df.select(host_of(F.col(url)).alias("host"), F.substring(page, 1, page_chars).alias("page")).where("host != '' AND page != ''")
+    own = df.select(host_of(F.col(url)).alias("host"), F.col(page).alias("page")).where("host != '' AND page != ''")
     own = own.withColumn("h", F.xxhash64("page"))
     drawn = own.groupBy("host", F.pmod("h", F.lit(samples)).alias("part")).agg(F.min("h").alias("h"))
     pages = own.join(broadcast_if_small(saved(drawn, "sampled_pages")), ["host", "h"]).dropDuplicates(["host", "h"])
