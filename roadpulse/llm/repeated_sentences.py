@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import broadcast_if_small, saved, text_key
+from roadpulse.llm.common import saved
 
-#: A sentence runs to the end of its line, or to a stop and the blanks after it.
-_SENTENCE = re.compile(r"[^\n]*?(?:[.!?…]+[\"'”’»)]*(?=\s)|(?=\n)|\Z)\s*|\s+")
+#: A sentence runs to the end of its line, or to a stop and the blanks after it. What one part has taken is never tried again.
+_SENTENCE = re.compile(r"(?:[^\n.!?…]++|[.!?…]++[\"'”’»)]*+(?!\s))*+(?:[.!?…]++[\"'”’»)]*+)?\s*+")
+#: The hash of a passage as two numbers.
+_HASH = struct.Struct("<qi")
 
 
 def sentences(text: str | None) -> list[str]:
@@ -46,8 +49,8 @@ def _ends(sizes: np.ndarray, owner: np.ndarray, run: int, words: int) -> np.ndar
     return np.minimum(several, np.searchsorted(total, total[:-1] + run * words, "left"))
 
 
-def spans(parts: list[tuple[int, str]], run: int, words: int) -> list[tuple[int, int, bytes]]:
-    """First and last piece and hash of the shortest passages that start or end at each piece.
+def spans(parts: list[tuple[int, str]], run: int, words: int) -> list[tuple[int, int, int, int]]:
+    """First and last piece and 96-bit hash, as two numbers, of the shortest passages that start or end at each piece.
 
     A passage is of ``run`` sentences or more and holds ``words`` words, or
     holds ``run * words`` words of fewer sentences. Any longer passage is
@@ -64,7 +67,7 @@ def spans(parts: list[tuple[int, str]], run: int, words: int) -> list[tuple[int,
     out = []
     for begin, end in sorted(found):
         text = " ".join(joined[begin:end]).encode("utf-8", "surrogatepass")
-        out.append((filled[begin], filled[end - 1], hashlib.blake2b(text, digest_size=12).digest()))
+        out.append((filled[begin], filled[end - 1], *_HASH.unpack(hashlib.blake2b(text, digest_size=12).digest())))
     return out
 
 
@@ -81,21 +84,23 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
     empty text.
     """
     rows = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    rows = rows.withColumn("key", text_key(F.col("text")))
+    # Tells rows with the same key apart; narrow, since it goes with every passage.
+    rows = rows.withColumn("version", F.hash(F.coalesce("text", F.lit(""))))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(i, k, *span) for i, k, t in zip(batch["id"], batch["key"], batch["text"]) for span in spans(pieces(t, words), run, words)]
+            out = [(i, v, *span) for i, v, t in zip(batch["id"], batch["version"], batch["text"]) for span in spans(pieces(t, words), run, words)]
             for at in range(0, len(out), 100_000):
-                yield pd.DataFrame(out[at : at + 100_000], columns=["id", "key", "begin", "end", "span"])
+                yield pd.DataFrame(out[at : at + 100_000], columns=["id", "version", "begin", "end", "h1", "h2"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    found = saved(rows.mapInPandas(hashed, f"id {id_type}, key binary, begin int, end int, span binary"), "spans")
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "key", "begin")
-    first = found.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = found.join(broadcast_if_small(saved(first, "first_spans")), "span").where(place != F.col("first"))
-    covered = later.groupBy("id", "key").agg(F.collect_set(F.struct("begin", "end")).alias("repeats"))
-    covered = covered.withColumnsRenamed({"id": "own_id", "key": "own_key"})
+    found = saved(rows.mapInPandas(hashed, f"id {id_type}, version int, begin int, end int, h1 long, h2 int"), "spans")
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "version", "begin")
+    first = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Both joins deal out their rows at every size; hot passages are split by adaptive execution.
+    later = found.join(first.hint("merge"), ["h1", "h2"]).where(place != F.col("first"))
+    covered = later.groupBy("id", "version").agg(F.collect_set(F.struct("begin", "end")).alias("repeats"))
+    covered = covered.withColumnsRenamed({"id": "own_id", "version": "own_version"})
 
     @F.pandas_udf("n_sentences long, n_removed long, kept_text string")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -111,5 +116,5 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
             out.append((count, len({i for (i, _), g in zip(parts, gone) if g}), "".join(p for (_, p), g in zip(parts, gone) if not g)))
         return pd.DataFrame(out, columns=["n_sentences", "n_removed", "kept_text"])
 
-    joined = rows.join(covered, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("key") == F.col("own_key")), "left")
+    joined = rows.join(covered.hint("merge"), F.col("id").eqNullSafe(F.col("own_id")) & (F.col("version") == F.col("own_version")), "left")
     return joined.select(F.col("id").alias(key), cut("text", "repeats").alias("c")).select(key, "c.*")
