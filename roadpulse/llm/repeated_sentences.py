@@ -22,7 +22,9 @@ from roadpulse.llm.common import saved
 #: A sentence runs to the end of its line, or to a stop and the blanks after it. What one part has taken is never tried again.
 _SENTENCE = re.compile(r"(?:[^\n.!?…]++|[.!?…]++[\"'”’»)]*+(?!\s))*+(?:[.!?…]++[\"'”’»)]*+)?\s*+")
 #: The hash of a passage as two numbers.
-_HASH = struct.Struct("<qi")
+_HASH = struct.Struct("<qh")
+#: Versions that rows with the same key are told apart by.
+_VERSIONS = 1 << 16
 
 
 def sentences(text: str | None) -> list[str]:
@@ -50,7 +52,7 @@ def _ends(sizes: np.ndarray, owner: np.ndarray, run: int, words: int) -> np.ndar
 
 
 def spans(parts: list[tuple[int, str]], run: int, words: int) -> list[tuple[int, int, int, int]]:
-    """First and last piece and 96-bit hash, as two numbers, of the shortest passages that start or end at each piece.
+    """First and last piece and 80-bit hash, as two numbers, of the shortest passages that start or end at each piece.
 
     A passage is of ``run`` sentences or more and holds ``words`` words, or
     holds ``run * words`` words of fewer sentences. Any longer passage is
@@ -67,7 +69,7 @@ def spans(parts: list[tuple[int, str]], run: int, words: int) -> list[tuple[int,
     out = []
     for begin, end in sorted(found):
         text = " ".join(joined[begin:end]).encode("utf-8", "surrogatepass")
-        out.append((filled[begin], filled[end - 1], *_HASH.unpack(hashlib.blake2b(text, digest_size=12).digest())))
+        out.append((filled[begin], filled[end - 1], *_HASH.unpack(hashlib.blake2b(text, digest_size=10).digest())))
     return out
 
 
@@ -85,7 +87,7 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
     """
     rows = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     # Tells rows with the same key apart; narrow, since it goes with every passage.
-    rows = rows.withColumn("version", F.hash(F.coalesce("text", F.lit(""))))
+    rows = rows.withColumn("version", F.pmod(F.hash(F.coalesce("text", F.lit(""))), F.lit(_VERSIONS)).cast("int"))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,11 +96,15 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", run:
                 yield pd.DataFrame(out[at : at + 100_000], columns=["id", "version", "begin", "end", "h1", "h2"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    found = saved(rows.mapInPandas(hashed, f"id {id_type}, version int, begin int, end int, h1 long, h2 int"), "spans")
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "version", "begin")
+    found = saved(rows.mapInPandas(hashed, f"id {id_type}, version int, begin int, end int, h1 long, h2 short"), "spans")
+    # What is dealt out by passage is packed: rows of few short columns take the least room.
+    found = found.select("id", (F.shiftleft(F.col("begin").cast("long"), 32) + F.shiftleft(F.col("end") - F.col("begin"), 16) + F.col("version")).alias("at"), "h1", "h2")
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "at")
     first = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Both joins deal out their rows at every size; hot passages are split by adaptive execution.
     later = found.join(first.hint("merge"), ["h1", "h2"]).where(place != F.col("first"))
+    begin = F.shiftright("at", 32).cast("int")
+    later = later.select("id", (F.col("at") % _VERSIONS).cast("int").alias("version"), begin.alias("begin"), (begin + F.shiftright("at", 16) % _VERSIONS).cast("int").alias("end"))
     covered = later.groupBy("id", "version").agg(F.collect_set(F.struct("begin", "end")).alias("repeats"))
     covered = covered.withColumnsRenamed({"id": "own_id", "version": "own_version"})
 
