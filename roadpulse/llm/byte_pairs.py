@@ -246,6 +246,26 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def _encoded(texts: Iterator[pd.Series], path: str) -> Iterator[list[np.ndarray]]:
+    """Ids of all ``texts`` in turn, in lists of about ``_SCANNED`` characters, so that no more is held at once."""
+    known, batch, size = vocabulary(path), [], 0
+    for series in texts:
+        for text in series:
+            batch.append(text or "")
+            size += len(batch[-1])
+            if size >= _SCANNED:
+                yield known.encoded(batch)
+                batch, size = [], 0
+        if batch:
+            yield known.encoded(batch)
+            batch, size = [], 0
+
+
+def _starts(ids: np.ndarray, known: Vocabulary) -> np.ndarray:
+    lengths = known.lengths[ids]
+    return (np.cumsum(lengths) - lengths).astype(np.int32)
+
+
 def tokens(text: Column, path: str) -> Column:
     """``ids`` and ``starts`` of each whole text's tokens; ``starts`` are places in its UTF-8 bytes.
 
@@ -254,23 +274,28 @@ def tokens(text: Column, path: str) -> Column:
     ordinary text. A null or empty text has no tokens.
     """
 
-    @F.pandas_udf("struct<ids:array<int>,starts:array<long>>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        known, ids, batch, size = vocabulary(path), [], [], 0
-        for text in texts:
-            batch.append(text or "")
-            size += len(batch[-1])
-            if size >= _SCANNED:
-                ids += known.encoded(batch)
-                batch, size = [], 0
-        if batch:
-            ids += known.encoded(batch)
-        starts = [np.cumsum(n) - n for n in (known.lengths[i] for i in ids)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "starts": pd.Series(starts, dtype=object)})
+    @F.pandas_udf("struct<ids:array<int>,starts:array<int>>")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for ids in _encoded(texts, path):
+            starts = [_starts(i, vocabulary(path)) for i in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "starts": pd.Series(starts, dtype=object)})
 
     return encode(text)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """``ids`` of each whole text's tokens and the bytes ``decoded`` from them, in one pass through Python."""
+
+    @F.pandas_udf("struct<ids:array<int>,decoded:binary>")
+    def there_and_back(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = vocabulary(path)
+        for ids in _encoded(texts, path):
+            back = [known.decoded(i, _starts(i, known)) for i in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
+
+    return there_and_back(text)
+
+
 def decoded(found: Column, path: str) -> Column:
     """The UTF-8 bytes of ``tokens``, or of any consecutive ones of them; null gives null."""
 

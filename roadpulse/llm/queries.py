@@ -95,8 +95,7 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
 def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number and hash of its byte pair tokens, and the hash of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    found = table(spark, tables_dir, "documents").select("doc_id", byte_pairs.tokens(F.col("text"), path).alias("t"))
-    found = found.select("doc_id", "t.ids", byte_pairs.decoded(F.col("t"), path).alias("decoded"))
+    found = table(spark, tables_dir, "documents").select("doc_id", byte_pairs.round_trip(F.col("text"), path).alias("t")).select("doc_id", "t.*")
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
