@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.common import saved
 
-#: Largest size of a whole-number component for which squared distances of vectors of 2,048 components fit 64 bits.
+#: Largest size of a whole-number component for which squared distances of vectors of 1,024 components fit 64 bits.
 LARGEST = 1 << 25
 
 

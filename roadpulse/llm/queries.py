@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import string
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from roadpulse.llm import (
 )
 from roadpulse.llm.common import held_out, saved, table
 
-#: Key of the surrogates where the session sets none; set your own to keep them unpredictable.
-SURROGATE_KEY = "change-me"
+#: Keys drawn for applications that set none.
+_DRAWN_KEYS: dict[str, str] = {}
 #: Longest training sequence, in tokens.
 SEQUENCE_LENGTH = 2048
 
@@ -50,8 +51,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates are drawn with, from the session's ``roadpulse.surrogate.key``."""
-    return spark.conf.get("roadpulse.surrogate.key", None) or SURROGATE_KEY
+    """The secret that surrogates are drawn with, from the session's ``roadpulse.surrogate.key``.
+
+    Without that setting each application draws its own and keeps it to itself:
+    nobody can recompute its surrogates, and the next run gives others.
+    """
+    own = _DRAWN_KEYS.setdefault(spark.sparkContext.applicationId, secrets.token_hex(16))
+    return spark.conf.get("roadpulse.surrogate.key", None) or own
 
 
 def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ _WORD = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
 _LABEL = r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?"
 _LOCAL = r"[\p{L}\p{N}._%+-]"
 
+#: Numbers grouped by thousands, such as 25 000 000 or 12.345.678.
+_GROUPED = r"[1-9]\d?(?:(?: \d{3}){2,}|(?:\.\d{3}){2,})(?![\p{L}\p{N}])|[1-9]\d{0,2}(?:[ .]000)+(?![\p{L}\p{N}])"
+
 #: Patterns by kind; at one place the first that matches counts. Each can only
 #: start at the edge of a word or number, which keeps the search linear.
 PATTERNS = {
@@ -50,7 +53,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\p{L}\p{N}])|\+\d{8,15}\b",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])(?<!\d[ .])(?!{_GROUPED})" r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\p{L}\p{N}])|\+\d{8,15}\b",
     "name": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{_ALL_TITLES})\b\.? {_WORD}(?: {_WORD})?|(?:{_GIVEN}) {_WORD})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())

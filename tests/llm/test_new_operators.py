@@ -17,7 +17,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from roadpulse.llm import byte_pairs, centroids, extraction, manifest, queries, repeated_sentences
+from roadpulse.llm import byte_pairs, centroids, extraction, manifest, queries, repeated_sentences, surrogates
 from roadpulse.llm.common import ship_package
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -222,3 +222,13 @@ def test_long_runs_of_stops_take_no_time():
     began = time.time()
     assert repeated_sentences.sentences("." * 300_000) == ["." * 300_000] and time.time() - began < 1
     assert np.array([len(repeated_sentences.sentences(s)) for s in ("a. b", "a.b", '"A." b', "a\nb", " \n")]).tolist() == [2, 1, 2, 2, 1]
+
+
+def test_grouped_numbers_are_no_phone_numbers(spark):
+    """All numbers here are made up."""
+    kept = ["It cost 25 000 000 euros.", "About 12.345.678 people came.", "125 000 000 000 bytes", "1 234 567 890 stars"]
+    changed = ["Call +1 (017) 555-7713 now", "Call 030 555 7713 now", "Call 612-555-0199 now"]
+    df = spark.createDataFrame(list(enumerate(kept + changed)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replaced(df, "k")[0].orderBy("doc_id").collect()]
+    assert got[: len(kept)] == kept and all(a != b for a, b in zip(got[len(kept) :], changed))
+    assert queries.surrogate_key(spark) == queries.surrogate_key(spark) != ""
