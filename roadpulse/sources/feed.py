@@ -2,8 +2,8 @@
 
 Both arrive as JSON text. They are parsed once with an explicit schema, as the
 only element of an array: text that is not exactly one JSON object gives no
-array, or one of another length. Bare numbers are put in quotes before, since a
-parsed number would lose its own text (``12.70``, ``1e2``).
+array, or one of another length. Where parsing would change the text of a number
+(``12.70``, ``1e2``), numbers are put in quotes before.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ _UP_TO_NUMBER = rf"(?s)\G((?:[^\"0-9-]++|{_STRING})*+)({_NUMBER})(?![0-9A-Za-z.+
 
 
 def numbers_as_text(text: Column) -> Column:
-    """JSON ``text`` with its numbers in quotes, each as written; strings stay as they are."""
-    return F.when(text.rlike(r":\s*+-?[0-9]"), F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')).otherwise(text)
+    """JSON ``text`` with its numbers in quotes, each as written, if it has any that parsing would change.
+
+    Those are numbers with a fraction or exponent, and ``-0``. Strings stay as they are.
+    """
+    return F.when(text.rlike(r":\s*+(?:-0|-?[0-9]++[.eE])"), F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')).otherwise(text)
 
 
 def _objects(text: Column, schema: T.StructType) -> Column:
