@@ -37,10 +37,17 @@ TITLES = {
 _ALL_TITLES = "|".join(" ".join(TITLES.values()).split())
 _GIVEN = "|".join(" ".join(v for (kind, _), v in NAMES.items() if kind != "family").split())
 _WORD = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
+#: Words right before a person's full name.
+_BEFORE = "[Nn]ame is|Name:|[Nn]amed|I am|I'm|Dear|Hello|Contact|contact|Author:|[Ss]igned by|[Ww]ritten by|[Rr]egards,|Sincerely,"
+#: What follows a person's full name: an age, or the person's own mail address.
+_AFTER = r", (?:aged )?\d\d,| [<(]?[\p{L}\p{N}._%+-]{1,64}@"
 
 _LABEL = r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?"
 _LOCAL = r"[\p{L}\p{N}._%+-]"
 
+#: Up to this length texts are permuted within their format.
+_SHORT = 24
+
 #: Numbers grouped by thousands, such as 25 000 000 or 12.345.678.
 _GROUPED = r"[1-9]\d?(?:(?: \d{3}){2,}|(?:\.\d{3}){2,})(?![\p{L}\p{N}])|[1-9]\d{0,2}(?:[ .]000)+(?![\p{L}\p{N}])"
 
@@ -54,7 +61,8 @@ PATTERNS = {
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": rf"(?<![\p{{L}}\p{{N}}])(?<!\d[ .])(?!{_GROUPED})" r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\p{L}\p{N}])|\+\d{8,15}\b",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{_ALL_TITLES})\b\.? {_WORD}(?: {_WORD})?|(?:{_GIVEN}) {_WORD})",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{_ALL_TITLES})\b\.? {_WORD}(?: {_WORD})?|(?:{_GIVEN}) {_WORD}"
+    rf"|(?<=\b(?:{_BEFORE})\s){_WORD} {_WORD}|{_WORD} {_WORD}(?={_AFTER}))",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -72,7 +80,7 @@ def kind_of(entity: Column) -> Column:
         "ssn": entity.rlike(r"^\d{3}-\d{2}-\d{4}$"),
         "card": entity.rlike(r"^\d{4}([ -]?\d{4}){2}[ -]?\d{1,7}$"),
         "phone": entity.rlike(r"^[+(\d][\d ().-]+$"),
-        "name": entity.rlike(rf"^(?:(?:{_ALL_TITLES})\b\.? {_WORD}(?: {_WORD})?|(?:{_GIVEN}) {_WORD})$"),
+        "name": entity.rlike(rf"^(?:(?:{_ALL_TITLES})\b\.? {_WORD}(?: {_WORD})?|{_WORD} {_WORD})$"),
     }
     return F.coalesce(*[F.when(test, F.lit(kind)) for kind, test in plain.items()], F.lit("secret"))
 
@@ -103,12 +111,40 @@ def _same_shape(entity: Column, digest: Column, letters: str = "abcdefghijklmnop
     return F.array_join(F.transform(F.split(entity, ""), drawn), "")
 
 
-def _email(entity: Column, digest: Column, key: str) -> Column:
-    """Another local part at another host; the same host always becomes the same one."""
+def _permuted(text: Column, key: str, *seed: Column) -> Column:
+    """``text`` with every digit and Latin letter shifted within its kind.
+
+    Each shift depends on the signs before it, then on those after it. For one
+    seed this permutes the texts of a format: different texts never meet.
+    """
+
+    def shifted(done: Column, char: Column) -> Column:
+        by = F.conv(F.substring(_digest(key, *seed, done), 1, 7), 16, 10).cast("int")
+        turned = lambda first, size: F.char(F.lit(ord(first)) + (F.ascii(char) - ord(first) + by) % size)
+        new = F.when(char.rlike("[0-9]"), turned("0", 10)).when(char.rlike("[a-z]"), turned("a", 26)).when(char.rlike("[A-Z]"), turned("A", 26))
+        return F.concat(done, new.when(char.rlike(r"\p{L}"), F.char(F.lit(97) + by % 26)).otherwise(char))
+
+    for _ in range(2):
+        text = F.reverse(F.aggregate(F.split(text, ""), F.lit(""), shifted))
+    return text
+
+
+def _redrawn(text: Column, digest: Column, key: str, *seed: Column) -> Column:
+    """``text`` in the same format: permuted if it is short, else drawn, since long formats have room enough."""
+    return F.when(F.length(text) <= _SHORT, _permuted(text, key, *seed)).otherwise(_same_shape(text, digest))
+
+
+def _email(entity: Column, digest: Column, key: str, attempt: Column) -> Column:
+    """Another local part at another host; the same host always becomes the same one.
+
+    From the third attempt on the local part grows, so full hosts find room too.
+    """
     host = F.lower(F.substring_index(entity, "@", -1))
     name = F.regexp_extract(host, r"^(.*?)((?:\.example)?\.[^.]+)$", 1)
     end = F.regexp_extract(host, r"^(.*?)((?:\.example)?\.[^.]+)$", 2)
-    return F.concat(_same_shape(F.substring_index(entity, "@", 1), digest), F.lit("@"), _same_shape(name, _digest(key, F.lit("host"), host)), end)
+    local = _redrawn(F.substring_index(entity, "@", 1), digest, key, host, attempt.cast("string"))
+    more = F.when(attempt > 1, _same_shape(F.lit("a" * 8), digest)).otherwise("")
+    return F.concat(local, more, F.lit("@"), _same_shape(name, _digest(key, F.lit("host"), host)), end)
 
 
 def _ip(digest: Column) -> Column:
@@ -123,19 +159,20 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d)
 
 
-def _card(entity: Column, digest: Column) -> Column:
+def _card(entity: Column, digest: Column, key: str, attempt: Column) -> Column:
     """Another number with the same first digit; valid if the original is."""
-    drawn = F.concat(F.substring(entity, 1, 1), F.substring(_same_shape(entity, digest), F.lit(2), F.length(entity) - 2))
+    first = F.substring(entity, 1, 1)
+    drawn = F.concat(first, _permuted(F.substring(entity, F.lit(2), F.length(entity) - 2), key, first, attempt.cast("string")))
     plain = lambda c: F.regexp_replace(c, "[ -]", "")
     check = (F.lit(10) - _luhn(F.concat(plain(drawn), F.lit("0"))) % 10) % 10
     last = F.when(_luhn(plain(entity)) % 10 == 0, check).otherwise((check + 1 + _number(digest, 99, 9)) % 10)
     return F.concat(drawn, last.cast("string"))
 
 
-def _phone(entity: Column, digest: Column) -> Column:
+def _phone(entity: Column, key: str, attempt: Column) -> Column:
     """Another number behind the same country code."""
     code = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
-    return F.concat(code, _same_shape(F.substring(entity, F.length(code) + 1, F.length(entity)), digest))
+    return F.concat(code, _permuted(F.substring(entity, F.length(code) + 1, F.length(entity)), key, code, attempt.cast("string")))
 
 
 def _person(entity: Column, key: str, attempt: Column) -> Column:
@@ -170,10 +207,10 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
     label = F.regexp_extract(entity, f"^(?:{_LABEL}|AKIA)", 0)  # a secret keeps what announces it
     value = F.substring(entity, F.length(label) + 1, F.length(entity))
     digest = _digest(key, kind, F.when(kind == "secret", value).otherwise(entity), attempt.cast("string"))
-    secret = F.concat(label, F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), _same_shape(value, digest, "abcdef")).otherwise(_same_shape(value, digest)))
+    secret = F.concat(label, F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), _same_shape(value, digest, "abcdef")).otherwise(_redrawn(value, digest, key, kind, attempt.cast("string"))))
     return (
-        F.when(kind == "email", _email(entity, digest, key)).when(kind == "ip", _ip(digest)).when(kind == "card", _card(entity, digest))
-        .when(kind == "phone", _phone(entity, digest)).when(kind == "ssn", _same_shape(entity, digest))
+        F.when(kind == "email", _email(entity, digest, key, attempt)).when(kind == "ip", _ip(digest)).when(kind == "card", _card(entity, digest, key, attempt))
+        .when(kind == "phone", _phone(entity, key, attempt)).when(kind == "ssn", _permuted(entity, key, kind, attempt.cast("string")))
         .when(kind == "name", _person(entity, key, attempt)).otherwise(secret)
     )
 
