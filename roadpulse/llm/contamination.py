@@ -28,14 +28,17 @@ _BITS = 22  # of the table that says which q-grams occur in some segment
 class Budget:
     """How passages are compared.
 
-    ``segment``: characters compared at once; longer items are cut into such
-    segments, each starting half a segment after the one before. ``errors``:
+    ``whole``: longest item, in characters, that has to be present as a whole.
+    Longer ones are cut into segments of ``segment`` characters, each starting
+    half a segment after the one before; one of them is enough. ``errors``:
     edits allowed per character. ``q``: length of the shared q-grams; at most
-    ``1 / errors``. Items shorter than ``least`` characters are too common to
-    tell anything and are left out.
+    ``1 / errors``. Items shorter than ``least`` characters have to occur
+    unchanged, as whole words; those shorter than ``q`` are too common to tell
+    anything and are left out.
     """
 
-    segment: int = 200
+    whole: int = 200
+    segment: int = 100
     errors: float = 0.06
     q: int = 10
     least: int = 40
@@ -95,14 +98,19 @@ class Passages:
     def __init__(self, items: list[tuple[int, str]], budget: Budget):
         self.budget = budget
         self.items, self.texts = [], []
+        self.short: dict[int, list[tuple[int, str]]] = {}  # the short items by the hash of their first q-gram
         for item, text in items:
             text = normalized(text)
             if len(text) < budget.least:
+                for first in gram_hashes(_codes(text[: budget.q]), budget.q):
+                    self.short.setdefault(int(first), []).append((item, text))
                 continue
-            last = max(0, len(text) - budget.segment)
-            for at in [*range(0, last, budget.segment // 2), last]:
+            size = len(text) if len(text) <= budget.whole else budget.segment
+            last = len(text) - size
+            for at in [*range(0, last, size // 2), last]:
                 self.items.append(item)
-                self.texts.append(text[at : at + budget.segment])
+                self.texts.append(text[at : at + size])
+        self.openings = np.array(sorted(self.short), np.uint64)
         self.codes = [_codes(t) for t in self.texts]
         hashes = [gram_hashes(c, budget.q) for c in self.codes]
         self.hashes = np.concatenate([*hashes, np.empty(0, np.uint64)])
@@ -153,14 +161,29 @@ class Passages:
         for k in np.flatnonzero(both >= self.needed[owner]):
             yield int(owner[k]), int(band[k]) * max(1, int(self.edits[owner[k]]))
 
+    def whole_words(self, text: str, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, place) of each short item that ``text`` holds unchanged between word boundaries."""
+        if not len(self.openings):
+            return
+        near = np.minimum(np.searchsorted(self.openings, hashes), len(self.openings) - 1)
+        for at in np.flatnonzero(self.openings[near] == hashes).tolist():
+            for item, own in self.short[int(hashes[at])]:
+                before, after = text[max(0, at - 1) : at], text[at + len(own) : at + len(own) + 1]
+                inside = own[0].isalnum() and before.isalnum() or own[-1].isalnum() and after.isalnum()
+                if not inside and text.startswith(own, at):
+                    yield item, at
+
     def search(self, text: str | None) -> list[dict]:
         """The items found in ``text``, each with its first region and that region's edits."""
-        if not self.items:
+        if not self.items and not self.short:
             return []
         text = normalized(text)
         codes = _codes(text)
+        hashes = gram_hashes(codes, self.budget.q)
         found: dict[int, tuple[int, int]] = {}
-        for segment, diagonal in self.regions(gram_hashes(codes, self.budget.q)):
+        for item, at in self.whole_words(text, hashes):
+            found.setdefault(item, (at, 0))
+        for segment, diagonal in self.regions(hashes) if self.items else ():
             item, most = self.items[segment], max(1, int(self.edits[segment]))
             if item in found:
                 continue
