@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.common import saved
+
 _WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count as terms beside whole words: they join inflected forms.
 _STEMS = (4, 5, 6)
@@ -34,28 +36,23 @@ def terms(text: str | None) -> Counter:
     return out
 
 
-def telling_terms(found: list[set[str]], labels: np.ndarray, most: int, least: int = 5) -> list[str]:
+def telling_terms(examples: DataFrame, most: int, least: int = 5) -> list[str]:
     """At most ``most`` terms whose presence depends on the label beyond chance.
 
+    ``examples`` has a label ``y`` and an array ``terms`` with a ``term`` each.
     Terms in fewer than ``least`` examples are left out. The others are ranked
     by the chi-square statistic of presence against label; it must exceed 30,
     which chance gives one term in 20 million.
     """
-    n, positive = len(labels), int(labels.sum())
-    every, toxic = Counter(), Counter()
-    for own, label in zip(found, labels):
-        every.update(own)
-        if label:
-            toxic.update(own)
-    ranked = []
-    for term, df in every.items():
-        if df >= least and df < n and 0 < positive < n:
-            a, b = toxic[term], df - toxic[term]
-            excess = a * (n - positive - b) - b * (positive - a)
-            score = n * excess**2 / (df * (n - df) * positive * (n - positive))
-            if score > 30:
-                ranked.append((-score, term))
-    return [term for _, term in sorted(ranked)[:most]]
+    n, positive = examples.agg(F.count("y"), F.coalesce(F.sum("y"), F.lit(0))).first()
+    if not 0 < positive < n:
+        return []
+    counts = examples.select("y", F.explode("terms.term").alias("term")).groupBy("term").agg(F.count("y").alias("df"), F.sum("y").alias("a"))
+    df, a, negative = F.col("df").cast("double"), F.col("a").cast("double"), n - positive
+    excess = a * (negative - (df - a)) - (df - a) * (positive - a)
+    score = excess * excess * n / (df * (n - df) * positive * negative)
+    ranked = counts.select("term", F.when((df >= least) & (df < n), score).alias("score")).where("score > 30")
+    return [r.term for r in ranked.orderBy(F.desc("score"), "term").limit(most).collect()]
 
 
 @dataclass
@@ -73,19 +70,20 @@ class Examples:
     levels: np.ndarray  # calibration: vote -> share of toxic examples
     rates: np.ndarray
     neighbours: int
+    keys: list[int | None]  # what the examples are known by
 
     #: Examples in a block.
     width = 64
 
     @classmethod
-    def of(cls, texts: list[Counter], labels: np.ndarray, vocabulary: list[str], neighbours: int) -> Examples:
+    def of(cls, texts: list[Counter], labels: np.ndarray, vocabulary: list[str], neighbours: int, keys: list[int | None]) -> Examples:
         number = {t: i for i, t in enumerate(vocabulary)}
         found = [{number[t]: n for t, n in own.items() if t in number} for own in texts]
         df = np.bincount([t for own in found for t in own], minlength=len(number)) if number else np.zeros(0)
-        self = cls(number, np.log1p(len(texts) / np.maximum(df, 1)), labels, *[np.zeros(0)] * 4, float(labels.mean()) if len(labels) else 0.0, np.zeros(0), np.zeros(0), neighbours)
+        self = cls(number, np.log1p(len(texts) / np.maximum(df, 1)), labels, *[np.zeros(0)] * 4, float(labels.mean()) if len(labels) else 0.0, np.zeros(0), np.zeros(0), neighbours, [])
         # Like examples share blocks, which keeps the block maxima apart.
         order = sorted(range(len(found)), key=lambda i: sorted(found[i]))
-        self.labels = labels[order]
+        self.labels, self.keys = labels[order], [keys[i] for i in order]
         rows = [(t, d, w) for d, i in enumerate(order) for t, w in zip(*self._unit(found[i]))]
         rows.sort()
         self.starts = np.searchsorted([r[0] for r in rows], np.arange(len(number) + 1)) if rows else np.zeros(len(number) + 1, int)
@@ -125,15 +123,18 @@ class Examples:
             found, cosine = found[best], cosine[best]
         return found, cosine
 
-    def vote(self, text: str | None, known: dict) -> tuple[float, list[int]]:
-        """Share of toxic neighbours, weighted by cosine, and their numbers; ``known`` remembers answers."""
-        counts = {self.vocabulary[t]: n for t, n in terms(text).items() if t in self.vocabulary}
+    def vote(self, found: Counter, known: dict) -> tuple[float, list[int | None]]:
+        """Share of toxic neighbours of a text with these terms, weighted by cosine, and the nearest ones' keys.
+
+        ``known`` remembers answers.
+        """
+        counts = {self.vocabulary[t]: n for t, n in found.items() if t in self.vocabulary}
         if not counts:
             return -1.0, []
         key = tuple(sorted(counts.items()))
         if key not in known:
             found, cosine = self.nearest(counts)
-            known[key] = (float(cosine @ self.labels[found] / cosine.sum()) if len(found) else -1.0), found[:3].tolist()
+            known[key] = (float(cosine @ self.labels[found] / cosine.sum()) if len(found) else -1.0), [self.keys[i] for i in found[:3]]
         return known[key]
 
     def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
@@ -158,25 +159,34 @@ class Examples:
 
 
 def learned(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", examples: int = 6000, most_terms: int = 2000, neighbours: int = 15, text_chars: int = 20_000
+    labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", examples: int = 6000, most_terms: int = 2000, neighbours: int = 15
 ) -> Examples:
-    """An index of at most about ``examples`` random rows with a label of 0 or 1.
+    """An index of about ``examples`` random distinct texts with a label of 0 or 1.
 
-    Each example gives the terms of its first ``text_chars`` characters; these
-    bounds keep what the driver fetches small. A quarter of the examples
-    calibrates the votes and is not indexed. Without examples every text scores 0.
+    Whole texts are read, in tasks; the driver fetches the counts of
+    ``most_terms`` terms at most. A text labelled both ways counts as 1. A
+    quarter of the examples calibrates the votes and is not indexed. Without
+    examples every text scores 0.
     """
     rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
     share = min(1.0, examples / max(1, rows.count()))
-    drawn = rows.select(F.substring(text, 1, text_chars).alias("t"), F.col(label).cast("int").alias("y"), F.xxhash64(text, F.lit(17)).alias("h"))
-    drawn = drawn.where(F.pmod("h", F.lit(1_000_003)) < int(share * 1_000_003) + 1).dropDuplicates(["h"]).limit(2 * examples).collect()
-    drawn.sort(key=lambda r: r.h)
-    found, labels = [terms(r.t) for r in drawn], np.array([r.y for r in drawn], float)
-    vocabulary = telling_terms([set(t) for t in found], labels, most_terms)
-    tests = np.arange(len(drawn)) % 4 == 3
-    index = Examples.of([t for t, test in zip(found, tests) if not test], labels[~tests], vocabulary, neighbours)
+    drawn = rows.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"), F.col(key).cast("long").alias("key"), F.xxhash64(text, F.lit(17)).alias("h"))
+    drawn = drawn.where(F.pmod("h", F.lit(1_000_003)) < int(share * 1_000_003) + 1)
+    drawn = drawn.groupBy("h").agg(F.first("t").alias("t"), F.max("y").alias("y"), F.min("key").alias("key"))
+
+    @F.pandas_udf("array<struct<term:string,n:int>>")
+    def counted(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"term": t, "n": n} for t, n in terms(text).items()] for text in texts], dtype=object)
+
+    drawn = saved(drawn.select("h", "y", "key", counted("t").alias("terms")), "labelled_terms")
+    vocabulary = telling_terms(drawn, most_terms)
+    told = F.filter("terms", lambda t: t["term"].isin(vocabulary)) if vocabulary else F.slice("terms", 1, 0)
+    found = sorted(drawn.select("h", "y", "key", told.alias("terms")).collect(), key=lambda r: r.h)
+    counts, labels = [Counter({t.term: t.n for t in r.terms}) for r in found], np.array([r.y for r in found], float)
+    tests = np.arange(len(found)) % 4 == 3
+    index = Examples.of([c for c, test in zip(counts, tests) if not test], labels[~tests], vocabulary, neighbours, [r.key for r, test in zip(found, tests) if not test])
     known: dict = {}
-    votes = np.array([index.vote(r.t, known)[0] for r, test in zip(drawn, tests) if test])
+    votes = np.array([index.vote(c, known)[0] for c, test in zip(counts, tests) if test])
     index.calibrate(votes, labels[tests])
     return index
 
@@ -184,15 +194,15 @@ def learned(
 def scored(text: Column, index) -> Column:
     """Struct of each text's ``score`` and ``evidence``; ``index`` is a broadcast variable.
 
-    ``evidence`` holds the numbers of the nearest examples. Whole texts are
+    ``evidence`` holds the keys of the nearest examples. Whole texts are
     read. A text without any telling term, such as a null or empty one, gets
     the share of toxic examples among those without one.
     """
 
-    @F.pandas_udf("score double, evidence array<int>")
+    @F.pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         known: dict = {}
-        votes = [index.value.vote(t, known) for t in texts]
+        votes = [index.value.vote(terms(t), known) for t in texts]
         return pd.DataFrame({"score": [index.value.score(v) for v, _ in votes], "evidence": [e for _, e in votes]})
 
     return score(text)
