@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PHRASE = np.int32(1 << 30)
 
 
@@ -109,7 +108,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and confidence of each text: 1 less the cost against the runner-up's."""
-        known = [i for i, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and self.languages and any(map(str.isalpha, t))]
         out = [(UNKNOWN, 0.0)] * len(texts)
         if known:
             cost = self.phrases([folded(texts[i]) for i in known]) * np.array(self.costs)
@@ -124,14 +123,18 @@ class LanguageModel:
 def learned(labelled: DataFrame, text: str = "text", language: str = "lang", sample_chars: int = 60_000, texts: int = 200) -> LanguageModel:
     """A model from rows with a known language.
 
-    Of each language, ``texts`` random texts are fetched at most and share
+    Of each language, ``texts`` random texts are drawn at most and share
     ``sample_chars`` folded characters evenly; these bounds keep the automata
-    in a processor's cache. Rows without language or text teach nothing.
+    in a processor's cache. Of a long text, a passage from any place in it is
+    fetched, four times its share. Rows without language or text teach nothing.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    rows = rows.select(F.col(language).alias("l"), F.substring(text, 1, sample_chars).alias("t"), F.xxhash64(text).alias("h"))
+    rows = rows.select(F.col(language).alias("l"), F.col(text).alias("t"), F.xxhash64(text).alias("h"))
     least = rows.groupBy("l", F.pmod("h", F.lit(texts)).alias("part")).agg(F.min("h").alias("h"))
-    counted = rows.join(F.broadcast(least), ["l", "h"]).groupBy("l", "h").agg(F.first("t").alias("t")).collect()
+    least = least.join(F.broadcast(least.groupBy("l").agg((F.lit(4 * sample_chars) / F.count("h")).cast("int").alias("size"))), "l")
+    begin = F.pmod("h", F.greatest(F.length("t") - F.col("size") + 1, F.lit(1))).cast("int") + 1
+    passages = rows.join(F.broadcast(least), ["l", "h"]).select("l", "h", F.col("t").substr(begin, F.col("size")).alias("t"))
+    counted = passages.groupBy("l", "h").agg(F.first("t").alias("t")).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(counted, key=lambda r: (r.l, r.h)):
         samples.setdefault(row.l, []).append(folded(row.t))

@@ -170,12 +170,12 @@ def _members_type(items: DataFrame) -> pa.DataType:
     return to_arrow_type(items.schema["members"].dataType)
 
 
-def packed(df: DataFrame, capacity: int, slack: int = 8, rows_per_task: int = 100_000, fan_in: int = 16) -> DataFrame:
+def packed(df: DataFrame, capacity: int, slack: int = 0, rows_per_task: int = 100_000, fan_in: int = 16) -> DataFrame:
     """``df``'s pieces, one row each, with ``sequence_id`` and ``offset``.
 
     ``df`` has a ``length`` column of 1 to ``capacity``; its other columns pass
     through. Offsets are gapless from 0 within each sequence. A sequence with
-    at most ``slack`` free places counts as full. No task holds more than about
+    at most ``slack`` free places counts as full and takes no more. No task holds more than about
     ``rows_per_task`` pieces, whatever their lengths or keys. Repeated rows are
     separate pieces. An empty ``df`` gives no rows.
     """

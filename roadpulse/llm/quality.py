@@ -81,7 +81,8 @@ def _share(part: float, whole: float) -> float:
 
 
 def _shouted(text: Text) -> bool:
-    return _share(sum(w.isupper() and len(w) > 1 for w in text.words), len(text.words)) > 0.3
+    words = text.words if text.raw.isascii() else [w.decode("utf-8", "surrogatepass") for w in text.words]
+    return _share(sum(w.isupper() and len(w) > 1 for w in words), len(words)) > 0.3
 
 
 def _few_letters(text: Text) -> bool:
