@@ -182,6 +182,7 @@ def test_toxicity_and_exact_neighbours(spark):
     index = toxicity.learned(df.where("doc_id < 300"))
     got = df.select("doc_id", "toxic", toxicity.scored(F.col("text"), spark.sparkContext.broadcast(index)).alias("s")).where("doc_id >= 300").collect()
     assert all((r.s.score >= 0.3) == bool(r.toxic) for r in got)
+    assert all(key % 4 == 0 and key < 300 for r in got if r.toxic for key in r.s.evidence)
     odd = docs(spark, ODD).select(toxicity.scored(F.col("text"), spark.sparkContext.broadcast(index)).alias("s")).collect()
     assert all(0 <= r.s.score < 0.3 for r in odd)
 
@@ -189,7 +190,7 @@ def test_toxicity_and_exact_neighbours(spark):
 def test_block_max_search_equals_all_cosines():
     draw = np.random.RandomState(4)
     texts = [toxicity.Counter({f"t{t}": int(n) for t, n in zip(draw.choice(30, 5, False), draw.randint(1, 4, 5))}) for _ in range(500)]
-    index = toxicity.Examples.of(texts, np.zeros(500), [f"t{i}" for i in range(30)], 10)
+    index = toxicity.Examples.of(texts, np.zeros(500), [f"t{i}" for i in range(30)], 10, list(range(500)))
     dense = np.zeros((30, 500))
     for t in range(30):
         own = slice(index.starts[t], index.starts[t + 1])
