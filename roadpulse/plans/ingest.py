@@ -19,7 +19,7 @@ from roadpulse.operators import merge
 from roadpulse.operators.ranking import top_k_with_ties
 from roadpulse.session import run_dir
 from roadpulse.sources import feed, tables
-from roadpulse.sources.schemas import MEASURES, SENTINEL_MEASURES
+from roadpulse.sources.schemas import ATTRIBUTES, MEASURES, READING_SCHEMA, SENTINEL_MEASURES
 
 SNAPSHOT_COLUMNS = [
     "poll_id",
@@ -56,18 +56,30 @@ def typed_snapshots(polls: DataFrame) -> DataFrame:
 
 
 def polls_with_outcome(polls: DataFrame) -> DataFrame:
-    """Each landing's ``poll_id, polled_at, n_readings`` and whether it succeeded (``ok``)."""
+    """Each landing's ``poll_id, polled_at, n_readings``, whether it succeeded (``ok``), and then its ``list``."""
     env = feed.parse_envelopes(polls)
     ok = F.coalesce(F.col("parsed") & (F.col("code") == F.lit(feed.SUCCESS)), F.lit(False))
-    return env.select("poll_id", "polled_at", "n_readings", ok.alias("ok"))
+    return env.select("poll_id", "polled_at", "n_readings", ok.alias("ok"), F.when(ok, F.col("list")).alias("list"))
+
+
+#: What the audit needs to know of a distinct poll.
+_OUTCOME = ["landings", "polled_at", "ok", "n_readings"]
+
+
+def _landings(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per distinct poll: its outcome, and the columns ``keep`` of one of its identical copies."""
+    # Bodies are parsed first, so that only what is asked for is shuffled.
+    return polls_with_outcome(polls).groupBy("poll_id").agg(
+        F.count(F.lit(1)).alias("landings"), *[F.first(c).alias(c) for c in [*_OUTCOME[1:], *(keep or [])]]
+    )
 
 
 def poll_audit_of(polls: DataFrame) -> DataFrame:
     """SUCCESS or ERROR per distinct poll, with its clock label and counts."""
-    # Bodies are parsed first, so that only their counts are shuffled.
-    landings = polls_with_outcome(polls).groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("landings"), *[F.first(c).alias(c) for c in ("polled_at", "ok", "n_readings")]
-    )
+    return _audit_rows(_landings(polls))
+
+
+def _audit_rows(landings: DataFrame) -> DataFrame:
     return landings.select(
         "poll_id",
         audit_timestamp(F.col("polled_at")).alias("polled_label"),
@@ -196,6 +208,20 @@ def fastest_routes_mean_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- the whole ingest job, with its outputs -------------------------------
 
 
+def _readings_and_polls(polls: DataFrame) -> DataFrame:
+    """The readings of the successful polls, and before them one row for every poll, from one parse of each body.
+
+    A poll's own row (``is_poll``) has position -1, no reading and the poll's ``outcome``.
+    """
+    landed = _landings(polls, keep=["list"])
+    nothing = F.array(F.lit(None).cast(READING_SCHEMA))
+    rows = landed.select("poll_id", F.struct(*_OUTCOME).alias("outcome"), F.when(F.col("list").isNull(), nothing).otherwise(F.concat(nothing, "list")).alias("list"))
+    is_poll = F.col("pos") == 0
+    return feed.explode_readings(rows, ["outcome"]).withColumns(
+        {"is_poll": is_poll, "outcome": F.when(is_poll, F.col("outcome")), "pos": F.col("pos") - 1}
+    )
+
+
 def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
     """Run the ingest job over ``polls`` and write its three outputs.
 
@@ -210,10 +236,12 @@ def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
     paths = {k: f"{out_root}/{k}" for k in ("audit", "archive", "messages")}
     # Step counts gathered while the merge runs, without extra jobs.
     listed, kept = Observation("readings_listed"), Observation("readings_kept")
-    readings = feed.readings_from_polls(polls).observe(listed, F.count(F.lit(1)).alias("n"))
-    valid = merge.drop_sentinels(readings).observe(kept, F.count(F.lit(1)).alias("n"))
-    merged = merge.merge_cameras(valid).persist()
+    readings = _readings_and_polls(polls).observe(listed, F.count_if(~F.col("is_poll")).alias("n"))
+    valid = merge.drop_sentinels(readings).observe(kept, F.count_if(~F.col("is_poll")).alias("n"))
+    # Each poll's own row passes the merge as a group of its own and becomes its audit row.
+    both = merge.merge_cameras(valid, keys=[*merge.ZONE_KEYS, "is_poll"], attributes=[*ATTRIBUTES, "outcome"]).persist()
     try:
+        merged = both.where(~F.col("is_poll")).drop("is_poll", "outcome")
         typed = merge.type_measures(merged, as_type="int").withColumn(
             "event_ts", event_time(F.col("stdDate"), F.col("stdHour"))
         )
@@ -223,10 +251,10 @@ def run_ingest(polls: DataFrame, out_root: str, run_id: str) -> dict:
         _write_by(archived.withColumn("run", F.lit(run_id)), ["run", "dt", "hh"]).json(paths["archive"])
         messages = feed.encode_messages(merged, extra=["poll_id", "first_pos"]).select("value", F.lit(run_id).alias("run"))
         _write_by(messages, ["run"]).text(paths["messages"])
+        audit = _audit_rows(both.where("is_poll").select("poll_id", "outcome.*"))
+        _write_by(audit.withColumns({"audited_at": F.current_timestamp(), "run": F.lit(run_id)}), ["run"]).parquet(paths["audit"])
     finally:
-        merged.unpersist()
-    audit = poll_audit_of(polls).withColumn("audited_at", F.current_timestamp()).withColumn("run", F.lit(run_id))
-    _write_by(audit, ["run"]).parquet(paths["audit"])
+        both.unpersist()
     paths["counts"] = {"readings_listed": listed.get.get("n", 0), "readings_kept": kept.get.get("n", 0)}
     return paths
 
