@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import free_name
+from roadpulse.llm.common import broadcast_if_small, free_name, saved, text_key
 
 FOUND = "array<struct<item:long,start:long,edits:int>>"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -218,15 +220,27 @@ def contaminated(
     normalized text (lower case, single spaces) and its edits. An item counts
     as found when one of its segments is; items with repeated ids count as one.
     Null and empty texts, and an empty benchmark, give empty arrays; items with
-    a null id are left out. Every task holds one block of ``block_chars``
-    benchmark characters at a time; a larger benchmark takes more blocks.
+    a null id are left out. The driver and every task hold one block of
+    ``block_chars`` benchmark characters at a time; a larger benchmark is
+    searched for block by block, each in a job of its own.
     """
     name, spark = free_name(df, into), df.sparkSession
     items = benchmark.select(F.col(item).cast("long").alias("i"), F.col(item_text).alias("t")).where("i IS NOT NULL AND t IS NOT NULL")
     blocks = 1 + (items.agg(F.sum(F.length("t"))).first()[0] or 0) // block_chars
-    found = F.array().cast(FOUND)
+
+    def passages(block: int) -> Broadcast:
+        own = items.where(F.pmod(F.xxhash64("i"), F.lit(blocks)) == block) if blocks > 1 else items
+        return spark.sparkContext.broadcast(Passages(sorted((r.i, r.t) for r in own.collect()), budget))
+
+    if blocks == 1:
+        return df.withColumn(name, _search(F.col(text), passages(0))), name
+    parts = []
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block) if blocks > 1 else items
-        passages = Passages(sorted((r.i, r.t) for r in own.collect()), budget)
-        found = F.concat(found, _search(F.col(text), spark.sparkContext.broadcast(passages)))
-    return df.withColumn(name, found), name
+        own = passages(block)
+        hits = df.select(text_key(F.col(text)).alias("key"), _search(F.col(text), own).alias("found")).where(F.size("found") > 0)
+        parts.append(saved(hits.dropDuplicates(["key"]), "passages"))
+        own.destroy()  # workers let go of it before the next block
+    key = free_name(df, "text_key")
+    found = reduce(DataFrame.unionAll, parts).groupBy(F.col("key").alias(key)).agg(F.array_sort(F.flatten(F.collect_list("found"))).alias(name))
+    marked = df.withColumn(key, text_key(F.col(text))).join(broadcast_if_small(saved(found, "passages")), key, "left").drop(key)
+    return marked.withColumn(name, F.coalesce(name, F.array().cast(FOUND))), name

@@ -91,7 +91,7 @@ def test_contamination_finds_exact_and_edited_passages(spark):
     assert found[20] == [(1, False)] and found[21] == [(1, True)]
     assert not any(v for k, v in found.items() if k not in (20, 21))
     in_blocks, name = contamination.contaminated(docs(spark, rows), benchmark, block_chars=100)
-    assert {r.doc_id for r in in_blocks.where(F.size(name) > 0).collect()} == {20, 21}
+    assert {r.doc_id: [(p.item, p.edits > 0) for p in r[name]] for r in in_blocks.collect()} == found and in_blocks.columns == df.columns
     assert contamination.contaminated(docs(spark, rows), benchmark.limit(0))[0].where(F.size(name) > 0).count() == 0
 
 
