@@ -138,14 +138,44 @@ def similar(a: list[np.ndarray], b: list[np.ndarray], alive: np.ndarray, thresho
     return out
 
 
+def _marks(rule: Similarity):
+    """Adds the MinHash values of texts that have words, as bytes."""
+
+    def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [min_hashes(grams(t, rule.words), rule.bands * rule.rows).tobytes() for t in batch["text"]]
+            yield batch[["key", "text"]].assign(marks=own)
+
+    return marks
+
+
+def _sides(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The signatures of a piece of work, and the places of the two blocks that meet in it."""
+    marks = np.frombuffer(b"".join(group["marks"]), np.uint32).reshape(len(group), -1)
+    halves = [np.flatnonzero(group["half"].to_numpy() == h) for h in (0, 1)]
+    return marks, halves[0], halves[0] if group["low"].iat[0] == group["high"].iat[0] else halves[1]
+
+
+def _prune(rule: Similarity):
+    """Keeps the texts that may be similar to another one of the same piece of work."""
+
+    def prune(group: pd.DataFrame) -> pd.DataFrame:
+        marks, first, second = _sides(group)
+        alive = candidates(marks[first], marks[second], rule)
+        if first is second:
+            np.fill_diagonal(alive, False)
+        kept = np.union1d(first[alive.any(axis=1)], second[alive.any(axis=0)])
+        return group.iloc[kept][["key", "component", "low", "high", "half"]]
+
+    return prune
+
+
 def _compare(rule: Similarity):
     """Compares the texts of one group's block, or of two blocks, with each other."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sets = [grams(t, rule.words) for t in group["text"]]
-        marks = np.stack([min_hashes(s, rule.bands * rule.rows) for s in sets])
-        halves = [np.flatnonzero(group["half"].to_numpy() == h) for h in (0, 1)]
-        first, second = halves if group["low"].iat[0] != group["high"].iat[0] else (halves[0], halves[0])
+        marks, first, second = _sides(group)
         links, root, copies = np.zeros(len(group), np.int64), np.arange(len(group)), group["copies"].to_numpy()
         found = similar([sets[i] for i in first], [sets[j] for j in second], candidates(marks[first], marks[second], rule), rule.threshold)
         if first is second:
@@ -199,14 +229,22 @@ def _classed(df: DataFrame, key: str, text: str, rule: Similarity) -> DataFrame:
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
     members = saved(groups.withColumnRenamed("node", "key").join(copies, "key"), "groups")
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / rule.block).cast("int").alias("blocks"))
-    members = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select(
-        "key", "copies", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+    members = members.join(sizes, "component")
+    once = texts.join(broadcast_if_small(groups.select(F.col("node").alias("key"))), "key", "left_semi").dropDuplicates(["key"])
+    marked = once.mapInPandas(_marks(rule), "key binary, text string, marks binary")
+    marked = saved(members.join(marked, "key"), "marked_texts")
+
+    # In groups of several blocks only the signatures meet; a text follows where it has a partner left.
+    tiles = marked.where("blocks > 1").select("key", "component", "blocks", "marks")
+    tiles = tiles.withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key", "component", "marks", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         (F.col("own") > F.col("other")).cast("int").alias("half"),
     )
-    once = texts.join(broadcast_if_small(groups.select(F.col("node").alias("key"))), "key", "left_semi").dropDuplicates(["key"])
-    work = members.join(once, "key")
+    place = "key binary, component binary, low int, high int, half int"
+    met = saved(tiles.groupBy("component", "low", "high").applyInPandas(_prune(rule), place), "surviving_texts")
+    work = marked.where("blocks = 1").select("component", F.lit(0).alias("low"), F.lit(0).alias("high"), F.lit(0).alias("half"), "key", "copies", "text", "marks")
+    work = work.unionAll(met.join(marked.drop("component"), "key").select(work.columns))
     found = saved(
         work.groupBy("component", "low", "high").applyInPandas(_compare(rule), "key binary, links long, root binary"), "similar_texts"
     )
