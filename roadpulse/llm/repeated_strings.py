@@ -109,9 +109,10 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", leng
     shared = runs.groupBy("gram", "cover").agg(F.count("*").alias("same")).groupBy("gram").agg(F.sum("same").alias("uses"), F.count("*").alias("kinds"))
     shared = broadcast_if_small(saved(shared.where("uses > 1"), "shared_grams"), 2_000_000)
     runs = saved(runs.join(shared, "gram"), "shared_runs")
-    whole = runs.groupBy("cover").agg(F.count("*").alias("same")).where("same > 1").select("cover")
+    # Equal runs share their q-gram too, so both hashes, 128 bits together, have to agree.
+    whole = runs.groupBy("gram", "cover").agg(F.count("*").alias("same")).where("same > 1").select("gram", "cover")
     whole = broadcast_if_small(saved(whole, "repeated_runs"))
-    covered = runs.join(whole, "cover", "left_semi").select("key", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
+    covered = runs.join(whole, ["gram", "cover"], "left_semi").select("key", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
     edges = runs.where("kinds > 1").groupBy("key").agg(F.collect_list(F.struct("gram", "first", "last", "cover")).alias("runs"))
 
