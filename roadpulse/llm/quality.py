@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import time
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from roadpulse.llm.common import BLANKS, free_name
 #: Characters that mark-up, tables and decoration leave in a text.
 SYMBOLS = "#*$%&|<>"
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Thai, Lao, Burmese, Khmer, kana and Han characters: scripts that put no spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]+")
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -86,7 +89,17 @@ def _shouted(text: Text) -> bool:
 
 
 def _few_letters(text: Text) -> bool:
-    return _share(sum(map(len, _LETTERS.findall(text.raw))), text.word_chars) < 0.6
+    letters = sum(map(len, _LETTERS.findall(text.raw)))
+    if _share(letters, text.word_chars) < 0.6 and not text.raw.isascii():
+        letters += sum(unicodedata.category(c).startswith("M") for c in text.raw)  # vowel signs and accents
+    return _share(letters, text.word_chars) < 0.6
+
+
+def _odd_word_length(text: Text) -> bool:
+    mean = _share(text.word_chars, len(text.words))
+    if mean > 20 and not text.raw.isascii():
+        return _share(text.word_chars - sum(map(len, _UNSPACED.findall(text.raw))), len(text.words)) > 20
+    return not 2 <= mean <= 20
 
 
 #: Rules of prose quality; each looks at the whole text.
@@ -96,7 +109,7 @@ RULES = (
     Rule("duplicate_lines", lambda t: t.n_dup_lines >= 3 and _share(t.n_dup_lines, len(t.lines)) > 0.3),
     Rule("shouting", _shouted),
     Rule("few_letters", _few_letters),
-    Rule("word_length", lambda t: not 2 <= _share(t.word_chars, len(t.words)) <= 20),
+    Rule("word_length", _odd_word_length),
     Rule("braces", lambda t: _share(sum(map(t.raw.count, "{};=")), t.word_chars) > 0.05),
 )
 
