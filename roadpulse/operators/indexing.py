@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.session import run_dir
+from roadpulse.session import saved
 
 _PID = "_rp_pid"
 _POS = "_rp_pos"
@@ -33,11 +33,10 @@ def add_row_index(
     """Adds ``index_col``: 0..n-1 within each group in ``order_cols`` order.
 
     Rows equal in every ordering column are interchangeable. ``work_dir`` is
-    the shared folder the sorted rows are materialized in; a fresh folder under
-    the session's shared folder by default.
+    the shared folder the sorted rows are materialized in; by default a
+    working copy under the session's shared folder.
     """
     spark = df.sparkSession
-    work_dir = work_dir or run_dir(spark, "row_index")
     ordering = [F.col(c).asc_nulls_first() for c in group_cols] + [
         (F.col(c) if isinstance(c, str) else c) for c in order_cols
     ]
@@ -46,8 +45,11 @@ def add_row_index(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
-    sorted_rows.write.mode("overwrite").parquet(work_dir)
-    stored = spark.read.parquet(work_dir)
+    if work_dir:
+        sorted_rows.write.mode("overwrite").parquet(work_dir)
+        stored = spark.read.parquet(work_dir)
+    else:
+        stored = saved(sorted_rows, "row_index")
 
     per_part = stored.groupBy(*group_cols, _PID).agg(
         F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import composed
-from roadpulse.session import run_dir
+from roadpulse.session import saved
 
 
 def road_links(batch: DataFrame) -> DataFrame:
@@ -41,17 +41,14 @@ def best_connected(links: DataFrame) -> str | None:
 
 def quickest_times(links: DataFrame, start: str) -> DataFrame:
     """Least minutes from ``start`` to each interchange that ``links`` reach."""
-    spark, root = links.sparkSession, run_dir(links.sparkSession, "quickest_times")
-    times = spark.createDataFrame([(start, 0.0, True)], "interchange string, minutes double, improved boolean")
-    turn = 0
+    times = links.sparkSession.createDataFrame([(start, 0.0, True)], "interchange string, minutes double, improved boolean")
     while not times.where("improved").isEmpty():
         onward = times.where("improved").select(F.col("interchange").alias("origin"), F.col("minutes").alias("so_far"))
         passed_on = onward.join(links, "origin").select("interchange", (F.col("so_far") + F.col("minutes")).alias("minutes"), F.lit(None).cast("double").alias("known"))
         known = times.select("interchange", "minutes", F.col("minutes").alias("known"))
         best = known.unionAll(passed_on).groupBy("interchange").agg(F.min("minutes").alias("minutes"), F.max("known").alias("known"))
         best = best.select("interchange", "minutes", (F.col("known").isNull() | (F.col("minutes") < F.col("known"))).alias("improved"))
-        best.write.parquet(f"{root}/{turn}")
-        times, turn = spark.read.parquet(f"{root}/{turn}"), turn + 1
+        times = saved(best, "quickest_times")
     return times.drop("improved")
 
 
@@ -81,12 +78,10 @@ def rooted(edges: DataFrame) -> DataFrame:
     is in; ``hops`` are the fewest edges to it. Each round, the nodes that
     learned of a better root or a shorter way tell their neighbours.
     """
-    spark, folder, turn = edges.sparkSession, run_dir(edges.sparkSession, "rooted"), 0
     near = both_ways(edges)
     nodes = near.select("node").distinct().select("node", F.struct(F.col("node").alias("root"), F.lit(0).alias("hops")).alias("best"), F.lit(True).alias("improved"))
     while True:
-        nodes.write.parquet(f"{folder}/{turn}")
-        nodes, turn = spark.read.parquet(f"{folder}/{turn}"), turn + 1
+        nodes = saved(nodes, "rooted")
         news = nodes.where("improved")
         if news.isEmpty():
             return nodes.select("node", "best.*")
@@ -107,7 +102,6 @@ def bridges(edges: DataFrame) -> DataFrame:
     round doubles the distance they reach. ``n_cut_off`` counts the nodes in the
     smaller of the two parts that closing the edge leaves.
     """
-    spark, folder = edges.sparkSession, run_dir(edges.sparkSession, "bridges")
     nodes = rooted(edges)
     near = both_ways(edges).join(nodes, "node").join(nodes.select(F.col("node").alias("other"), F.col("hops").alias("other_hops")), "other")
     upward = near.where("other_hops < hops").groupBy("node").agg(F.min("other").alias("up"))
@@ -120,10 +114,8 @@ def bridges(edges: DataFrame) -> DataFrame:
     below = nodes.join(upward, "node", "left").join(own, "node", "left").select(
         "node", "root", "up", F.col("up").alias("ahead"), F.coalesce("m1", zero).alias("m1"), F.coalesce("m2", zero).alias("m2"), F.lit(1).cast("long").alias("size")
     )
-    turn = 0
     while True:
-        below.write.parquet(f"{folder}/{turn}")
-        below, turn = spark.read.parquet(f"{folder}/{turn}"), turn + 1
+        below = saved(below, "bridges")
         passing = below.where("ahead IS NOT NULL")
         if passing.isEmpty():
             break
@@ -150,17 +142,14 @@ def jammed_parts(points: DataFrame, gap_minutes: int = 5) -> DataFrame:
     and a point joins the stretches at its segment's two ends. That keeps the
     graph as small as the points, however many meet at one interchange.
     """
-    spark, folder = points.sparkSession, run_dir(points.sparkSession, "jams")
     times = both_ways(points.select("a", "b", "ts").select(F.struct("a", "ts").alias("a"), F.struct("b", "ts").alias("b"))).select("node.*").distinct()
     times = times.toDF("place", "ts")
     by_time = Window.partitionBy("place").orderBy("ts")
     starts = F.coalesce(F.col("ts") > F.lag("ts").over(by_time) + F.expr(f"INTERVAL {gap_minutes} MINUTES"), F.lit(True))
     since = times.withColumn("since", F.when(starts, F.col("ts"))).withColumn("since", F.max("since").over(by_time))
-    since.write.parquet(f"{folder}/stretches")
-    since = spark.read.parquet(f"{folder}/stretches")
+    since = saved(since, "stretches")
     sides = [since.select(F.col("place").alias(end), "ts", F.struct("since", "place").alias(f"{end}_stretch")) for end in ("a", "b")]
     placed = points.join(sides[0], ["a", "ts"]).join(sides[1], ["b", "ts"])
-    placed.write.parquet(f"{folder}/placed")
-    placed = spark.read.parquet(f"{folder}/placed")
+    placed = saved(placed, "placed")
     parts = rooted(placed.select(F.col("a_stretch").alias("a"), F.col("b_stretch").alias("b")).distinct())
     return placed.join(parts.select(F.col("node").alias("a_stretch"), F.col("root").alias("jam")), "a_stretch").drop("a_stretch", "b_stretch")

@@ -27,7 +27,7 @@ from roadpulse.functions.times import LOOKBACK_MINUTES, minute_key, use_wall_clo
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status as ranked_status
 from roadpulse.operators.spelling import closest_names
-from roadpulse.session import run_dir
+from roadpulse.session import saved
 from roadpulse.sources import feed, tables
 
 # The moment the status board query reports on.
@@ -52,9 +52,7 @@ def lookup_snapshots(spark: SparkSession, messages: DataFrame) -> DataFrame:
     a JSON parse per join. This is the shape of the speed view lookups read
     in production.
     """
-    root = run_dir(spark, "lookup_snapshots")
-    feed.snapshots_from_messages(messages).select(*LOOKUP_COLUMNS).write.parquet(root)
-    return spark.read.parquet(root)
+    return saved(feed.snapshots_from_messages(messages).select(*LOOKUP_COLUMNS), "lookup_snapshots")
 
 
 def _inputs(spark: SparkSession, tables_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from roadpulse.functions.measures import batch_int
 from roadpulse.functions.times import use_wall_clock
 from roadpulse.operators import network
 from roadpulse.plans.handoff import evict_committed
-from roadpulse.session import run_dir
+from roadpulse.session import saved
 from roadpulse.sources import feed, tables
 
 #: The forecast learns from the first day and predicts the second.
@@ -70,9 +70,7 @@ def next_day_speed_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def travel_time_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usual minutes from the best-connected interchange to all it can reach."""
     use_wall_clock(spark)
-    root = run_dir(spark, "road_links")
-    network.road_links(tables.hourly_batch(spark, tables_dir)).write.parquet(root)
-    links = spark.read.parquet(root)
+    links = saved(network.road_links(tables.hourly_batch(spark, tables_dir)), "road_links")
     start = network.best_connected(links)
     if start is None:
         return spark.createDataFrame([], "start string, interchange string, minutes double")

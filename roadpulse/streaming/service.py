@@ -23,6 +23,7 @@ from roadpulse.operators.merge import ZONE_KEYS
 from roadpulse.plans.batch import BatchStore, batch_rows
 from roadpulse.plans.ingest import ingest_archive_schema, run_ingest
 from roadpulse.plans.upkeep import ReportStore
+from roadpulse.session import working_copies
 from roadpulse.sources import store
 from roadpulse.sources.schemas import FEED_FIELDS, HOUR_COLUMNS, MEASURES
 from roadpulse.streaming import jobs
@@ -84,7 +85,8 @@ class TrafficService:
             columns = [*FEED_FIELDS, *_POLL_COLUMNS, *HOUR_COLUMNS]
             live, stored = (rows.where(store.hour_filter(over)).select(*columns) for rows in (spark.table(self.view), self.batch.read(spark)))
             texts = stored.withColumns({m: F.col(m).cast("string") for m in MEASURES})
-            self.batch.commit(batch_rows(live.unionByName(texts).dropDuplicates(ZONE_KEYS), keep=_POLL_COLUMNS))
+            with working_copies(spark):
+                self.batch.commit(batch_rows(live.unionByName(texts).dropDuplicates(ZONE_KEYS), keep=_POLL_COLUMNS))
             self.reports.replace_hours(self.batch.read(spark).where(store.hour_filter(over)), over)
             self.reports.refresh(spark, datetime.now(timezone.utc))
             jobs.drop_hours(self.view, spark.createDataFrame(over, "dt string, hh string"))
