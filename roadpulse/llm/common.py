@@ -9,7 +9,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.session import run_dir
+from roadpulse.session import saved
+
+__all__ = ["BLANKS", "broadcast_if_small", "free_name", "held_out", "saved", "ship_package", "table", "text_key"]
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\r\x0b\x0c"
@@ -20,17 +22,6 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Cuts the lineage: a lost executor rereads files instead of recomputing,
-    and values that depend on row order or on timing stay as they were.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """``df``, of a few short columns, marked for broadcast if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df
