@@ -43,7 +43,10 @@ def zones_on_route(
     list, so the cap is applied once per ``(routeNo, event_ts)`` on the
     distinct zones, which are already partitioned that way, before the join.
     """
-    zones = route_zone_minutes(snapshots)
+    wanted = route_requests.where(F.col("code").isNotNull()).select(
+        "request_id", F.col("code").alias("routeNo"), F.explode(lookback_minutes(F.col("req_ts"), lookback)).alias("event_ts")
+    )
+    zones = route_zone_minutes(snapshots.join(wanted.select("event_ts").distinct(), "event_ts", "left_semi"))
     # A count keeps the distinct above as the shared input of both branches
     # (a plain distinct of it would be planned as a second pass over the data).
     minutes = zones.groupBy("routeNo", "event_ts").agg(F.count(F.lit(1)).alias("_zones")).drop("_zones")
@@ -51,9 +54,6 @@ def zones_on_route(
     if cap is not None:
         by_name = Window.partitionBy("routeNo", "event_ts").orderBy("conzoneName")
         capped = capped.withColumn("_n", F.row_number().over(by_name)).where(F.col("_n") <= cap).drop("_n")
-    wanted = route_requests.where(F.col("code").isNotNull()).select(
-        "request_id", F.col("code").alias("routeNo"), F.explode(lookback_minutes(F.col("req_ts"), lookback)).alias("event_ts")
-    )
     newest = (
         wanted.join(minutes, ["routeNo", "event_ts"])
         .groupBy("request_id", "routeNo")
@@ -137,6 +137,18 @@ def first_snapshot_per_zone_minute(snapshots: DataFrame, fields: list[str] | Non
     return first.select("conzoneName", "event_ts", "_s.msg_offset", *[f"_s.{f}" for f in rest])
 
 
+def distinct_questions(phrase_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests with their ``_minute``, and each question they ask once.
+
+    Requests for the same phrase in the same minute have the same answer. A
+    question's ``request_id`` is the struct of its ``phrase`` and ``_minute``,
+    which its answer is joined back on.
+    """
+    asked = phrase_requests.select("request_id", "req_ts", "phrase", F.date_trunc("minute", "req_ts").alias("_minute"))
+    questions = asked.where(F.col("phrase").isNotNull() & F.col("_minute").isNotNull()).select("phrase", "_minute").distinct()
+    return asked, questions.select(F.struct("phrase", "_minute").alias("request_id"), F.col("_minute").alias("req_ts"), "phrase")
+
+
 def zone_status(
     phrase_requests: DataFrame,
     snapshots: DataFrame,
@@ -152,16 +164,13 @@ def zone_status(
     phrase, msg_offset, conzoneName, event_ts`` and the other ``fields`` of
     the snapshot.
 
-    Requests for the same phrase in the same minute have the same answer, so
-    each such question is looked up once, however often it is asked.
+    Each distinct question is looked up once, however often it is asked.
     """
     fields = fields or STATUS_FIELDS
-    asked = phrase_requests.select("request_id", "req_ts", "phrase", F.date_trunc("minute", "req_ts").alias("_minute"))
-    questions = asked.where(F.col("phrase").isNotNull() & F.col("_minute").isNotNull()).select("phrase", "_minute").distinct()
+    asked, questions = distinct_questions(phrase_requests)
     # Snapshots of minutes that no request may be answered from are left out early.
-    minutes = questions.select(F.explode(lookback_minutes(F.col("_minute"), lookback)).alias("event_ts")).distinct()
+    minutes = questions.select(F.explode(lookback_minutes(F.col("req_ts"), lookback)).alias("event_ts")).distinct()
     snapshots = snapshots.join(minutes, "event_ts", "left_semi")
-    questions = questions.select(F.struct("phrase", "_minute").alias("request_id"), F.col("_minute").alias("req_ts"), "phrase")
     hits = phrase_hits(questions, first_snapshot_per_zone_minute(snapshots, fields), lookback, fields)
     order_key = F.struct(
         (-F.unix_micros("event_ts")).alias("k0"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import name_tokens
-from roadpulse.operators.asof import STATUS_FIELDS, first_snapshot_per_zone_minute, phrase_hits
+from roadpulse.operators.asof import STATUS_FIELDS, distinct_questions, first_snapshot_per_zone_minute, phrase_hits
 
 # BM25 parameters: term-frequency saturation and length normalization.
 K1 = 1.2
@@ -46,12 +46,14 @@ def relevance_ranked_status(phrase_requests: DataFrame, snapshots: DataFrame) ->
 
     Ties in score go to the smallest ``msg_offset`` (index order). Output:
     ``request_id, req_ts, phrase, msg_offset, conzoneName, event_ts, score``
-    and the status fields of the snapshot.
+    and the status fields of the snapshot. Each distinct question is ranked
+    once, however often it is asked.
     """
+    asked, questions = distinct_questions(phrase_requests)
     # Copies of one zone and minute score alike, and ties go to the smallest
     # offset, so only each zone-minute's first snapshot can win.
-    hits = phrase_hits(phrase_requests, first_snapshot_per_zone_minute(snapshots))
-    # A request's hits are its matching names over 11 minutes: a small group.
+    hits = phrase_hits(questions, first_snapshot_per_zone_minute(snapshots))
+    # A question's hits are its matching names over 11 minutes: a small group.
     per_request = Window.partitionBy("request_id")
     at_newest = (
         hits.withColumn("_m", F.max("event_ts").over(per_request)).where(F.col("event_ts") == F.col("_m")).drop("_m")
@@ -83,10 +85,10 @@ def relevance_ranked_status(phrase_requests: DataFrame, snapshots: DataFrame) ->
     fields = [f for f in STATUS_FIELDS if f != "msg_offset"]
     best = ranked.groupBy("request_id").agg(
         F.max_by(
-            F.struct("req_ts", "phrase", "msg_offset", "conzoneName", "event_ts", "score", *fields),
+            F.struct("msg_offset", "conzoneName", "event_ts", "score", *fields),
             F.struct(F.col("score").alias("s"), (-F.col("msg_offset")).alias("o")),
         ).alias("_b")
     )
-    return best.select(
-        "request_id", *[f"_b.{c}" for c in ["req_ts", "phrase", "msg_offset", "conzoneName", "event_ts", "score", *fields]]
+    return asked.join(best.select("request_id.*", "_b.*"), ["phrase", "_minute"]).select(
+        "request_id", "req_ts", "phrase", "msg_offset", "conzoneName", "event_ts", "score", *fields
     )

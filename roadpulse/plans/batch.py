@@ -75,12 +75,14 @@ class BatchStore:
         """Write the hours in ``rows`` to table and CSV, then append the ledger.
 
         Only the hours present in ``rows`` are replaced; the ledger rows come
-        after both writes succeeded.
+        after both writes succeeded. The export is taken from the table, so
+        ``rows`` are numbered and typed once.
         """
         spark = rows.sparkSession
+        hours = [(r["dt"], r["hh"]) for r in rows.select(*HOUR_COLUMNS).distinct().collect()]
         store.write_hour_table(rows, self.table)
-        store.write_hour_csv(rows, self.csv_root)
-        store.append_ledger(spark, rows.select(*HOUR_COLUMNS), self.ledger_root)
+        store.write_hour_csv(self.read(spark).where(store.hour_filter(hours)), self.csv_root)
+        store.append_ledger(spark, spark.createDataFrame(hours, "dt string, hh string"), self.ledger_root)
 
     def commit_empty(self, spark: SparkSession, dt: str, hh: str) -> None:
         """Commit an hour that has no rows: its old rows go, the ledger lists it."""
