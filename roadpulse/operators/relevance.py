@@ -11,11 +11,11 @@ snapshot counts, so the index-wide pass is one partially combined count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import name_tokens
-from roadpulse.operators.asof import STATUS_FIELDS, distinct_questions, first_snapshot_per_zone_minute, phrase_hits
+from roadpulse.operators.asof import STATUS_FIELDS, names_by_run, newest_answers, phrase_questions, zone_names
 
 # BM25 parameters: term-frequency saturation and length normalization.
 K1 = 1.2
@@ -46,49 +46,33 @@ def relevance_ranked_status(phrase_requests: DataFrame, snapshots: DataFrame) ->
 
     Ties in score go to the smallest ``msg_offset`` (index order). Output:
     ``request_id, req_ts, phrase, msg_offset, conzoneName, event_ts, score``
-    and the status fields of the snapshot. Each distinct question is ranked
-    once, however often it is asked.
+    and the status fields of the snapshot. A score depends on the phrase and
+    the name alone, so each such pair is scored once, not each snapshot.
     """
-    asked, questions = distinct_questions(phrase_requests)
-    # Copies of one zone and minute score alike, and ties go to the smallest
-    # offset, so only each zone-minute's first snapshot can win.
-    hits = phrase_hits(questions, first_snapshot_per_zone_minute(snapshots))
-    # A question's hits are its matching names over 11 minutes: a small group.
-    per_request = Window.partitionBy("request_id")
-    at_newest = (
-        hits.withColumn("_m", F.max("event_ts").over(per_request)).where(F.col("event_ts") == F.col("_m")).drop("_m")
-    )
+    asked, questions = phrase_questions(phrase_requests)
+    matches = names_by_run(questions, zone_names(snapshots))
+    scored = name_scores(matches, snapshots).withColumn("_below", -F.col("score"))
+    answers = newest_answers(asked, questions, snapshots, scored, ["_below"], STATUS_FIELDS)
+    fields = [f for f in STATUS_FIELDS if f != "msg_offset"]
+    return answers.select("request_id", "req_ts", "phrase", "msg_offset", "conzoneName", "event_ts", (-F.col("_below")).alias("score"), *fields)
 
+
+def name_scores(matches: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``run, conzoneName, score`` of each run of tokens and name that contains it."""
     df_tokens, totals = term_statistics(snapshots)
     # One aggregate row: the index size and the average name length.
     n_docs, avg_len = totals.first()
     if not n_docs:
         n_docs, avg_len = 0, 1.0
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    length_norm = F.lit(K1) * (1 - B + B * F.col("_len") / F.lit(float(avg_len)))
+    length_norm = F.lit(K1) * (1 - B + B * F.col("n_tokens") / F.lit(float(avg_len)))
 
-    terms = at_newest.select(
-        "request_id",
-        "msg_offset",
-        F.col("n_tokens").alias("_len"),
-        name_tokens(F.col("conzoneName")).alias("_name_tokens"),
-        F.explode(name_tokens(F.col("phrase"))).alias("token"),
-    )
-    tf = F.size(F.filter("_name_tokens", lambda t: t == F.col("token"))).cast("double")
-    scored_terms = (
-        terms.withColumn("_tf", tf)
-        .join(df_tokens, "token")
-        .select("request_id", "msg_offset", (idf * F.col("_tf") * (K1 + 1) / (F.col("_tf") + length_norm)).alias("_term_score"))
-    )
-    scores = scored_terms.groupBy("request_id", "msg_offset").agg(F.sum("_term_score").alias("score"))
-    ranked = at_newest.join(scores, ["request_id", "msg_offset"])
-    fields = [f for f in STATUS_FIELDS if f != "msg_offset"]
-    best = ranked.groupBy("request_id").agg(
-        F.max_by(
-            F.struct("msg_offset", "conzoneName", "event_ts", "score", *fields),
-            F.struct(F.col("score").alias("s"), (-F.col("msg_offset")).alias("o")),
-        ).alias("_b")
-    )
-    return asked.join(best.select("request_id.*", "_b.*"), ["phrase", "_minute"]).select(
-        "request_id", "req_ts", "phrase", "msg_offset", "conzoneName", "event_ts", "score", *fields
+    terms = matches.select("run", "conzoneName", "n_tokens", F.explode(F.split("run", " ")).alias("token"))
+    tf = F.size(F.filter(name_tokens(F.col("conzoneName")), lambda t: t == F.col("token"))).cast("double")
+    term_scores = terms.withColumn("_tf", tf).join(df_tokens, "token").select(
+        "run", "conzoneName", (idf * F.col("_tf") * (K1 + 1) / (F.col("_tf") + length_norm)).alias("_term_score")
     )
+    # Summed in a fixed order, so that names with the same tokens tie exactly.
+    in_order = F.array_sort(F.collect_list("_term_score"))
+    total = F.aggregate(in_order, F.lit(0.0), lambda so_far, score: so_far + score)
+    return term_scores.groupBy("run", "conzoneName").agg(total.alias("score"))
