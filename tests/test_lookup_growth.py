@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from plan_rows import most_rows
+from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status
 
 T = datetime(2026, 3, 2, 14, 0)
@@ -31,3 +34,14 @@ def test_ranked_status_of_a_word_that_all_zones_share(spark):
     ranked = relevance_ranked_status(asked(spark), hub(spark))
     assert most_rows(ranked) <= 2 * ZONES * MINUTES
     assert {r["request_id"]: r["msg_offset"] for r in ranked.collect()} == {10 * m + k: m * ZONES for m in range(MINUTES) for k in range(10)}
+
+
+def route_requests(spark, n):
+    return spark.range(n).select(F.col("id").alias("request_id"), F.lit(T + timedelta(minutes=5)).alias("req_ts"), F.lit("0010").alias("code"))
+
+
+def test_a_route_asked_for_often_is_looked_up_once(spark):
+    zones = hub(spark).where("speed = '1'")
+    listed = asof.zones_on_route(route_requests(spark, 3000), zones)
+    assert most_rows(listed) == 3000
+    assert {(r["conzoneName"], r["event_ts"]) for r in listed.collect()} == {("Hub IC-Z1 IC", T + timedelta(minutes=5))}
