@@ -45,3 +45,12 @@ def test_a_route_asked_for_often_is_looked_up_once(spark):
     listed = asof.zones_on_route(route_requests(spark, 3000), zones)
     assert most_rows(listed) == 3000
     assert {(r["conzoneName"], r["event_ts"]) for r in listed.collect()} == {("Hub IC-Z1 IC", T + timedelta(minutes=5))}
+
+
+def test_whether_a_route_has_zones_is_told_without_listing_them(spark):
+    nameless = hub(spark).where("speed = '1'").select("msg_offset", F.lit("0020").alias("routeNo"), F.lit(None).cast("string").alias("conzoneName"), "event_ts")
+    snapshots = hub(spark).select(*nameless.columns).unionAll(nameless)
+    requests = route_requests(spark, 500).unionAll(spark.createDataFrame([(900, T, "0020"), (901, T, "0030")], "request_id bigint, req_ts timestamp, code string"))
+    found = asof.has_zones_on_route(requests, snapshots)
+    assert most_rows(found) <= 2 * ZONES * MINUTES
+    assert sorted(r["request_id"] for r in found.collect()) == list(range(500))
