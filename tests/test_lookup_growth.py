@@ -30,6 +30,13 @@ def asked(spark):
     return spark.createDataFrame(rows, "request_id bigint, req_ts timestamp, phrase string")
 
 
+def test_status_of_a_word_that_all_zones_share(spark):
+    status = asof.zone_status(asked(spark), hub(spark))
+    assert most_rows(status) <= 2 * ZONES * MINUTES
+    got = {r["request_id"]: (r["event_ts"], r["conzoneName"]) for r in status.collect()}
+    assert got == {10 * m + k: (T + timedelta(minutes=m), "Hub IC-Z0 IC") for m in range(MINUTES) for k in range(10)}
+
+
 def test_ranked_status_of_a_word_that_all_zones_share(spark):
     ranked = relevance_ranked_status(asked(spark), hub(spark))
     assert most_rows(ranked) <= 2 * ZONES * MINUTES
