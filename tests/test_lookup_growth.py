@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plan_rows import most_rows
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status
+from roadpulse.plans.lookups import status_card_of, zone_status_of
 
 T = datetime(2026, 3, 2, 14, 0)
 ZONES, MINUTES = 150, 20
@@ -61,3 +62,9 @@ def test_whether_a_route_has_zones_is_told_without_listing_them(spark):
     found = asof.has_zones_on_route(requests, snapshots)
     assert most_rows(found) <= 2 * ZONES * MINUTES
     assert sorted(r["request_id"] for r in found.collect()) == list(range(500))
+
+
+def test_status_cards_of_a_word_that_all_zones_share(spark):
+    cards = status_card_of(zone_status_of(asked(spark), hub(spark)))
+    assert most_rows(cards) <= 2 * ZONES * MINUTES
+    assert {r["speedValue"] for r in cards.collect()} == {"0Km/h"}
