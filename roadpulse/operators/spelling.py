@@ -50,8 +50,13 @@ def closest_names(phrases: DataFrame, names: DataFrame) -> DataFrame:
     runs = tokens.select("conzoneName", F.explode(token_runs(F.col("tokens"))).alias("run"))
     # A phrase of at least 6 characters may match a run of 4, one of 3 a run of 2.
     run_edits = F.when(F.length("run") >= 4, 2).when(F.length("run") >= 2, 1).otherwise(0)
-    by_run = runs.select("run").distinct().select("run", F.explode(remainders(F.col("run"), run_edits)).alias("rest"))
-    by_phrase = spelt.select("spelling", "edits", F.explode(remainders(F.col("spelling"), F.col("edits"))).alias("rest"))
+    # Each text makes many remainders, so the texts are first dealt over all partitions: few would be enough
+    # for the texts alone. Remainders are joined by hash, as the distance is worked out afterwards anyway.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_run = runs.select("run").distinct().repartition(partitions, "run")
+    by_run = by_run.select("run", F.explode(remainders(F.col("run"), run_edits)).alias("rest")).withColumn("rest", F.xxhash64("rest"))
+    by_phrase = spelt.repartition(partitions, "spelling")
+    by_phrase = by_phrase.select("spelling", "edits", F.explode(remainders(F.col("spelling"), F.col("edits"))).alias("rest")).withColumn("rest", F.xxhash64("rest"))
     near = by_phrase.join(by_run, "rest").where(F.abs(F.length("spelling") - F.length("run")) <= F.col("edits")).select("spelling", "edits", "run").distinct()
     near = near.withColumn("distance", F.levenshtein("spelling", "run")).where("distance <= edits")
     least = near.groupBy("spelling").agg(F.min("distance").alias("distance"))

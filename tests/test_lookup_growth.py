@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plan_rows import most_rows
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status
+from roadpulse.operators.spelling import closest_names
 from roadpulse.plans.lookups import status_card_of, zone_status_of
 
 T = datetime(2026, 3, 2, 14, 0)
@@ -68,3 +69,10 @@ def test_status_cards_of_a_word_that_all_zones_share(spark):
     cards = status_card_of(zone_status_of(asked(spark), hub(spark)))
     assert most_rows(cards) <= 2 * ZONES * MINUTES
     assert {r["speedValue"] for r in cards.collect()} == {"0Km/h"}
+
+
+def test_texts_are_dealt_over_all_partitions_before_they_are_cut_up(spark):
+    names = asof.zone_names(hub(spark))
+    found = closest_names(spark.createDataFrame([("hub ic z149 id",)], "phrase string"), names)
+    assert [tuple(r) for r in found.collect()] == [("hub ic z149 id", "Hub IC-Z149 IC", 1)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
