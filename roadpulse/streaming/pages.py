@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse.functions.text import name_tokens, token_text
 from roadpulse.functions.times import LOOKBACK_MINUTES, date_key, hour_key, lookback_minutes
-from roadpulse.operators.asof import match_zone_phrase, zone_names
+from roadpulse.operators.asof import names_by_run, zone_names
 from roadpulse.sources import store
 from roadpulse.streaming import jobs
 from roadpulse.streaming.service import TrafficService
@@ -44,6 +45,19 @@ def route_lists(questions: DataFrame, snapshots: DataFrame) -> DataFrame:
     return listed.select("routeNo", "req_ts", F.filter("zones", by_then)["conzoneName"].alias("zones"))
 
 
+def first_choices(asked: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``run, event_ts, polled_at, choice``: which snapshot comes first for a phrase's minute, from which poll on.
+
+    ``choice`` changes only when a poll brings a better one, so a phrase that
+    very many zones match has few rows for a minute.
+    """
+    matching = snapshots.join(names_by_run(asked, zone_names(snapshots)), "conzoneName")
+    choice = F.struct("n_tokens", "conzoneName", "poll_id", *[c for c in STATUS if c not in ("conzoneName", "poll_id", "event_ts")])
+    by_poll = matching.groupBy("run", "event_ts", "polled_at").agg(F.min(choice).alias("choice"))
+    earlier = Window.partitionBy("run", "event_ts").orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
+    return by_poll.withColumn("best", F.min("choice").over(earlier)).where("best IS NULL OR choice < best").drop("best")
+
+
 def answers(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each request's route list and zone status, from what had been polled by ``req_ts``.
 
@@ -52,14 +66,13 @@ def answers(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     name with the fewest words wins, then the first name, then the first poll.
     Its route's list comes with it. Lists without zones are empty.
     """
-    phrases = requests.where(F.col("phrase").isNotNull()).select("phrase").distinct()
-    pairs = match_zone_phrase(phrases, zone_names(snapshots))
-    asked = requests.where(F.col("phrase").isNotNull()).select("phrase", "req_ts").distinct()
-    asked = asked.withColumn("event_ts", F.explode(lookback_minutes(F.col("req_ts")))).join(pairs, "phrase")
-    seen = asked.join(snapshots.select(*STATUS, "polled_at"), ["conzoneName", "event_ts"]).where("polled_at <= req_ts")
-    order = F.struct(-F.unix_micros("event_ts"), "n_tokens", "conzoneName", "poll_id")
-    status = seen.groupBy("phrase", "req_ts").agg(F.min_by(F.struct(*STATUS), order).alias("s")).select("phrase", "req_ts", "s.*")
-    found = requests.withColumn("code", F.substring("route_label", 1, 4)).join(status, ["phrase", "req_ts"], "left")
+    requests = requests.withColumn("run", token_text(name_tokens(F.col("phrase"))))
+    asked = requests.where("run != ''").select("run", "req_ts").distinct()
+    seen = asked.withColumn("event_ts", F.explode(lookback_minutes(F.col("req_ts")))).join(first_choices(asked, snapshots), ["run", "event_ts"])
+    order = F.struct(-F.unix_micros("event_ts"), "choice")
+    status = seen.where("polled_at <= req_ts").groupBy("run", "req_ts").agg(F.min_by(F.struct("event_ts", "choice"), order).alias("s"))
+    status = status.select("run", "req_ts", "s.event_ts", *[f"s.choice.{c}" for c in STATUS if c != "event_ts"])
+    found = requests.withColumn("code", F.substring("route_label", 1, 4)).join(status, ["run", "req_ts"], "left")
     routes = found.select(F.explode(F.array("code", "routeNo")).alias("routeNo"), "req_ts").where("routeNo IS NOT NULL").distinct()
     lists = route_lists(routes, snapshots)
     for route, name in (("code", "route_zones"), ("routeNo", "same_route_zones")):

@@ -11,6 +11,7 @@ from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status
 from roadpulse.operators.spelling import closest_names
 from roadpulse.plans.lookups import status_card_of, zone_status_of
+from roadpulse.streaming.pages import answers
 
 T = datetime(2026, 3, 2, 14, 0)
 ZONES, MINUTES = 150, 20
@@ -71,6 +72,17 @@ def test_status_cards_of_a_word_that_all_zones_share(spark):
     assert {r["speedValue"] for r in cards.collect()} == {"0Km/h"}
 
 
+def test_pages_asked_for_a_word_that_all_zones_share(spark):
+    # Made-up polls: two for each minute, and the second brings the zone that comes first.
+    seconds = F.make_dt_interval(secs=F.when(F.col("speed").cast("int") % 2 == 0, 30).otherwise(20))
+    measures = {m: F.col(m).cast("long") for m in ("speed", "timeAvg", "trafficAmout", "shareRatio")}
+    snapshots = hub(spark).withColumn("polled_at", F.col("event_ts") + seconds).withColumn("poll_id", F.col("msg_offset")).withColumns(measures)
+    requests = asked(spark).withColumn("req_ts", F.col("req_ts") + F.expr("INTERVAL 40 SECONDS")).withColumn("route_label", F.lit(None).cast("string"))
+    pages = answers(requests, snapshots)
+    assert most_rows(pages) <= 2 * ZONES * MINUTES
+    assert {r["request_id"]: r["poll_id"] for r in pages.collect()} == {10 * m + k: m * ZONES for m in range(MINUTES) for k in range(10)}
+
+
 def test_texts_are_dealt_over_all_partitions_before_they_are_cut_up(spark):
     names = asof.zone_names(hub(spark))
     found = closest_names(spark.createDataFrame([("hub ic z149 id",)], "phrase string"), names)
