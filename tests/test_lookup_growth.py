@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from plan_rows import most_rows
+from plan_rows import most_rows, shuffled_bytes, steps
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status
 from roadpulse.operators.spelling import closest_names
@@ -40,6 +40,28 @@ def test_status_of_a_word_that_all_zones_share(spark):
     assert got == {10 * m + k: (T + timedelta(minutes=m), "Hub IC-Z0 IC") for m in range(MINUTES) for k in range(10)}
 
 
+def asked_by_end(spark):
+    """Each zone asked for once in the last minute by each of three parts of its name."""
+    phrases = [p for z in range(ZONES) for p in (f"z{z}", f"ic z{z}", f"z{z} ic")]
+    return spark.createDataFrame([(i, T + timedelta(minutes=MINUTES - 1), p) for i, p in enumerate(phrases)], "request_id bigint, req_ts timestamp, phrase string")
+
+
+def test_status_fields_are_shuffled_for_snapshots_and_answers_only(spark):
+    # Made-up long texts, which outweigh all else that is shuffled.
+    long = hub(spark).withColumn("trafficAmout", F.repeat(F.lit("5"), 4000))
+    status = asof.zone_status(asked_by_end(spark), long)
+    in_reach, answers = 11 * ZONES, 3 * ZONES
+    assert shuffled_bytes(status) < 4000 * (in_reach + 2 * answers)
+    assert {(r["request_id"], r["conzoneName"]) for r in status.collect()} == {(3 * z + k, f"Hub IC-Z{z} IC") for z in range(ZONES) for k in range(3)}
+
+
+def test_questions_are_not_sent_to_every_executor_once_per_minute(spark):
+    status = asof.zone_status(asked(spark), hub(spark))
+    status.collect()
+    sent = [n.metrics().apply("numOutputRows").value() for n in steps(status) if n.getClass().getSimpleName() == "BroadcastExchangeExec"]
+    assert 11 * MINUTES not in sent
+
+
 def test_ranked_status_of_a_word_that_all_zones_share(spark):
     ranked = relevance_ranked_status(asked(spark), hub(spark))
     assert most_rows(ranked) <= 2 * ZONES * MINUTES
