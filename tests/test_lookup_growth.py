@@ -10,7 +10,7 @@ from plan_rows import most_rows, shuffled_bytes, steps
 from roadpulse.operators import asof
 from roadpulse.operators.relevance import relevance_ranked_status
 from roadpulse.operators.spelling import closest_names
-from roadpulse.plans.lookups import status_card_of, zone_status_of
+from roadpulse.plans.lookups import CARD_FIELDS, status_card_of, zone_status_of
 from roadpulse.streaming.pages import answers
 
 T = datetime(2026, 3, 2, 14, 0)
@@ -94,6 +94,15 @@ def test_status_cards_of_a_word_that_all_zones_share(spark):
     assert {r["speedValue"] for r in cards.collect()} == {"0Km/h"}
 
 
+def test_status_cards_shuffle_only_what_they_show(spark):
+    # Made-up long route codes, which no card shows.
+    long = hub(spark).withColumn("routeNo", F.repeat(F.lit("5"), 4000))
+    cards = status_card_of(zone_status_of(asked_by_end(spark), long, CARD_FIELDS))
+    # The route codes alone of the snapshots in reach have more.
+    assert shuffled_bytes(cards) < 4000 * 11 * ZONES
+    assert sorted(r["speedValue"] for r in cards.collect()) == sorted(f"{z}Km/h" for z in range(ZONES) for _ in range(3))
+
+
 def test_pages_asked_for_a_word_that_all_zones_share(spark):
     # Made-up polls: two for each minute, and the second brings the zone that comes first.
     seconds = F.make_dt_interval(secs=F.when(F.col("speed").cast("int") % 2 == 0, 30).otherwise(20))
